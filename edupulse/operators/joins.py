@@ -1,0 +1,24 @@
+"""Join helpers: size-checked broadcast of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the row count.
+
+    The dimension tables this is used for are bounded by the catalogue, not
+    by the traffic, but the bound is checked rather than assumed: counting a
+    small table is one cheap job, and a side over the limit is left to the
+    planner (sort-merge join, or a runtime broadcast by adaptive execution).
+    Streaming inputs are never counted.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

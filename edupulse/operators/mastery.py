@@ -33,14 +33,43 @@ def parse_quiz_answers(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return parsed.where(ok)
 
 
-def answered_questions(answers: DataFrame) -> DataFrame:
-    """Distinct question ids ever answered per user, course and point (ascending)."""
-    g = answers.groupBy(*POINT_KEY).agg(
-        F.sort_array(F.collect_set("questionid")).alias("questionids"),
+def point_aggregates(answers: DataFrame) -> DataFrame:
+    """One aggregation feeding both point tables: question set, attempts, correct answers, times.
+
+    On a stream this is the single stateful operator of the mastery job.
+    """
+    return answers.groupBy(*POINT_KEY).agg(
+        F.collect_set("questionid").alias("_questions"),
+        F.count(F.lit(1)).alias("qz_sum"),
+        F.count_if(F.col("istrue") == "1").alias("qz_istrue"),
         F.min("createtime").alias("createtime"),
         F.max("createtime").alias("updatetime"),
     )
-    return g.select(*POINT_KEY, "questionids", F.size("questionids").cast("int").alias("qz_count"), "createtime", "updatetime")
+
+
+def history_from_aggregates(agg: DataFrame) -> DataFrame:
+    questions = F.sort_array(F.col("_questions"))
+    return agg.select(
+        *POINT_KEY, questions.alias("questionids"), F.size(questions).cast("int").alias("qz_count"),
+        "createtime", "updatetime",
+    )
+
+
+def detail_from_aggregates(agg: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
+    count = F.size("_questions").cast("bigint")
+    return agg.select(
+        *POINT_KEY, "qz_sum", count.alias("qz_count"), "qz_istrue",
+        V.ratio_half_away(F.col("qz_istrue"), F.col("qz_sum"), 2, 4).alias("correct_rate"),
+        V.ratio_half_away(count * F.col("qz_istrue"), F.col("qz_sum") * F.lit(questions_per_point), 2, 4).alias(
+            "mastery_rate"
+        ),
+        "createtime", "updatetime",
+    )
+
+
+def answered_questions(answers: DataFrame) -> DataFrame:
+    """Distinct question ids ever answered per user, course and point (ascending)."""
+    return history_from_aggregates(point_aggregates(answers))
 
 
 def point_mastery(answers: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
@@ -50,18 +79,4 @@ def point_mastery(answers: DataFrame, questions_per_point: int = QUESTIONS_PER_P
     ``mastery_rate = qz_count / questions_per_point * qz_istrue / qz_sum``
     (not capped), both exact and rounded half away from zero to 2 places.
     """
-    g = answers.groupBy(*POINT_KEY).agg(
-        F.count(F.lit(1)).alias("qz_sum"),
-        F.size(F.collect_set("questionid")).cast("bigint").alias("qz_count"),
-        F.count_if(F.col("istrue") == "1").alias("qz_istrue"),
-        F.min("createtime").alias("createtime"),
-        F.max("createtime").alias("updatetime"),
-    )
-    return g.select(
-        *POINT_KEY, "qz_sum", "qz_count", "qz_istrue",
-        V.ratio_half_away(F.col("qz_istrue"), F.col("qz_sum"), 2, 4).alias("correct_rate"),
-        V.ratio_half_away(
-            F.col("qz_count") * F.col("qz_istrue"), F.col("qz_sum") * F.lit(questions_per_point), 2, 4
-        ).alias("mastery_rate"),
-        "createtime", "updatetime",
-    )
+    return detail_from_aggregates(point_aggregates(answers), questions_per_point)

@@ -126,6 +126,10 @@ class Warehouse:
         df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/v={v}")
         return v
 
+    def overwrite_whole(self, df: DataFrame, table: str) -> None:
+        """Replace a small table whole (results refreshed on every batch)."""
+        df.write.mode("overwrite").option("compression", "snappy").parquet(self.path(table))
+
     # Keyed logs of streaming results ---------------------------------------
     def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Absolute values of the keys a micro-batch changed; a replayed batch replaces itself."""

@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
+def rows_where(df, condition: Column):
+    """Rows of ``df`` where ``condition`` holds, without pushing the test below ``df``'s projection.
+
+    A plain ``where`` over parsed columns is pushed beneath the projection
+    that parses the JSON, and the optimizer then repeats the parse once per
+    field the predicate reads. Emitting each kept row through a generator
+    keeps the parse a single evaluation per line.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode(packed).alias("_kept")).select("_kept.*")
+
+
 def int_or_zero(text: Column) -> Column:
     """32-bit integer from integer text; missing or null gives 0, anything else null."""
     return F.when(text.isNull(), F.lit(0)).otherwise(

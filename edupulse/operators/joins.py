@@ -13,12 +13,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Hint a broadcast only after checking the row count.
 
     The dimension tables this is used for are bounded by the catalogue, not
-    by the traffic, but the bound is checked rather than assumed: counting a
-    small table is one cheap job, and a side over the limit is left to the
-    planner (sort-merge join, or a runtime broadcast by adaptive execution).
-    Streaming inputs are never counted.
+    by the traffic, but the bound is checked rather than assumed. The side is
+    first checkpointed (computed once, saved under the checkpoint folder,
+    lineage cut), so counting it and then broadcasting it reads the saved
+    rows instead of computing them twice. A side over the limit is left to
+    the planner (sort-merge join, or a runtime broadcast by adaptive
+    execution). Streaming inputs are returned as they are.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    saved = df.checkpoint(eager=True)
+    n = saved.limit(max_rows + 1).count()
+    return F.broadcast(saved) if n <= max_rows else saved

@@ -30,7 +30,7 @@ def parse_quiz_answers(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.get(f, 4).alias("istrue"), F.get(f, 5).alias("createtime"),
     )
     ok = F.col("userid").isNotNull() & F.col("courseid").isNotNull() & F.col("pointid").isNotNull() & F.col("questionid").isNotNull()
-    return parsed.where(ok)
+    return V.rows_where(parsed, ok)
 
 
 def point_aggregates(answers: DataFrame) -> DataFrame:

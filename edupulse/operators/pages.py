@@ -22,11 +22,12 @@ def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     msgs = once_per_offset(messages) if dedupe else messages
     v = F.col("value")
     j = F.from_json(v, _PAGE_SCHEMA)
-    parsed = msgs.where(F.json_object_keys(v).isNotNull()).withColumn("_j", j)
+    parsed = msgs.withColumn("_j", F.when(F.json_object_keys(v).isNotNull(), j))
     text = [F.coalesce(F.col("_j")[f], F.lit("")).alias(f) for f in ["uid", "app_id", "device_id", "ip"]]
     ids = [V.strict_int(F.col("_j")[f]).alias(f) for f in PAGE_IDS]
     out = parsed.select("partition", "offset", "arrival_ts", *text, *ids)
-    return out.where(F.col("last_page_id").isNotNull() & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())
+    ok = F.col("last_page_id").isNotNull() & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull()
+    return V.rows_where(out, ok)
 
 
 def page_path_counts(views: DataFrame) -> DataFrame:

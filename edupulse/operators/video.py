@@ -66,13 +66,13 @@ def _parsed_plays(messages: DataFrame) -> DataFrame:
 def parse_plays(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Used plays: a JSON object with integer fields and forward ranges."""
     msgs = once_per_offset(messages) if dedupe else messages
-    return _parsed_plays(msgs).where(F.col("reject_reason").isNull()).select(*PLAY_COLUMNS)
+    return V.rows_where(_parsed_plays(msgs), F.col("reject_reason").isNull()).select(*PLAY_COLUMNS)
 
 
 def rejected_plays(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Plays that :func:`parse_plays` drops, with the reason."""
     msgs = once_per_offset(messages) if dedupe else messages
-    return _parsed_plays(msgs).where(F.col("reject_reason").isNotNull()).select(
+    return V.rows_where(_parsed_plays(msgs), F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "arrival_ts", "value", "reject_reason"
     )
 

@@ -138,12 +138,14 @@ def parse_log(lines: DataFrame, spec: LogSpec, keep_meta: bool = False) -> DataF
 
 def clean(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Accepted rows of one log, typed as the clean table."""
-    return parse_log(lines, spec).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    parsed = parse_log(lines, spec)
+    return V.rows_where(parsed, F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejects(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Rejected lines of one log with their line number and a short reason."""
-    out = parse_log(lines, spec, keep_meta=True).where(F.col("reject_reason").isNotNull())
+    parsed = parse_log(lines, spec, keep_meta=True)
+    out = V.rows_where(parsed, F.col("reject_reason").isNotNull())
     if "file" not in lines.columns:
         out = out.withColumn("file", F.lit(spec.file))
     return out.select("line_no", "file", "line", F.col("reject_reason").alias("reason"))

@@ -42,13 +42,28 @@ def line_table_for(spec: LogSpec) -> str:
     return "member_logs" if spec.file in MEMBER_FILES else "dim_logs"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    A landing file written as one Parquet row group is read by one task; the
+    per-line JSON work then runs on one core. Big inputs have far more
+    splits than cores and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
     """Raw lines of one log file: ``line_no``, ``file``, ``line``."""
     name = line_table_for(spec)
     df = spark.read.parquet(table_path(base, name))
     if "file" in df.columns:
-        return df.where(F.col("file") == spec.file).select("line_no", "file", "line")
-    return df.select("line_no", F.lit(spec.file).alias("file"), "line")
+        out = df.where(F.col("file") == spec.file).select("line_no", "file", "line")
+    else:
+        out = df.select("line_no", F.lit(spec.file).alias("file"), "line")
+    return spread(out)
 
 
 def read_messages(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -55,6 +55,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Line tables that grow with traffic; the catalogue dump (dim_logs) is bounded and small.
+TRAFFIC_LINE_TABLES = ("member_logs", "answer_log")
+
+
 def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
     """Raw lines of one log file: ``line_no``, ``file``, ``line``."""
     name = line_table_for(spec)
@@ -63,7 +67,7 @@ def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
         out = df.where(F.col("file") == spec.file).select("line_no", "file", "line")
     else:
         out = df.select("line_no", F.lit(spec.file).alias("file"), "line")
-    return spread(out)
+    return spread(out) if name in TRAFFIC_LINE_TABLES else out
 
 
 def read_messages(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -106,6 +106,11 @@ def parse_plays(spark: SparkSession, base: str) -> DataFrame:
     return _plays(spark, base)
 
 
+def rejected_plays(spark: SparkSession, base: str) -> DataFrame:
+    """Play messages the parser drops (broken JSON, bad numbers, reversed ranges), with the reason."""
+    return VI.rejected_plays(read_messages(spark, base, "play_msgs"))
+
+
 def _play_time(key):
     def run(spark: SparkSession, base: str) -> DataFrame:
         return VI.play_time_by(_plays(spark, base), key)

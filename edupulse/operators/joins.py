@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Hint a broadcast only after checking the row count.
 
     The dimension tables this is used for are bounded by the catalogue, not
@@ -18,10 +18,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     lineage cut), so counting it and then broadcasting it reads the saved
     rows instead of computing them twice. A side over the limit is left to
     the planner (sort-merge join, or a runtime broadcast by adaptive
-    execution). Streaming inputs are returned as they are.
+    execution). A side already read from a saved table is counted as it is
+    (``materialize=False``). Streaming inputs are returned as they are.
     """
     if df.isStreaming:
         return df
-    saved = df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True) if materialize else df
     n = saved.limit(max_rows + 1).count()
     return F.broadcast(saved) if n <= max_rows else saved

@@ -109,7 +109,7 @@ def question_dim(question: DataFrame, question_type: DataFrame) -> DataFrame:
     )
 
 
-def answer_detail(answers, course, chapter, major, paper, question) -> DataFrame:
+def answer_detail(answers, course, chapter, major, paper, question, dims_saved: bool = False) -> DataFrame:
     """The wide answer table: each answer joined to the five dimensions of its day and site.
 
     Inner joins on sitecourseid, chapterid, majorid, paperviewid and

@@ -14,6 +14,7 @@ versioned, and each run writes a new version and then switches to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Independent tables of one layer are written by concurrent Spark jobs; the
+# scheduler shares the executors between them, so small tables do not wait
+# for each other.
+PARALLEL_WRITES = 4
+
+
+def _run_all(tasks) -> list:
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _table_schema(spec: LogSpec) -> T.StructType:
     schema = spec.schema
     if spec.file == S.MEMBER_REGTYPE.file:
@@ -68,17 +80,19 @@ def _table_schema(spec: LogSpec) -> T.StructType:
 
 def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, dt=None) -> DataFrame:
     """Load raw logs into their clean tables; quarantine rejected lines by file."""
-    parts = []
-    for spec in specs:
-        lines = read_lines(spark, base, spec)
-        rows = clean_table(lines, spec)
+    def load(spec):
+        rows = clean_table(read_lines(spark, base, spec), spec)
         if dt is not None and not spec.snapshot:
             rows = rows.where(_day(dt))
         wh.overwrite_partitions(rows, spec.table, spec.partition_cols)
-        parts.append(summarize(wh, spec.table, _table_schema(spec), spec.snapshot, dt))
-    quarantine = rejected_lines([(line_table_for(s), read_lines(spark, base, s), s) for s in specs])
-    wh.overwrite_partitions(quarantine, QUARANTINE, ("file",))
-    return _union(parts)
+        return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, dt)
+
+    def quarantine():
+        rejected = rejected_lines([(line_table_for(s), read_lines(spark, base, s), s) for s in specs])
+        wh.overwrite_partitions(rejected, QUARANTINE, ("file",))
+
+    parts = _run_all([lambda s=s: load(s) for s in specs] + [quarantine])
+    return _union(parts[:-1])
 
 
 def clean_member_layer(spark: SparkSession, base: str, wh: Warehouse, dt=None) -> DataFrame:
@@ -154,16 +168,14 @@ def run_quiz_wide(wh: Warehouse, dt=None) -> DataFrame:
         "dws_qz_paper": Q.paper_dim(t["dwd_qz_paper_view"], t["dwd_qz_center_paper"], t["dwd_qz_center"], t["dwd_qz_paper"]),
         "dws_qz_question": Q.question_dim(t["dwd_qz_question"], t["dwd_qz_question_type"]),
     }
-    schemas = {}
-    for name, df in dims.items():
-        wh.overwrite_partitions(df, name)
-        schemas[name] = df.schema
+    schemas = {name: df.schema for name, df in dims.items()}
+    _run_all([lambda n=n, d=d: wh.overwrite_partitions(d, n) for n, d in dims.items()])
     saved = {name: wh.read(name, schemas[name]) for name in dims}
     if dt is not None:
         saved = {k: v.where(_day(dt)) for k, v in saved.items()}
     detail = Q.answer_detail(
         t["dwd_qz_member_paper_question"], saved["dws_qz_course"], saved["dws_qz_chapter"],
-        saved["dws_qz_major"], saved["dws_qz_paper"], saved["dws_qz_question"],
+        saved["dws_qz_major"], saved["dws_qz_paper"], saved["dws_qz_question"], dims_saved=True,
     )
     wh.overwrite_partitions(detail, ANSWER_DETAIL)
     return _union([summarize(wh, name, schemas[name], dt=dt) for name in dims] + [summarize(wh, ANSWER_DETAIL, detail.schema, dt=dt)])
@@ -197,16 +209,16 @@ TEXT_EXPORT = "export_text"
 
 
 def _write_reports(wh: Warehouse, reports: dict, source: DataFrame, dt=None) -> DataFrame:
-    parts = []
-    for name, build in reports.items():
-        df = build(source)
-        wh.overwrite_partitions(df, name)
-        # Tab-separated copy for loaders that read text.
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("sep", "\t").partitionBy(
+    def write(name, build):
+        wh.overwrite_partitions(build(source), name)
+        saved = wh.read(name)
+        # Tab-separated copy, from the saved table, for loaders that read text.
+        saved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("sep", "\t").partitionBy(
             "dt", "dn"
         ).csv(f"{wh.path(TEXT_EXPORT)}/{name}")
-        parts.append(summarize(wh, name, df.schema, dt=dt))
-    return _union(parts)
+        return summarize(wh, name, saved.schema, dt=dt)
+
+    return _union(_run_all([lambda n=n, b=b: write(n, b) for n, b in reports.items()]))
 
 
 def run_member_reports(wh: Warehouse, dt=None) -> DataFrame:
@@ -311,14 +323,12 @@ def run_day(spark: SparkSession, base: str, wh: Warehouse, dt: str) -> DataFrame
     parts = [
         clean_member_layer(spark, base, wh, dt),
         clean_quiz_layer(spark, base, wh, dt),
+        run_member_wide(wh, dt),
+        run_quiz_wide(wh, dt),
+        run_member_reports(wh, dt),
+        run_quiz_reports(wh, dt),
     ]
-    for p in parts:
-        p.collect()
-    more = [run_member_wide(wh, dt), run_quiz_wide(wh, dt)]
-    for p in more:
-        p.collect()
-    reports = [run_member_reports(wh, dt), run_quiz_reports(wh, dt)]
-    return _union(parts + more + reports)
+    return _union(parts)
 
 
 def daily_batch_run(spark: SparkSession, base: str, days: list[str] | None = None) -> DataFrame:
@@ -328,7 +338,7 @@ def daily_batch_run(spark: SparkSession, base: str, days: list[str] | None = Non
     """
     wh = _fresh(spark)
     for dt in sorted(days or days_present(spark, base)):
-        run_day(spark, base, wh, dt).collect()
+        run_day(spark, base, wh, dt)
     return final_summary(wh)
 
 

@@ -142,7 +142,9 @@ def member_wide(member, regtype, ad, website, payments, vip) -> DataFrame:
     per-(uid, dn) aggregates come out hash-partitioned on the join key.
     """
     profile = [c for c in MEMBER_FIELDS + MEMBER_FIELDS_AFTER_PAY if c != "uid"]
-    members = member.groupBy("uid", "dn", "dt").agg(F.min(F.struct(*profile)).alias("_m")).select(
+    # Partitioning members on (uid, dn) serves both the per-day grouping and
+    # the joins with the per-(uid, dn) aggregates: one shuffle, not two.
+    members = member.repartition("uid", "dn").groupBy("uid", "dn", "dt").agg(F.min(F.struct(*profile)).alias("_m")).select(
         "uid", "dn", "dt", "_m.*"
     )
     ads = broadcast_if_small(_one_per_key(ad.select("adid", "dn", "adname"), ["adid", "dn"]))

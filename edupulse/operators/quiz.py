@@ -286,12 +286,19 @@ def _ranked_scores(detail: DataFrame, n: int, descending: bool) -> DataFrame:
     distinct_scores = detail.select(*keys, "score").distinct()
     w = Window.partitionBy(*keys).orderBy(order)
     best = distinct_scores.withColumn("rk", F.dense_rank().over(w)).where(F.col("rk") <= n)
-    # A few rows per (dt, paperviewid): adaptive execution sees the size at
-    # run time and broadcasts it; the answers stay where they are.
-    best = best.withColumn("rk", F.col("rk").cast("int")).alias("b")
-    d = detail.alias("d")
-    cond = (d.dt == best.dt) & (d.paperviewid == best.paperviewid) & d.score.eqNullSafe(best.score)
-    return d.join(best, cond).select(*[d[c] for c in RANKED_COLUMNS if c != "rk"], best.rk).select(*RANKED_COLUMNS)
+    # A few rows per (dt, paperviewid): saved, counted and broadcast, so the
+    # answers are joined where they are instead of being shuffled by score.
+    best = best.select(
+        F.col("dt").alias("_b_dt"), F.col("paperviewid").alias("_b_pv"), F.col("score").alias("_b_score"),
+        F.col("rk").cast("int").alias("rk"),
+    )
+    best = broadcast_if_small(best)
+    cond = (
+        (F.col("dt") == F.col("_b_dt"))
+        & (F.col("paperviewid") == F.col("_b_pv"))
+        & F.col("score").eqNullSafe(F.col("_b_score"))
+    )
+    return detail.join(best, cond).select(*RANKED_COLUMNS)
 
 
 def top_scorers(detail: DataFrame, n: int = 3) -> DataFrame:

@@ -84,15 +84,16 @@ def top_provinces(spark: SparkSession, base: str) -> DataFrame:
     return G.top_provinces(province_clicks(spark, base), 3)
 
 
-# Stored totals cover messages that arrived before this instant (UTC); the
-# rest arrive as new counts.
-MERGE_CUTOFF = "2024-03-07 00:00:00"
+# Stored totals cover messages that arrived before 2024-03-07 00:00 UTC (as
+# epoch seconds, so the session time zone plays no part); the rest arrive as
+# new counts.
+MERGE_CUTOFF_EPOCH = 1709769600
 
 
-def merge_stored_totals(spark: SparkSession, base: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+def merge_stored_totals(spark: SparkSession, base: str, cutoff_epoch: int = MERGE_CUTOFF_EPOCH) -> DataFrame:
     """Stored per-province totals plus the counts of later messages, fully merged."""
     views = G.with_province(_views(spark, base), read_ip_ranges(spark, base))
-    before = F.col("arrival_ts") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("arrival_ts") < F.timestamp_seconds(F.lit(cutoff_epoch))
     stored = G.province_clicks(views.where(before))
     new = G.province_clicks(views.where(~before))
     return G.merge_totals(stored, new, ["province"], "num")

@@ -62,27 +62,47 @@ def _one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r")).select(*keys, "_r.*")
 
 
-def member_detail(member, regtype, ad, website, payments, vip) -> DataFrame:
+# Buckets for the payment side of the detail join: one member can hold a
+# large share of all payments, and the salt spreads that member's payments
+# over this many tasks.
+PAYMENT_SALTS = 16
+
+
+def member_detail(member, regtype, ad, website, payments, vip, salts: int = PAYMENT_SALTS) -> DataFrame:
     """Members joined to registration, advert, website, payments and VIP tier.
 
     A plain left-join chain: one row per combination, so repeated input rows
     multiply. This is the detail the wide table is aggregated from.
+
+    The payment join is salted: each payment goes to one of ``salts``
+    buckets (a hash of its row) and each member row is copied once per
+    bucket, so a member who pays very often is spread over many tasks.
+    Members without any payment are added back once, with empty payment
+    fields, by an anti join on (uid, dn).
     """
     ads = broadcast_if_small(ad.select("adid", "dn", "adname"))
     sites = broadcast_if_small(_sites(website))
     tiers = broadcast_if_small(_tiers(vip))
-    pays = payments.select("uid", "dn", V.money(F.col("paymoney")).alias("paymoney"), "vip_id")
+    pays = payments.select(
+        "uid", "dn", V.money(F.col("paymoney")).alias("paymoney"), F.col("vip_id").alias("pay_vip_id"),
+        F.pmod(F.xxhash64(*payments.columns), F.lit(salts)).cast("int").alias("_salt"),
+    )
     m = member.select(*MEMBER_FIELDS, *MEMBER_FIELDS_AFTER_PAY, "dt", "dn")
-    out = (
+    profile = (
         m.join(_regs(regtype), ["uid", "dn"], "left")
         .join(ads, (m.ad_id == ads.adid) & (m.dn == ads.dn), "left")
         .drop(ads.dn, "adid")
         .join(sites, (F.col("websiteid") == sites.siteid) & (m.dn == sites.dn), "left")
         .drop(sites.dn, "websiteid")
-        .join(pays.withColumnRenamed("vip_id", "pay_vip_id"), ["uid", "dn"], "left")
-        .join(tiers, (F.col("pay_vip_id") == tiers.vip_id) & (m.dn == tiers.dn), "left")
-        .drop(tiers.dn, "pay_vip_id")
     )
+    copies = profile.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    paid = copies.join(pays, ["uid", "dn", "_salt"], "inner").drop("_salt")
+    payers = pays.select("uid", "dn").distinct()
+    unpaid = profile.join(payers, ["uid", "dn"], "left_anti").select(
+        *profile.columns, F.lit(None).cast("decimal(18,4)").alias("paymoney"), F.lit(None).cast("int").alias("pay_vip_id")
+    )
+    out = paid.unionByName(unpaid)
+    out = out.join(tiers, (out.pay_vip_id == tiers.vip_id) & (out.dn == tiers.dn), "left").drop(tiers.dn, "pay_vip_id")
     return out.select(*WIDE_COLUMNS)
 
 

@@ -210,12 +210,19 @@ def score_band(score: Column) -> Column:
     return expr
 
 
-def score_segments(detail: DataFrame) -> DataFrame:
+# Users per block when a band's user list is assembled: each block's text is
+# built by its own task, and only the block texts meet in the final row.
+USER_BLOCK = 65536
+
+
+def score_segments(detail: DataFrame, block: int = USER_BLOCK) -> DataFrame:
     """User ids per paper view and score band, ascending, repeats kept, comma-joined.
 
-    Rows are first reduced to (group, userid, times) so a heavy user costs
-    one entry per group, not one per answer; the list is then expanded back
-    with its repeats in ascending order.
+    Rows are first reduced to (group, userid, times), so a heavy user costs
+    one entry per group, not one per answer. The list is then built in two
+    levels: the text of each block of ``block`` consecutive user ids per
+    group (blocks of one group spread over tasks), then the block texts in
+    block order. Floor division keeps the blocks in numeric order.
     """
     keys = ["paperviewid", "paperviewname", "score_segment", "dt", "dn"]
     per_user = (
@@ -223,9 +230,18 @@ def score_segments(detail: DataFrame) -> DataFrame:
         .groupBy(*keys, "userid")
         .agg(F.count(F.lit(1)).alias("times"))
     )
-    grouped = per_user.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("userid", "times"))).alias("_u"))
-    ids = F.flatten(F.transform("_u", lambda x: F.array_repeat(x["userid"].cast("string"), x["times"].cast("int"))))
-    return grouped.select("paperviewid", "paperviewname", "score_segment", F.array_join(ids, ",").alias("userids"), "dt", "dn")
+    blocks = per_user.withColumn("_block", F.floor(F.col("userid") / F.lit(block)))
+    repeated = F.flatten(
+        F.transform("_u", lambda x: F.array_repeat(x["userid"].cast("string"), x["times"].cast("int")))
+    )
+    texts = (
+        blocks.groupBy(*keys, "_block")
+        .agg(F.sort_array(F.collect_list(F.struct("userid", "times"))).alias("_u"))
+        .select(*keys, "_block", F.array_join(repeated, ",").alias("_text"))
+    )
+    joined = texts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_block", "_text"))).alias("_t"))
+    userids = F.array_join(F.transform("_t", lambda x: x["_text"]), ",")
+    return joined.select("paperviewid", "paperviewname", "score_segment", userids.alias("userids"), "dt", "dn")
 
 
 def paper_pass_rate(detail: DataFrame, pass_mark: int = 60) -> DataFrame:

@@ -109,3 +109,14 @@ def test_top_payers_nulls_last_then_uid(spark):
         (6, None, None), (7, None, Decimal(1))]]
     got = rows(M.top_payers(spark.createDataFrame(data, cols)).select("uid", "memberlevel", "rownum"), ["memberlevel", "rownum"])
     assert got == [(7, None, 1), (6, None, 2), (4, "1", 1), (2, "1", 2), (3, "1", 3)]
+
+
+def test_detail_keeps_members_without_payments_once(spark):
+    inputs = frames(
+        spark, [member(1), member(2), member(3)], [reg(1, "a"), reg(2, "b")],
+        [(1, "5", 1, 1, f"2019072{i % 3}", "alpha") for i in range(40)],
+    )
+    detail = M.member_detail(*inputs, salts=4)
+    counts = {r.uid: r["count"] for r in detail.groupBy("uid").count().collect()}
+    assert counts == {1: 80, 2: 2, 3: 2}  # the advert line is repeated, so every row doubles
+    assert detail.where("uid = 3 and paymoney is null").count() == 2

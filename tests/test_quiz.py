@@ -112,3 +112,10 @@ def test_most_missed_per_day(spark):
         "questionid int, errcount long, rightcount long, rate decimal(4,2), dt string, dn string")
     got = rows(Q.most_missed_questions(errors).select("dt", "questionid", "dn"), ["dt", "questionid", "dn"])
     assert got == [("d1", 1, "a"), ("d1", 1, "b"), ("d1", 2, "a"), ("d2", 9, "a")]
+
+
+def test_score_lists_keep_numeric_order_across_blocks(spark):
+    ids = [5, -3, 12, 2, 5, 40, -1, 7, 12]
+    d = detail(spark, [dict(userid=u, score=Decimal("10")) for u in ids])
+    got = rows(Q.score_segments(d, block=4).select("userids"))
+    assert got == [(",".join(str(u) for u in sorted(ids)),)]

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+def save_for_reuse(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and read it back (lineage cut)."""
+    from edupulse.sources.warehouse import new_run_folder
+
+    path = new_run_folder(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest side, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -14,15 +25,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, mater
 
     The dimension tables this is used for are bounded by the catalogue, not
     by the traffic, but the bound is checked rather than assumed. The side is
-    first checkpointed (computed once, saved under the checkpoint folder,
-    lineage cut), so counting it and then broadcasting it reads the saved
-    rows instead of computing them twice. A side over the limit is left to
+    first written as a table under the checkpoint folder (computed once,
+    lineage cut), so counting it (from the Parquet footers) and then
+    broadcasting it reads the saved rows instead of computing them again. A side over the limit is left to
     the planner (sort-merge join, or a runtime broadcast by adaptive
     execution). A side already read from a saved table is counted as it is
     (``materialize=False``). Streaming inputs are returned as they are.
     """
     if df.isStreaming:
         return df
-    saved = df.checkpoint(eager=True) if materialize else df
+    saved = save_for_reuse(df) if materialize else df
     n = saved.limit(max_rows + 1).count()
     return F.broadcast(saved) if n <= max_rows else saved
+
+
+def broadcast_all_if_small(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> list[DataFrame]:
+    """:func:`broadcast_if_small` for several independent sides, checked by concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(dfs))) as pool:
+        futures = [pool.submit(broadcast_if_small, df, max_rows, materialize) for df in dfs]
+        return [f.result() for f in futures]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.functions import values as V
-from edupulse.operators.joins import broadcast_if_small
+from edupulse.operators.joins import broadcast_all_if_small, broadcast_if_small
 
 DAY_SITE = ["dt", "dn"]
 

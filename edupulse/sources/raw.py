@@ -17,9 +17,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edupulse.sources.logs import LogSpec
 
+# Declared layouts of the landing tables (read with these, never inferred).
+LINE_SCHEMA = T.StructType(
+    [T.StructField("line_no", T.LongType()), T.StructField("file", T.StringType()), T.StructField("line", T.StringType())]
+)
+ANSWER_LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+IP_RANGE_SCHEMA = T.StructType(
+    [T.StructField("ip_start", T.LongType()), T.StructField("ip_end", T.LongType()), T.StructField("province", T.StringType())]
+)
+
 LINE_TABLE_OF_FILE = {"QzMemberPaperQuestion.log": "answer_log"}
 MEMBER_FILES = ("member.log", "memberRegtype.log", "pcentermempaymoney.log")
 
@@ -62,7 +80,8 @@ TRAFFIC_LINE_TABLES = ("member_logs", "answer_log")
 def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
     """Raw lines of one log file: ``line_no``, ``file``, ``line``."""
     name = line_table_for(spec)
-    df = spark.read.parquet(table_path(base, name))
+    schema = ANSWER_LINE_SCHEMA if name == "answer_log" else LINE_SCHEMA
+    df = spark.read.schema(schema).parquet(table_path(base, name))
     if "file" in df.columns:
         out = df.where(F.col("file") == spec.file).select("line_no", "file", "line")
     else:
@@ -72,11 +91,11 @@ def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
 
 def read_messages(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A message table as delivered: ``partition``, ``offset``, ``arrival_ts``, ``value``."""
-    return spark.read.parquet(table_path(base, name)).select("partition", "offset", "arrival_ts", "value")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, name))
 
 
 def read_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, "ip_ranges")).select("ip_start", "ip_end", "province")
+    return spark.read.schema(IP_RANGE_SCHEMA).parquet(table_path(base, "ip_ranges"))
 
 
 def once_per_offset(messages: DataFrame) -> DataFrame:

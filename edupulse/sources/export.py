@@ -17,6 +17,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_report_text(spark: SparkSession, path: str, schema: T.StructType, dt: str, dn: str) -> DataFrame:
+    """One day and site of a report kept as tab-separated UTF-8 text, with ``dt`` and ``dn`` added.
+
+    ``path`` is the report's text folder (partitioned ``dt=.../dn=...``);
+    ``schema`` lists the report's columns without ``dt`` and ``dn``.
+    """
+    part = f"{path.rstrip('/')}/dt={dt}/dn={dn}"
+    df = spark.read.schema(schema).option("sep", "\t").option("encoding", "UTF-8").csv(part)
+    return df.withColumn("dt", F.lit(dt)).withColumn("dn", F.lit(dn))
 
 
 class ParquetTarget:
@@ -83,6 +95,41 @@ class JdbcTarget:
         self._delete(table, keys)
         df.write.option("batchsize", self.batchsize).jdbc(self.url, table, mode="append", properties=self.properties)
 
+    def upsert(self, table: str, df: DataFrame, keys: list[str]) -> None:
+        """Insert or replace rows by key: stage the rows, then one delete-and-insert transaction.
+
+        Used by streaming sinks that write absolute values per key; executors
+        write the staging table in parallel, the database applies it at once.
+        """
+        stage = f"{table}_stage"
+        df.write.option("batchsize", self.batchsize).jdbc(self.url, stage, mode="overwrite", properties=self.properties)
+        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+        cols = ", ".join(df.columns)
+        self._execute(
+            [
+                f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {on})",
+                f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}",
+            ]
+        )
+
+    def _execute(self, statements: list[str]) -> None:
+        jvm = self.spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k, v in self.properties.items():
+            if k != "driver":
+                props.setProperty(k, v)
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"])
+        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        try:
+            conn.setAutoCommit(False)
+            stmt = conn.createStatement()
+            for sql in statements:
+                stmt.executeUpdate(sql)
+            conn.commit()
+        finally:
+            conn.close()
+
     def row_counts(self, tables: list[str]) -> DataFrame:
         parts = []
         for t in tables:

@@ -130,6 +130,22 @@ class Warehouse:
         """Replace a small table whole (results refreshed on every batch)."""
         df.write.mode("overwrite").option("compression", "snappy").parquet(self.path(table))
 
+    def write_version(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """A table's whole content as of a micro-batch (``batch=<id>``), replaced if the batch is replayed."""
+        df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/batch={int(batch_id)}")
+
+    def read_batch(self, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The content written by the latest batch at or before ``batch_id`` (empty before the first)."""
+        done = [
+            int(name.split("=", 1)[1])
+            for name in list_children(self.spark, self.path(table))
+            if name.startswith("batch=") and path_exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS")
+        ]
+        done = [b for b in done if b <= batch_id]
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={max(done)}")
+
     # Keyed logs of streaming results ---------------------------------------
     def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Absolute values of the keys a micro-batch changed; a replayed batch replaces itself."""

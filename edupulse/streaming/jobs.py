@@ -52,10 +52,24 @@ def _keyed_log(out: Warehouse, table: str):
     return sink
 
 
+def console_sink(df: DataFrame, name: str, checkpoints: str, trigger: dict = BATCH_INTERVAL, mode: str = "update") -> StreamingQuery:
+    """Print a streaming result every batch (for watching a job, not for storing it)."""
+    return (
+        df.writeStream.queryName(name)
+        .outputMode(mode)
+        .format("console")
+        .option("truncate", "false")
+        .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{name}")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 # Registrations -----------------------------------------------------------------
 
 REGISTRATION_TOTALS = "registration_totals"
 REGISTRATION_WINDOWS = "registration_window"
+REGISTRATION_SALTED = "registration_salted_totals"
 
 
 def registration_stream_job(
@@ -69,9 +83,27 @@ def registration_stream_job(
     return [
         _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS)),
         _start(windows, "registration_window", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_WINDOWS)),
+        _start(regs, "registration_salted", checkpoints, trigger, "append", salted_totals_sink(out)),
     ]
 
 
+def salted_totals_sink(out: Warehouse, buckets: int = 3):
+    """Per batch: counts per platform in two salted stages, merged into the stored totals.
+
+    The stored totals are versioned by batch: a batch reads the version its
+    predecessor wrote and writes its own, so a replayed batch recomputes the
+    same version instead of adding twice.
+    """
+    schema = T.StructType([T.StructField("app_name", T.StringType()), T.StructField("num", T.LongType())])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        stored = out.read_batch(REGISTRATION_SALTED, batch_id - 1, schema)
+        merged = G.merge_totals(stored, R.salted_counts(batch, buckets), ["app_name"], "num")
+        out.write_version(merged, REGISTRATION_SALTED, batch_id)
+
+    return sink
+
+
 # Knowledge-point mastery ---------------------------------------------------------
 
 POINT_HISTORY = "qz_point_history"

@@ -36,3 +36,17 @@ def test_export_replaces_each_day_and_site(spark, tmp_path):
     export_reports({"r": again}, target)
     got = sorted(tuple(r) for r in target.row_counts(["r"]).collect())
     assert got == [("r", "d1", "x", 1), ("r", "d1", "y", 1), ("r", "d2", "x", 1)]
+
+
+def test_report_text_round_trip(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from edupulse.sources.export import read_report_text
+
+    report = spark.createDataFrame([("/a_b", 3, "20190722", "alpha"), ("x y", 1, "20190722", "beta")],
+                                   "appregurl string, num long, dt string, dn string")
+    path = str(tmp_path / "txt")
+    report.write.option("sep", "\t").partitionBy("dt", "dn").csv(path)
+    schema = T.StructType([T.StructField("appregurl", T.StringType()), T.StructField("num", T.LongType())])
+    back = read_report_text(spark, path, schema, "20190722", "alpha")
+    assert sorted(tuple(r) for r in back.collect()) == [("/a_b", 3, "20190722", "alpha")]

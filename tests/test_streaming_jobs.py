@@ -61,6 +61,8 @@ def test_registration_totals_survive_restart(spark, tmp_path):
     schema = T.StructType([T.StructField("app_name", T.StringType()), T.StructField("num", T.LongType())])
     got = rows(out.read_latest(SJ.REGISTRATION_TOTALS, ["app_name"], schema), ["app_name"])
     assert got == rows(R.registration_totals(R.parse_registrations(every)), ["app_name"])
+    salted = rows(out.read_batch(SJ.REGISTRATION_SALTED, 10**9, schema), ["app_name"])
+    assert salted == got
 
 
 def test_mastery_stream_equals_batch(spark, tmp_path):

@@ -53,3 +53,14 @@ def test_star_join_does_not_shuffle_answers(spark, base):
     p = plan(B.answer_detail(spark, base))
     assert p.count("BroadcastHashJoin") >= 5
     assert "SortMergeJoin" not in p
+
+
+def test_day_filter_prunes_warehouse_partitions(spark, tmp_path):
+    from edupulse.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    df = spark.createDataFrame([(1, "20240304", "alpha"), (2, "20240305", "beta")], "uid int, dt string, dn string")
+    wh.overwrite_partitions(df, "t")
+    p = plan(wh.read("t").where("dt = '20240305'"))
+    assert "PartitionFilters: [isnotnull(dt" in p and "(dt#" in p
+    assert [tuple(r) for r in wh.read("t").where("dt = '20240305'").collect()] == [(2, "20240305", "beta")]

@@ -17,12 +17,15 @@ from edupulse.operators.joins import broadcast_if_small
 
 UNKNOWN = "unknown"
 BLOCK_BITS = 16
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
 
 
 def ipv4_to_long(ip: Column) -> Column:
-    """Integer value of a dotted IPv4 address (outer white space removed); null if malformed."""
-    t = F.trim(ip)
+    """Integer value of a dotted IPv4 address (outer white space removed); null if malformed.
+
+    Four decimal numbers, each 0-255, joined by dots.
+    """
+    t = F.regexp_replace(ip, r"^\s+|\s+$", "")
     octets = [F.regexp_extract(t, _IPV4, i).try_cast("int") for i in range(1, 5)]
     ok = t.rlike(_IPV4)
     for o in octets:

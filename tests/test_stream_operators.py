@@ -91,10 +91,11 @@ def test_province_lookup(spark):
         [(167772160, 167772415, "A"), (167837696, 167903231, "B"), (3232235520, 3232301055, "C")],
         "ip_start long, ip_end long, province string")
     ips = ["10.0.0.5", " 10.0.0.255 ", "10.0.1.0", "10.1.5.5", "192.168.3.4", "", "::1", "10.0.0", "256.0.0.1",
-           "10.0.0.1.2", "010.000.000.001"]
+           "10.0.0.1.2", "010.000.000.001", "\t10.0.0.7\n", "0010.0.0.1", "10.0.0.99999999999"]
     m = messages(spark, [view("1", "1", "2", ip) for ip in ips])
     got = [r[1] for r in rows(G.with_province(P.parse_page_views(m), ranges).select("offset", "province"), ["offset"])]
-    assert got == ["A", "A", "unknown", "B", "C", "unknown", "unknown", "unknown", "unknown", "unknown", "A"]
+    assert got == ["A", "A", "unknown", "B", "C", "unknown", "unknown", "unknown", "unknown", "unknown", "A", "A", "A",
+                   "unknown"]
     plan = G.with_province(P.parse_page_views(m), ranges)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
 

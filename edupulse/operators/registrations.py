@@ -56,10 +56,20 @@ def registration_totals(regs: DataFrame) -> DataFrame:
     return regs.groupBy("app_name").agg(F.count(F.lit(1)).alias("num"))
 
 
+def with_event_time(regs: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Add ``event_ts``: the message's own createtime as a timestamp (null when unreadable)."""
+    return regs.withColumn("event_ts", F.try_to_timestamp(F.col("createtime"), F.lit(fmt)))
+
+
 def registration_window(
     regs: DataFrame, time_col: str = "arrival_ts", size: str = "60 seconds", slide: str = "6 seconds"
 ) -> DataFrame:
-    """Count per platform in each ``size`` window starting every ``slide`` since the epoch."""
+    """Count per platform in each ``size`` window starting every ``slide`` since the epoch.
+
+    ``time_col`` is the broker's ``arrival_ts`` by default; pass ``event_ts``
+    (see :func:`with_event_time`) to count by the registration's own time,
+    with a watermark on it when the input is a stream.
+    """
     w = F.window(F.col(time_col), size, slide)
     return (
         regs.groupBy(w.alias("w"), "app_name")

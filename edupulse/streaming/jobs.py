@@ -74,12 +74,22 @@ REGISTRATION_SALTED = "registration_salted_totals"
 
 def registration_stream_job(
     messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL,
-    size: str = "60 seconds", slide: str = "6 seconds",
+    size: str = "60 seconds", slide: str = "6 seconds", event_time_delay: str | None = None,
 ) -> list[StreamingQuery]:
-    """Running totals per platform, and counts per sliding window of arrival time."""
+    """Running totals per platform, and counts per sliding window.
+
+    Windows follow arrival time by default. With ``event_time_delay`` (for
+    example ``"1 minute"``) they follow each registration's own createtime,
+    with a watermark of that delay, so late registrations still land in
+    their window until the watermark passes it.
+    """
     regs = R.parse_registrations(once_per_message(messages), dedupe=False)
     totals = R.registration_totals(regs)
-    windows = R.registration_window(regs, "arrival_ts", size, slide)
+    if event_time_delay:
+        timed = R.with_event_time(regs).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", event_time_delay)
+        windows = R.registration_window(timed, "event_ts", size, slide)
+    else:
+        windows = R.registration_window(regs, "arrival_ts", size, slide)
     return [
         _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS)),
         _start(windows, "registration_window", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_WINDOWS)),

@@ -171,3 +171,10 @@ def test_video_progress_matches_brute_force(spark):
         values.append(play(ps, pe, ms, uid=key[0], cware=key[1], video=key[2]))
     m = messages(spark, values)
     assert rows(VI.video_progress(VI.parse_plays(m)), ["userid", "cwareid", "videoid"]) == brute_force(plays)
+
+
+def test_windows_by_event_time(spark):
+    regs = R.with_event_time(R.parse_registrations(messages(spark, ["1\t1\t2024-03-04 10:00:03", "2\t1\tnot a time"])))
+    out = R.registration_window(regs.where("event_ts is not null"), "event_ts")
+    starts = sorted(r.window_start for r in out.collect())
+    assert len(starts) == 10 and starts[-1] == datetime(2024, 3, 4, 10, 0, 0)

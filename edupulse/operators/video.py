@@ -86,19 +86,33 @@ def play_time_by(plays: DataFrame, key: str) -> DataFrame:
     return plays.groupBy(key).agg(F.sum(wall_seconds()).cast("bigint").alias("totaltime"))
 
 
-def merged_ranges(plays: DataFrame) -> DataFrame:
-    """Per key, the union of ``[ps, pe]`` as disjoint ranges (overlapping or touching merge).
-
-    Distinct ranges first (a partial aggregate, so heavy replaying is cheap),
-    then gaps and islands: a range starts a new island when its start lies
-    beyond every earlier end.
-    """
-    ranges = plays.select(*VIDEO_KEY, "ps", "pe").distinct()
-    w = Window.partitionBy(*VIDEO_KEY).orderBy("ps", "pe")
+def _islands(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Gaps and islands over (ps, pe) within ``keys``: a range starts a new island
+    when its start lies beyond every earlier end; touching ranges merge."""
+    w = Window.partitionBy(*keys).orderBy("ps", "pe")
     reach = F.max("pe").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = ranges.withColumn("_new", F.when(reach.isNull() | (F.col("ps") > reach), 1).otherwise(0))
     islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy(*VIDEO_KEY, "_island").agg(F.min("ps").alias("start"), F.max("pe").alias("end")).drop("_island")
+    return islands.groupBy(*keys, "_island").agg(F.min("ps").alias("ps"), F.max("pe").alias("pe")).drop("_island")
+
+
+# First-stage buckets of a key's distinct ranges when merging watched ranges.
+MERGE_SALTS = 16
+
+
+def merged_ranges(plays: DataFrame, salts: int = MERGE_SALTS) -> DataFrame:
+    """Per key, the union of ``[ps, pe]`` as disjoint ranges (``start``, ``end``).
+
+    Merging is associative, so it runs in two stages: distinct ranges (a
+    partial aggregate, so heavy replaying is cheap) are merged within
+    ``salts`` buckets of each key, and the merged pieces (few: at most the
+    disjoint stretches of one video per bucket) are merged again per key.
+    A much-watched video is thus spread over ``salts`` tasks.
+    """
+    ranges = plays.select(*VIDEO_KEY, "ps", "pe").distinct()
+    salted = ranges.withColumn("_salt", F.pmod(F.xxhash64("ps", "pe"), F.lit(salts)))
+    pieces = _islands(salted, [*VIDEO_KEY, "_salt"]).drop("_salt")
+    return _islands(pieces, VIDEO_KEY).select(*VIDEO_KEY, F.col("ps").alias("start"), F.col("pe").alias("end"))
 
 
 def watched_intervals(plays: DataFrame) -> DataFrame:

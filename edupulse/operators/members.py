@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.functions import values as V
-from edupulse.operators.joins import broadcast_if_small
+from edupulse.operators.joins import broadcast_all_if_small, broadcast_if_small
 
 OPEN_END = "9999-12-31"
 
@@ -80,9 +80,7 @@ def member_detail(member, regtype, ad, website, payments, vip, salts: int = PAYM
     Members without any payment are added back once, with empty payment
     fields, by an anti join on (uid, dn).
     """
-    ads = broadcast_if_small(ad.select("adid", "dn", "adname"))
-    sites = broadcast_if_small(_sites(website))
-    tiers = broadcast_if_small(_tiers(vip))
+    ads, sites, tiers = broadcast_all_if_small([ad.select("adid", "dn", "adname"), _sites(website), _tiers(vip)])
     pays = payments.select(
         "uid", "dn", V.money(F.col("paymoney")).alias("paymoney"), F.col("vip_id").alias("pay_vip_id"),
         F.pmod(F.xxhash64(*payments.columns), F.lit(salts)).cast("int").alias("_salt"),
@@ -106,7 +104,12 @@ def member_detail(member, regtype, ad, website, payments, vip, salts: int = PAYM
     return out.select(*WIDE_COLUMNS)
 
 
-def payment_totals(payments: DataFrame, vip: DataFrame) -> DataFrame:
+def payment_tiers(vip: DataFrame) -> DataFrame:
+    """VIP tiers, one row per (vip_id, dn), flagged for the payment join."""
+    return _one_per_key(_tiers(vip), ["vip_id", "dn"]).withColumn("_tier", F.lit(True))
+
+
+def payment_totals(payments: DataFrame, vip: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
     """Per (uid, dn): sum of usable amounts over all days and the tiers they name.
 
     One aggregation over the payments joined to the (broadcast, one row per
@@ -115,8 +118,7 @@ def payment_totals(payments: DataFrame, vip: DataFrame) -> DataFrame:
     tiers; vip_id and the free-amount fields come from the smallest matched
     vip_id.
     """
-    tiers = _one_per_key(_tiers(vip), ["vip_id", "dn"]).withColumn("_tier", F.lit(True))
-    tiers = broadcast_if_small(tiers)
+    tiers = tiers if tiers is not None else broadcast_if_small(payment_tiers(vip))
     pays = payments.select("uid", "dn", "vip_id", V.money(F.col("paymoney")).alias("amount"))
     joined = pays.join(tiers, ["vip_id", "dn"], "left")
     hit = F.col("_tier").isNotNull()
@@ -167,10 +169,15 @@ def member_wide(member, regtype, ad, website, payments, vip) -> DataFrame:
     members = member.repartition("uid", "dn").groupBy("uid", "dn", "dt").agg(F.min(F.struct(*profile)).alias("_m")).select(
         "uid", "dn", "dt", "_m.*"
     )
-    ads = broadcast_if_small(_one_per_key(ad.select("adid", "dn", "adname"), ["adid", "dn"]))
-    sites = broadcast_if_small(_one_per_key(_sites(website), ["siteid", "dn"]))
+    ads, sites, tiers = broadcast_all_if_small(
+        [
+            _one_per_key(ad.select("adid", "dn", "adname"), ["adid", "dn"]),
+            _one_per_key(_sites(website), ["siteid", "dn"]),
+            payment_tiers(vip),
+        ]
+    )
     regs = first_registration(regtype)
-    pays = payment_totals(payments, vip)
+    pays = payment_totals(payments, vip, tiers)
     out = (
         members.join(regs, ["uid", "dn"], "left")
         .join(ads, (members.ad_id == ads.adid) & (members.dn == ads.dn), "left")

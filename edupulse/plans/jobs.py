@@ -35,6 +35,11 @@ QUARANTINE = "quarantine_rejected_lines"
 
 
 def _day(dt) -> F.Column:
+    """Rows of the run day, and rows that name no day (they belong to every run)."""
+    return (F.col("dt") == F.lit(str(dt))) | F.col("dt").isNull()
+
+
+def _on_day(dt) -> F.Column:
     return F.col("dt") == F.lit(str(dt))
 
 
@@ -78,11 +83,16 @@ def _table_schema(spec: LogSpec) -> T.StructType:
 
 # Clean layer ---------------------------------------------------------------
 
+# Logs reloaded whole by every daily run: member totals span every day's
+# payments, so a day's wide rows must not depend on which days ran before.
+WHOLE_LOGS = (S.MEMBER_PAYMENTS.table,)
+
+
 def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, dt=None) -> DataFrame:
     """Load raw logs into their clean tables; quarantine rejected lines by file."""
     def load(spec):
         rows = clean_table(read_lines(spark, base, spec), spec)
-        if dt is not None and not spec.snapshot:
+        if dt is not None and not spec.snapshot and spec.table not in WHOLE_LOGS:
             rows = rows.where(_day(dt))
         wh.overwrite_partitions(rows, spec.table, spec.partition_cols)
         return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, dt)
@@ -126,21 +136,20 @@ HISTORY_SCHEMA = T.StructType(
 def run_member_wide(wh: Warehouse, dt=None) -> DataFrame:
     """Wide member rows for the day and the history after applying the day.
 
-    For a given day only payments up to that day count, so re-running an
-    earlier day after later ones gives the same tables. Without a day, all
-    days are built and the history is rebuilt from every day.
+    Payments of every day count (the payment log is loaded whole), so a
+    day's rows are the same whenever the day runs. Without a day, all days
+    are built and the history is rebuilt from every day.
     """
     member, regtype, ad, site, pay, vip = clean_tables(
         wh, S.MEMBER, S.MEMBER_REGTYPE, S.BASE_AD, S.BASE_WEBSITE, S.MEMBER_PAYMENTS, S.VIP_LEVEL
     )
     if dt is not None:
         member = member.where(_day(dt))
-        pay = pay.where(F.col("dt") <= F.lit(str(dt)))
     wh.overwrite_partitions(M.member_wide(member, regtype, ad, site, pay, vip), WIDE_TABLE)
     if dt is None:
         history = M.member_history(pay, vip)
     else:
-        day_rows = M.daily_payments(pay.where(_day(dt)), vip)
+        day_rows = M.daily_payments(pay.where(_on_day(dt)), vip)
         history = M.update_history(wh.read_current(HISTORY_TABLE, HISTORY_SCHEMA), day_rows)
     v = wh.write_new_version(history.select(*M.HISTORY_COLUMNS), HISTORY_TABLE)
     hist = wh.spark.read.schema(HISTORY_SCHEMA).parquet(f"{wh.path(HISTORY_TABLE)}/v={v}")

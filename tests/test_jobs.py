@@ -8,7 +8,7 @@ from edupulse.sources.warehouse import Warehouse, new_run_folder
 
 
 def summary(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_rerunning_days_changes_nothing(spark, data_dir):

@@ -61,7 +61,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # Independent tables of one layer are written by concurrent Spark jobs; the
 # scheduler shares the executors between them, so small tables do not wait
 # for each other.
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 8
 
 
 def _run_all(tasks) -> list:

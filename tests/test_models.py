@@ -179,3 +179,63 @@ def test_page_paths_match_model(spark, odd):
         pairs[ids[1]] = min(pairs.get(ids[1], (ids[0], ids[2])), (ids[0], ids[2]))
     expected = Counter((p, pairs[p][0], pairs[p][1], n) for p, n in counts.items())
     assert Counter(tuple(r) for r in SQ.page_path_counts(spark, odd).collect()) == expected
+
+
+def test_registrations_and_windows_match_model(spark, odd):
+    from datetime import timedelta
+
+    kept = []
+    for part, off, arrival, value in messages(odd, "register_msgs"):
+        if value is None:
+            continue
+        f = value.rstrip("\t").split("\t")
+        if len(f) != 3:
+            continue
+        kept.append((part, off, f[0], {"1": "PC", "2": "APP"}.get(f[1], "Other"), f[2], arrival))
+    got = Counter((r.partition, r.offset, r.uid, r.app_name, r.createtime) for r in SQ.parse_registrations(spark, odd).collect())
+    assert got == Counter(k[:5] for k in kept)
+    windows = Counter()
+    for *_, app, _, arrival in kept:
+        epoch = arrival.timestamp()
+        first = (int(epoch // 6) * 6) - 54
+        for k in range(10):
+            start = first + 6 * k
+            if start <= epoch < start + 60:
+                windows[(start, app)] += 1
+    got_w = Counter()
+    for r in SQ.registration_window(spark, odd).collect():
+        start = r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp()
+        assert r.window_end - r.window_start == timedelta(seconds=60)
+        got_w[(int(start), r.app_name)] += r.num
+    assert got_w == windows
+
+
+def test_page_views_and_provinces_match_model(spark, odd):
+    ranges = duckdb.sql(f"SELECT ip_start, ip_end, province FROM '{odd}/ip_ranges.parquet'").fetchall()
+
+    def province(ip):
+        m = re.fullmatch(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)", ip.strip())
+        if not m or any(int(x) > 255 for x in m.groups()):
+            return "unknown"
+        v = sum(int(x) << s for x, s in zip(m.groups(), (24, 16, 8, 0)))
+        return next((p for lo, hi, p in ranges if lo <= v <= hi), "unknown")
+
+    expected = Counter()
+    for part, off, _, value in messages(odd, "page_msgs"):
+        try:
+            obj = json.loads(value)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        ids = []
+        for k in ("last_page_id", "page_id", "next_page_id"):
+            x = obj.get(k)
+            ok = x is not None and not isinstance(x, (bool, float)) and INT.fullmatch(str(x)) and -(2**31) <= int(str(x)) < 2**31
+            ids.append(int(str(x)) if ok else None)
+        if None in ids:
+            continue
+        ip = as_text(obj.get("ip")) if obj.get("ip") is not None else ""
+        expected[(part, off, ip, province(ip))] += 1
+    got = Counter(tuple(r) for r in SQ.click_province(spark, odd).collect())
+    assert got == expected

@@ -12,7 +12,8 @@ Per (userid, cwareid, videoid), with plays taken in arrival order:
 
 ``new`` is computed without any per-key loop: the key's endpoints cut the
 video into elementary segments; each segment belongs to the earliest play
-that covers it (a min aggregate), and a play's ``new`` is the length of the
+that covers it, found with dyadic blocks over the segment numbers (min
+aggregates, near-linear), and a play's ``new`` is the length of the
 segments it owns. The endpoints of a key are distinct video positions, so
 the per-key window over them is bounded by the video's length, not by how
 often it is replayed; identical replays collapse before the segment step.
@@ -123,28 +124,73 @@ def watched_intervals(plays: DataFrame) -> DataFrame:
     return g.select(*VIDEO_KEY, text.alias("play_interval"))
 
 
+def _canonical_blocks(lo: F.Column, hi: F.Column, levels: F.Column) -> F.Column:
+    """The dyadic blocks ``(level, index)`` that tile ``[lo, hi)`` with the fewest blocks.
+
+    A block ``(l, k)`` covers ``[k * 2^l, (k + 1) * 2^l)``. At each level only
+    the leftmost and rightmost blocks inside the interval can be maximal (a
+    block in between shares its parent with a neighbour inside too), so two
+    candidates per level are tested; a candidate is kept when it lies inside
+    and its parent does not.
+    """
+
+    def at_level(lv):
+        # Powers of two and division by them are exact in doubles below 2^53.
+        size = F.pow(F.lit(2), lv).cast("bigint")
+        k_lo = F.floor((lo + size - 1) / size).cast("bigint")
+        k_hi = F.floor(hi / size).cast("bigint") - 1
+
+        def keep(k):
+            inside = (k >= k_lo) & (k <= k_hi)
+            p = F.floor(k / 2).cast("bigint")
+            parent_inside = (p * size * 2 >= lo) & ((p + 1) * size * 2 <= hi)
+            return inside & ~parent_inside
+
+        return F.filter(F.array_distinct(F.array(k_lo, k_hi)), keep)
+
+    return F.flatten(
+        F.transform(levels, lambda lv: F.transform(at_level(lv), lambda k: F.struct(lv.alias("l"), k.alias("k"))))
+    )
+
+
 def new_seconds(plays: DataFrame) -> DataFrame:
     """Per play (partition, offset): seconds of ``[ps, pe]`` not watched by earlier plays.
 
-    Earlier means earlier in (arrival_ts, partition, offset) order.
+    Earlier means earlier in (arrival_ts, partition, offset) order. The
+    key's distinct endpoints number its elementary segments; each segment
+    belongs to the earliest play covering it. A play's run of segments is
+    tiled by O(log n) dyadic blocks, the earliest play is kept per block (a
+    min aggregate), and a segment's owner is the earliest over the blocks
+    containing it (its O(log n) ancestors). Work is near-linear per key, with
+    no per-play loop and no pairwise comparison of plays.
     """
     order = F.struct("arrival_ts", "partition", "offset")
-    p = plays.select(*VIDEO_KEY, "ps", "pe", order.alias("_o"), "partition", "offset")
+    p = plays.select(*VIDEO_KEY, "ps", "pe", order.alias("_o"))
     # Identical replays: only the earliest of equal ranges can own anything.
     firsts = p.where(F.col("pe") > F.col("ps")).groupBy(*VIDEO_KEY, "ps", "pe").agg(F.min("_o").alias("_o"))
     points = firsts.select(*VIDEO_KEY, F.col("ps").alias("x")).union(firsts.select(*VIDEO_KEY, F.col("pe").alias("x"))).distinct()
     w = Window.partitionBy(*VIDEO_KEY).orderBy("x")
-    idx = points.withColumn("i", F.row_number().over(w)).withColumn("len", F.lead("x").over(w) - F.col("x"))
-    ix = idx.select(*VIDEO_KEY, "x", "i")
+    whole = Window.partitionBy(*VIDEO_KEY)
+    idx = (
+        points.withColumn("i", F.row_number().over(w) - 1)
+        .withColumn("len", F.lead("x").over(w) - F.col("x"))
+        .withColumn("depth", F.ceil(F.log2(F.count(F.lit(1)).over(whole) + 1)).cast("int"))
+    )
+    ix = idx.select(*VIDEO_KEY, "x", "i", "depth")
     spans = (
         firsts.join(ix.withColumnRenamed("x", "ps").withColumnRenamed("i", "i_start"), [*VIDEO_KEY, "ps"])
-        .join(ix.withColumnRenamed("x", "pe").withColumnRenamed("i", "i_end"), [*VIDEO_KEY, "pe"])
-    )
-    pieces = spans.select(*VIDEO_KEY, "_o", F.explode(F.sequence("i_start", F.col("i_end") - 1)).alias("i"))
-    owners = pieces.groupBy(*VIDEO_KEY, "i").agg(F.min("_o").alias("_o"))
-    owned = owners.join(idx.select(*VIDEO_KEY, "i", "len"), [*VIDEO_KEY, "i"]).groupBy(*VIDEO_KEY, "_o").agg(
-        F.sum("len").cast("bigint").alias("new")
+        .join(ix.select(*VIDEO_KEY, F.col("x").alias("pe"), F.col("i").alias("i_end")), [*VIDEO_KEY, "pe"])
     )
+    levels = F.sequence(F.lit(0), F.col("depth"))
+    blocks = spans.select(
+        *VIDEO_KEY, "_o",
+        F.explode(_canonical_blocks(F.col("i_start").cast("bigint"), F.col("i_end").cast("bigint"), levels)).alias("b"),
+    ).groupBy(*VIDEO_KEY, F.col("b.l").alias("l"), F.col("b.k").alias("k")).agg(F.min("_o").alias("_o"))
+    segments = idx.where(F.col("len").isNotNull()).select(
+        *VIDEO_KEY, "i", "len", F.explode(levels).alias("l")
+    ).withColumn("k", F.floor(F.col("i") / F.pow(F.lit(2), F.col("l"))).cast("bigint"))
+    owners = segments.join(blocks, [*VIDEO_KEY, "l", "k"]).groupBy(*VIDEO_KEY, "i", "len").agg(F.min("_o").alias("_o"))
+    owned = owners.groupBy(*VIDEO_KEY, "_o").agg(F.sum("len").cast("bigint").alias("new"))
     return owned.select(F.col("_o.partition").alias("partition"), F.col("_o.offset").alias("offset"), "new")
 
 

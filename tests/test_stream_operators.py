@@ -178,3 +178,16 @@ def test_windows_by_event_time(spark):
     out = R.registration_window(regs.where("event_ts is not null"), "event_ts")
     starts = sorted(r.window_start for r in out.collect())
     assert len(starts) == 10 and starts[-1] == datetime(2024, 3, 4, 10, 0, 0)
+
+
+def test_video_progress_many_nested_replays(spark):
+    rnd = random.Random(11)
+    plays, values = [], []
+    for _ in range(300):
+        ps = rnd.randint(0, 250)
+        pe = ps + rnd.choice([0, 1, 2, 50, 120, 200])
+        ms = rnd.randint(0, 90000)
+        plays.append(((1, 1, 1), ps, pe, ms))
+        values.append(play(ps, pe, ms))
+    m = messages(spark, values)
+    assert rows(VI.video_progress(VI.parse_plays(m))) == brute_force(plays)

@@ -117,13 +117,13 @@ def answer_detail(answers, course, chapter, major, paper, question, dims_saved:
     answer, ``paperid`` from the paper, ``courseid`` and ``siteid`` from the
     course, ``chapterlistid`` and ``pointlistid`` from the chapter; the
     answer's ``question_answer`` becomes ``user_question_answer``.
+
+    The five dimensions are size-checked concurrently and broadcast; with
+    ``dims_saved`` they are read from saved tables and need no saving first.
     """
     a = answers.alias("a")
-    co = broadcast_if_small(course).alias("co")
-    ch = broadcast_if_small(chapter).alias("ch")
-    ma = broadcast_if_small(major).alias("ma")
-    pa = broadcast_if_small(paper).alias("pa")
-    qu = broadcast_if_small(question).alias("qu")
+    sides = broadcast_all_if_small([course, chapter, major, paper, question], materialize=not dims_saved)
+    co, ch, ma, pa, qu = [d.alias(n) for d, n in zip(sides, ["co", "ch", "ma", "pa", "qu"])]
 
     def on(d, key):
         return (a[key] == d[key]) & (a.dt == d.dt) & (a.dn == d.dn)

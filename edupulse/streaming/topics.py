@@ -33,6 +33,11 @@ def read_topic_files(spark: SparkSession, path: str, max_files: int = 1) -> Data
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
+def offsets_per_trigger(per_partition_per_second: int, partitions: int, interval_seconds: float = 3.0) -> int:
+    """Cap for one micro-batch from a per-partition rate (records/s), as ``maxOffsetsPerTrigger``."""
+    return max(1, int(per_partition_per_second * partitions * interval_seconds))
+
+
 def read_kafka(
     spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None,
     starting_offsets: str = "earliest",

@@ -131,3 +131,10 @@ def test_raw_archive_keeps_every_message_once(spark, tmp_path):
     got = sorted(r.value for r in spark.read.text(path).collect())
     assert got == sorted(v for v in values if v is not None)
     assert {r.topic for r in spark.read.text(path).select("topic").collect()} == {"qz_log"}
+
+
+def test_rate_cap():
+    from edupulse.streaming.topics import offsets_per_trigger
+
+    assert offsets_per_trigger(10, 6, 3) == 180
+    assert offsets_per_trigger(0, 6) == 1

@@ -8,6 +8,10 @@ without one it back-fills every day present in a single pass (the same
 tables as running each day, with one scan of the input instead of one per
 day).
 
+A day's run also rewrites rows that name no day, and reloads the payment
+log whole (member totals span every day), so the tables after running
+every day once, in any order and with repeats, equal the back-fill.
+
 The history table is the one table that is not partitioned by day: it is
 versioned, and each run writes a new version and then switches to it.
 """
@@ -30,7 +34,6 @@ from edupulse.sources.logs import LogSpec
 from edupulse.sources.raw import line_table_for, read_lines
 from edupulse.sources.warehouse import Warehouse, new_run_folder
 
-SUMMARY_SCHEMA = "table_name string, dt string, dn string, row_count bigint"
 QUARANTINE = "quarantine_rejected_lines"
 
 

@@ -239,3 +239,17 @@ def test_page_views_and_provinces_match_model(spark, odd):
         expected[(part, off, ip, province(ip))] += 1
     got = Counter(tuple(r) for r in SQ.click_province(spark, odd).collect())
     assert got == expected
+
+
+def test_rejected_lines_match_model(spark, odd):
+    from edupulse.plans import batch_queries as B
+
+    expected = set()
+    for spec in S.ALL_SPECS:
+        table = line_table_for(spec)
+        where = f" WHERE file = '{spec.file}'" if table != "answer_log" else ""
+        for line_no, line in duckdb.sql(f"SELECT line_no, line FROM '{odd}/{table}.parquet'{where}").fetchall():
+            if model_clean(spec, line) is None:
+                expected.add((table, line_no, spec.file, line))
+    got = {(r.source_table, r.line_no, r.file, r.line) for r in B.rejected_log_lines(spark, odd).collect()}
+    assert got == expected

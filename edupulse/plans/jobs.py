@@ -246,6 +246,7 @@ def run_quiz_reports(wh: Warehouse, dt=None) -> DataFrame:
     if dt is not None:
         detail = detail.where(_day(dt))
     detail = detail.persist()
+    detail.count()  # fill the cache once, before the reports read it concurrently
     try:
         return _write_reports(wh, QUIZ_REPORTS, detail, dt)
     finally:

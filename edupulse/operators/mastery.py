@@ -33,6 +33,21 @@ def parse_quiz_answers(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return V.rows_where(parsed, ok)
 
 
+def rejected_quiz_answers(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Messages that :func:`parse_quiz_answers` drops, with the reason."""
+    msgs = once_per_offset(messages) if dedupe else messages
+    f = split_tabbed(F.col("value"))
+    ids_ok = F.lit(True)
+    for i in range(4):
+        ids_ok = ids_ok & V.strict_int(F.get(f, i)).isNotNull()
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null value"))
+        .when(F.size(f) != 6, F.lit("not six fields"))
+        .when(~ids_ok, F.lit("id not a 32-bit integer"))
+    )
+    return V.rows_where(msgs.withColumn("reject_reason", reason), F.col("reject_reason").isNotNull())
+
+
 def point_aggregates(answers: DataFrame) -> DataFrame:
     """One aggregation feeding both point tables: question set, attempts, correct answers, times.
 

@@ -30,6 +30,18 @@ def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return V.rows_where(out, ok)
 
 
+def rejected_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Messages that :func:`parse_page_views` drops, with the reason."""
+    msgs = once_per_offset(messages) if dedupe else messages
+    v = F.col("value")
+    j = F.from_json(v, _PAGE_SCHEMA)
+    ids_ok = F.lit(True)
+    for f in PAGE_IDS:
+        ids_ok = ids_ok & V.strict_int(j[f]).isNotNull()
+    reason = F.when(F.json_object_keys(v).isNull(), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
+    return V.rows_where(msgs.withColumn("reject_reason", reason), F.col("reject_reason").isNotNull())
+
+
 def page_path_counts(views: DataFrame) -> DataFrame:
     """Views per page with the smallest (last_page_id, next_page_id) pair seen."""
     g = views.groupBy("page_id").agg(

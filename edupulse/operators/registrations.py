@@ -45,10 +45,13 @@ def parse_registrations(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def rejected_registrations(messages: DataFrame) -> DataFrame:
-    """Messages that :func:`parse_registrations` drops, for counting or inspection."""
-    parts = split_tabbed(F.col("value"))
-    return messages.where(F.col("value").isNull() | (F.size(parts) != 3))
+def rejected_registrations(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Messages that :func:`parse_registrations` drops, with the reason."""
+    msgs = once_per_offset(messages) if dedupe else messages
+    reason = F.when(F.col("value").isNull(), F.lit("null value")).when(
+        F.size(split_tabbed(F.col("value"))) != 3, F.lit("not three fields")
+    )
+    return V.rows_where(msgs.withColumn("reject_reason", reason), F.col("reject_reason").isNotNull())
 
 
 def registration_totals(regs: DataFrame) -> DataFrame:

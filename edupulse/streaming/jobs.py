@@ -83,7 +83,8 @@ def registration_stream_job(
     with a watermark of that delay, so late registrations still land in
     their window until the watermark passes it.
     """
-    regs = R.parse_registrations(once_per_message(messages), dedupe=False)
+    deduped = once_per_message(messages)
+    regs = R.parse_registrations(deduped, dedupe=False)
     totals = R.registration_totals(regs)
     if event_time_delay:
         timed = R.with_event_time(regs).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", event_time_delay)
@@ -94,6 +95,8 @@ def registration_stream_job(
         _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS)),
         _start(windows, "registration_window", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_WINDOWS)),
         _start(regs, "registration_salted", checkpoints, trigger, "append", salted_totals_sink(out)),
+        _start(R.rejected_registrations(deduped, dedupe=False), "rejected_registrations", checkpoints, trigger,
+               "append", _keyed_log(out, "rejected_registrations")),
     ]
 
 
@@ -128,7 +131,8 @@ def mastery_stream_job(
     One stateful aggregation feeds both tables. Malformed messages are
     filtered out by the parser and never fail a batch.
     """
-    answers = MA.parse_quiz_answers(once_per_message(messages), dedupe=False)
+    deduped = once_per_message(messages)
+    answers = MA.parse_quiz_answers(deduped, dedupe=False)
     agg = MA.point_aggregates(answers)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +143,11 @@ def mastery_stream_job(
         finally:
             batch.unpersist()
 
-    return [_start(agg, "point_mastery", checkpoints, trigger, "update", sink)]
+    return [
+        _start(agg, "point_mastery", checkpoints, trigger, "update", sink),
+        _start(MA.rejected_quiz_answers(deduped, dedupe=False), "rejected_answers", checkpoints, trigger, "append",
+               _keyed_log(out, "rejected_answers")),
+    ]
 
 
 # Page funnel ---------------------------------------------------------------------
@@ -157,7 +165,8 @@ def page_stream_job(
     Both results are small (one row per page, one per province), so they
     are kept in complete mode and replaced whole on every batch.
     """
-    views = P.parse_page_views(once_per_message(messages), dedupe=False)
+    deduped = once_per_message(messages)
+    views = P.parse_page_views(deduped, dedupe=False)
     pages = P.page_path_counts(views)
     provinces = G.province_clicks(G.with_province(views, ip_ranges))
 
@@ -175,6 +184,8 @@ def page_stream_job(
     return [
         _start(pages, "page_counts", checkpoints, trigger, "complete", page_sink),
         _start(provinces, "province_clicks", checkpoints, trigger, "complete", province_sink),
+        _start(P.rejected_page_views(deduped, dedupe=False), "rejected_page_views", checkpoints, trigger, "append",
+               _keyed_log(out, "rejected_page_views")),
     ]
 
 

@@ -253,3 +253,30 @@ def test_rejected_lines_match_model(spark, odd):
                 expected.add((table, line_no, spec.file, line))
     got = {(r.source_table, r.line_no, r.file, r.line) for r in B.rejected_log_lines(spark, odd).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "table,kept,dropped",
+    [
+        ("register_msgs", "parse_registrations", "rejected_registrations"),
+        ("quiz_msgs", "parse_quiz_answers", "rejected_quiz_answers"),
+        ("page_msgs", "parse_page_views", "rejected_page_views"),
+        ("play_msgs", "parse_plays", "rejected_plays"),
+    ],
+)
+def test_every_message_is_kept_or_set_apart(spark, odd, table, kept, dropped):
+    from edupulse.operators import mastery as MA
+    from edupulse.operators import pages as P
+    from edupulse.operators import registrations as R
+    from edupulse.operators import video as VI
+    from edupulse.sources.raw import read_messages
+
+    fns = {f.__name__: f for f in [R.parse_registrations, R.rejected_registrations, MA.parse_quiz_answers,
+                                   MA.rejected_quiz_answers, P.parse_page_views, P.rejected_page_views,
+                                   VI.parse_plays, VI.rejected_plays]}
+    msgs = read_messages(spark, odd, table)
+    keys_kept = {(r.partition, r.offset) for r in fns[kept](msgs).select("partition", "offset").collect()}
+    keys_dropped = {(r.partition, r.offset) for r in fns[dropped](msgs).select("partition", "offset").collect()}
+    everything = {(p, o) for p, o, _, _ in messages(odd, table)}
+    assert not keys_kept & keys_dropped
+    assert keys_kept | keys_dropped == everything

@@ -27,6 +27,11 @@ def parse_registrations(spark: SparkSession, base: str) -> DataFrame:
     return _regs(spark, base)
 
 
+def rejected_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Registration messages dropped by the parser (null, or not three fields), with the reason."""
+    return R.rejected_registrations(read_messages(spark, base, "register_msgs"))
+
+
 def registration_totals(spark: SparkSession, base: str) -> DataFrame:
     return R.registration_totals(_regs(spark, base))
 
@@ -47,6 +52,11 @@ def parse_quiz_answers(spark: SparkSession, base: str) -> DataFrame:
     return _answers(spark, base).drop("arrival_ts")
 
 
+def rejected_quiz_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Answer messages dropped by the parser, with the reason."""
+    return MA.rejected_quiz_answers(read_messages(spark, base, "quiz_msgs"))
+
+
 def answered_questions(spark: SparkSession, base: str) -> DataFrame:
     return MA.answered_questions(_answers(spark, base))
 
@@ -63,6 +73,11 @@ def parse_page_views(spark: SparkSession, base: str) -> DataFrame:
     return _views(spark, base).drop("arrival_ts")
 
 
+def rejected_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Page-view messages dropped by the parser (broken JSON or bad page ids), with the reason."""
+    return P.rejected_page_views(read_messages(spark, base, "page_msgs"))
+
+
 def click_province(spark: SparkSession, base: str) -> DataFrame:
     return G.with_province(_views(spark, base), read_ip_ranges(spark, base)).select("partition", "offset", "ip", "province")
 

@@ -91,18 +91,32 @@ def _table_schema(spec: LogSpec) -> T.StructType:
 WHOLE_LOGS = (S.MEMBER_PAYMENTS.table,)
 
 
+def _day_lines(lines: DataFrame, spec: LogSpec, dt) -> DataFrame:
+    """A day's share of a log: lines whose ``dt`` is the day or cannot be read.
+
+    The day is read with a single-path JSON lookup before the full parse, so
+    the other days' lines are skipped cheaply; lines without a readable day
+    (broken, or no ``dt``) stay, since they belong to every run.
+    """
+    if dt is None or spec.snapshot or spec.table in WHOLE_LOGS:
+        return lines
+    raw_day = F.get_json_object(F.col("line"), "$.dt")
+    return lines.where((raw_day == F.lit(str(dt))) | raw_day.isNull())
+
+
 def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, dt=None) -> DataFrame:
-    """Load raw logs into their clean tables; quarantine rejected lines by file."""
+    """Load raw logs into their clean tables; quarantine rejected lines by file and day."""
     def load(spec):
-        rows = clean_table(read_lines(spark, base, spec), spec)
+        rows = clean_table(_day_lines(read_lines(spark, base, spec), spec, dt), spec)
         if dt is not None and not spec.snapshot and spec.table not in WHOLE_LOGS:
             rows = rows.where(_day(dt))
         wh.overwrite_partitions(rows, spec.table, spec.partition_cols)
         return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, dt)
 
     def quarantine():
-        rejected = rejected_lines([(line_table_for(s), read_lines(spark, base, s), s) for s in specs])
-        wh.overwrite_partitions(rejected, QUARANTINE, ("file",))
+        sources = [(line_table_for(s), _day_lines(read_lines(spark, base, s), s, dt), s) for s in specs]
+        rejected = rejected_lines(sources).withColumn("day", F.get_json_object(F.col("line"), "$.dt"))
+        wh.overwrite_partitions(rejected, QUARANTINE, ("file", "day"))
 
     parts = _run_all([lambda s=s: load(s) for s in specs] + [quarantine])
     return _union(parts[:-1])

@@ -192,7 +192,7 @@ def member_wide(member, regtype, ad, website, payments, vip) -> DataFrame:
 def day_as_date_text(dt) -> F.Column:
     """yyyyMMdd text to yyyy-MM-dd text."""
     dt = F.col(dt) if isinstance(dt, str) else dt
-    return F.concat_ws("-", F.substring(dt, 1, 4), F.substring(dt, 5, 2), F.substring(dt, 7, 2))
+    return F.concat(F.substring(dt, 1, 4), F.lit("-"), F.substring(dt, 5, 2), F.lit("-"), F.substring(dt, 7, 2))
 
 
 def daily_payments(payments: DataFrame, vip: DataFrame) -> DataFrame:

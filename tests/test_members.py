@@ -120,3 +120,9 @@ def test_detail_keeps_members_without_payments_once(spark):
     counts = {r.uid: r["count"] for r in detail.groupBy("uid").count().collect()}
     assert counts == {1: 80, 2: 2, 3: 2}  # the advert line is repeated, so every row doubles
     assert detail.where("uid = 3 and paymoney is null").count() == 2
+
+
+def test_payment_without_day_has_no_start(spark):
+    pays = spark.createDataFrame([(1, "5", 1, 1, None, "alpha")], PAY)
+    tiers = spark.createDataFrame([tier(1, "1")], VIP)
+    assert rows(M.daily_payments(pays, tiers).select("start_time")) == [(None,)]

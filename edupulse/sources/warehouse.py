@@ -72,9 +72,15 @@ class Warehouse:
 
     # Partitioned layer tables -------------------------------------------
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
-        """Replace the partitions present in ``df`` (dynamic overwrite), Snappy Parquet."""
+        """Replace the partitions present in ``df`` (dynamic overwrite), Snappy Parquet.
+
+        A rebalance hint on the partition columns lets adaptive execution
+        group each partition's rows into a few right-sized files, splitting
+        a large site's day instead of sending it to one task.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy")
             .partitionBy(*partition_by)

@@ -112,6 +112,12 @@ class JdbcTarget:
             ]
         )
 
+    def replace_whole(self, table: str, df: DataFrame) -> None:
+        """Replace a small table's rows (truncate, then insert)."""
+        df.write.option("truncate", "true").option("batchsize", self.batchsize).jdbc(
+            self.url, table, mode="overwrite", properties=self.properties
+        )
+
     def _execute(self, statements: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()

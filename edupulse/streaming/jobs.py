@@ -124,12 +124,14 @@ POINT_DETAIL = "qz_point_detail"
 
 
 def mastery_stream_job(
-    messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL
+    messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL, db=None
 ) -> list[StreamingQuery]:
     """Per user, course and point: the question set and the mastery figures, upserted each batch.
 
     One stateful aggregation feeds both tables. Malformed messages are
-    filtered out by the parser and never fail a batch.
+    filtered out by the parser and never fail a batch. With ``db`` (a
+    :class:`edupulse.sources.export.JdbcTarget`) the absolute figures are
+    also upserted into the database tables of the same names.
     """
     deduped = once_per_message(messages)
     answers = MA.parse_quiz_answers(deduped, dedupe=False)
@@ -138,8 +140,12 @@ def mastery_stream_job(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            out.write_batch(MA.history_from_aggregates(batch), POINT_HISTORY, batch_id)
-            out.write_batch(MA.detail_from_aggregates(batch), POINT_DETAIL, batch_id)
+            history, detail = MA.history_from_aggregates(batch), MA.detail_from_aggregates(batch)
+            out.write_batch(history, POINT_HISTORY, batch_id)
+            out.write_batch(detail, POINT_DETAIL, batch_id)
+            if db is not None:
+                db.upsert(POINT_HISTORY, history.withColumn("questionids", F.array_join("questionids", ",")), MA.POINT_KEY)
+                db.upsert(POINT_DETAIL, detail, MA.POINT_KEY)
         finally:
             batch.unpersist()
 
@@ -158,7 +164,8 @@ TOP_PROVINCES = "top_city_num"
 
 
 def page_stream_job(
-    messages: DataFrame, ip_ranges: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL
+    messages: DataFrame, ip_ranges: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL,
+    db=None,
 ) -> list[StreamingQuery]:
     """Views per page with funnel rates, and clicks per province with the top three.
 
@@ -171,13 +178,20 @@ def page_stream_job(
     provinces = G.province_clicks(G.with_province(views, ip_ranges))
 
     def page_sink(batch: DataFrame, batch_id: int) -> None:
-        out.overwrite_whole(P.page_jump_rate(batch), PAGE_JUMP_RATE)
+        rates = P.page_jump_rate(batch)
+        out.overwrite_whole(rates, PAGE_JUMP_RATE)
+        if db is not None:
+            db.upsert(PAGE_JUMP_RATE, rates, ["page_id"])
 
     def province_sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            top = G.top_provinces(batch, 3)
             out.overwrite_whole(batch, PROVINCE_TOTALS)
-            out.overwrite_whole(G.top_provinces(batch, 3), TOP_PROVINCES)
+            out.overwrite_whole(top, TOP_PROVINCES)
+            if db is not None:
+                db.upsert(PROVINCE_TOTALS, batch, ["province"])
+                db.replace_whole(TOP_PROVINCES, top)
         finally:
             batch.unpersist()
 
@@ -224,14 +238,15 @@ _PROGRESS_STATE = T.StructType(
 
 
 def video_stream_job(
-    messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL
+    messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL, db=None
 ) -> list[StreamingQuery]:
     """Play seconds per chapter, courseware, tutoring type, platform and subject, and per-user progress.
 
     The five totals share one stateful aggregation over (dimension, value)
     pairs. Progress keeps each user's merged ranges of a video as state
     (bounded by the video's length) and credits each stretch once, to the
-    first play that covers it. Rejected plays are written apart.
+    first play that covers it. Rejected plays are written apart. With
+    ``db`` the absolute figures are also upserted into the database.
     """
     deduped = once_per_message(messages)
     plays = VI.parse_plays(deduped, dedupe=False)
@@ -249,6 +264,8 @@ def video_stream_job(
                 typed = F.col("val") if key == "sourcetype" else F.col("val").cast("int")
                 rows = batch.where(F.col("dim") == key).select(typed.alias(key), "totaltime")
                 out.write_batch(rows, table, batch_id)
+                if db is not None:
+                    db.upsert(table, rows, [key])
         finally:
             batch.unpersist()
 
@@ -259,8 +276,12 @@ def video_stream_job(
     def progress_sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            out.write_batch(batch.drop("play_interval"), VIDEO_DETAIL, batch_id)
-            out.write_batch(batch.select(*VI.VIDEO_KEY, "play_interval"), VIDEO_INTERVALS, batch_id)
+            detail, ranges = batch.drop("play_interval"), batch.select(*VI.VIDEO_KEY, "play_interval")
+            out.write_batch(detail, VIDEO_DETAIL, batch_id)
+            out.write_batch(ranges, VIDEO_INTERVALS, batch_id)
+            if db is not None:
+                db.upsert(VIDEO_DETAIL, detail, VI.VIDEO_KEY)
+                db.upsert(VIDEO_INTERVALS, ranges, VI.VIDEO_KEY)
         finally:
             batch.unpersist()
 

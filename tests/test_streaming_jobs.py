@@ -138,3 +138,29 @@ def test_rate_cap():
 
     assert offsets_per_trigger(10, 6, 3) == 180
     assert offsets_per_trigger(0, 6) == 1
+
+
+class RecordingTarget:
+    """Stands in for a database: keeps the latest row per key, as an upsert would."""
+
+    def __init__(self):
+        self.tables = {}
+
+    def upsert(self, table, df, keys):
+        rows = self.tables.setdefault(table, {})
+        for r in df.collect():
+            rows[tuple(r[k] for k in keys)] = tuple(r)
+
+    def replace_whole(self, table, df):
+        self.tables[table] = {i: tuple(r) for i, r in enumerate(df.collect())}
+
+
+def test_mastery_upserts_reach_the_database(spark, tmp_path):
+    rnd = random.Random(5)
+    values = [f"{rnd.randint(1, 3)}\t1\t{rnd.randint(1, 2)}\t{rnd.randint(1, 5)}\t{rnd.choice('01')}\tt{i:03d}"
+              for i in range(60)]
+    db = RecordingTarget()
+    out, every = run_in_two_legs(
+        spark, tmp_path, make_segments(values), lambda src, o, c: SJ.mastery_stream_job(src, o, c, DRAIN, db=db))
+    expected = rows(MA.point_mastery(MA.parse_quiz_answers(every)), ["userid", "courseid", "pointid"])
+    assert sorted(db.tables[SJ.POINT_DETAIL].values()) == expected

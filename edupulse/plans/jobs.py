@@ -289,28 +289,28 @@ def quiz_clean_job(spark: SparkSession, base: str, dt=None) -> DataFrame:
 def member_wide_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean, then build the wide member table and the history for every day."""
     wh = _fresh(spark)
-    clean_member_layer(spark, base, wh).collect()
+    clean_member_layer(spark, base, wh)
     return run_member_wide(wh)
 
 
 def quiz_wide_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean, then build the five quiz dimensions and the wide answer table."""
     wh = _fresh(spark)
-    clean_quiz_layer(spark, base, wh).collect()
+    clean_quiz_layer(spark, base, wh)
     return run_quiz_wide(wh)
 
 
 def member_report_job(spark: SparkSession, base: str) -> DataFrame:
     wh = _fresh(spark)
-    clean_member_layer(spark, base, wh).collect()
-    run_member_wide(wh).collect()
+    clean_member_layer(spark, base, wh)
+    run_member_wide(wh)
     return run_member_reports(wh)
 
 
 def quiz_report_job(spark: SparkSession, base: str) -> DataFrame:
     wh = _fresh(spark)
-    clean_quiz_layer(spark, base, wh).collect()
-    run_quiz_wide(wh).collect()
+    clean_quiz_layer(spark, base, wh)
+    run_quiz_wide(wh)
     return run_quiz_reports(wh)
 
 
@@ -322,12 +322,12 @@ def report_export_job(spark: SparkSession, base: str, target=None) -> DataFrame:
     with the same delete-then-insert semantics.
     """
     wh = _fresh(spark)
-    clean_member_layer(spark, base, wh).collect()
-    clean_quiz_layer(spark, base, wh).collect()
-    run_member_wide(wh).collect()
-    run_quiz_wide(wh).collect()
-    run_member_reports(wh).collect()
-    run_quiz_reports(wh).collect()
+    clean_member_layer(spark, base, wh)
+    clean_quiz_layer(spark, base, wh)
+    run_member_wide(wh)
+    run_quiz_wide(wh)
+    run_member_reports(wh)
+    run_quiz_reports(wh)
     target = target or ParquetTarget(spark, f"{wh.root}/export_db")
     reports = {name: wh.read(name) for name in ALL_REPORTS}
     export_reports(reports, target)

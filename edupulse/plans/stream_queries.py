@@ -40,6 +40,13 @@ def registration_window(spark: SparkSession, base: str) -> DataFrame:
     return R.registration_window(_regs(spark, base), "arrival_ts", "60 seconds", "6 seconds")
 
 
+def registration_window_by_event_time(spark: SparkSession, base: str) -> DataFrame:
+    """Registrations per platform in one-minute windows sliding every six seconds, by the
+    registration's own createtime (messages whose time cannot be read are left out)."""
+    regs = R.with_event_time(_regs(spark, base)).where(F.col("event_ts").isNotNull())
+    return R.registration_window(regs, "event_ts", "60 seconds", "6 seconds")
+
+
 def registration_salted_counts(spark: SparkSession, base: str) -> DataFrame:
     return R.salted_counts(_regs(spark, base), 3)
 

@@ -280,3 +280,29 @@ def test_every_message_is_kept_or_set_apart(spark, odd, table, kept, dropped):
     everything = {(p, o) for p, o, _, _ in messages(odd, table)}
     assert not keys_kept & keys_dropped
     assert keys_kept | keys_dropped == everything
+
+
+def test_event_time_windows_match_model(spark, odd):
+    from datetime import datetime, timezone
+
+    windows = Counter()
+    for _, _, _, value in messages(odd, "register_msgs"):
+        if value is None:
+            continue
+        f = value.rstrip("\t").split("\t")
+        if len(f) != 3:
+            continue
+        try:
+            t = datetime.strptime(f[2], "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc).timestamp()
+        except ValueError:
+            continue
+        app = {"1": "PC", "2": "APP"}.get(f[1], "Other")
+        first = int(t // 6) * 6 - 54
+        for k in range(10):
+            start = first + 6 * k
+            if start <= t < start + 60:
+                windows[(start, app)] += 1
+    got = Counter()
+    for r in SQ.registration_window_by_event_time(spark, odd).collect():
+        got[(int(r.window_start.replace(tzinfo=timezone.utc).timestamp()), r.app_name)] += r.num
+    assert got == windows

@@ -63,6 +63,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Layouts of the tables written through this object, so that a table
+        # that holds no rows yet can still be read (there is no file to infer from).
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -78,6 +81,7 @@ class Warehouse:
         group each partition's rows into a few right-sized files, splitting
         a large site's day instead of sending it to one task.
         """
+        self._schemas[table] = df.schema
         (
             df.hint("rebalance", *partition_by)
             .write.mode("overwrite")
@@ -93,6 +97,8 @@ class Warehouse:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; partition columns are always text (``dt=20240304`` is not a number)."""
+        if schema is None:
+            schema = self._schemas.get(table)
         if schema is None:
             inferred = self.spark.read.parquet(self.path(table)).schema
             schema = T.StructType(

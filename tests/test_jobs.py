@@ -50,3 +50,11 @@ def test_report_text_round_trip(spark, tmp_path):
     schema = T.StructType([T.StructField("appregurl", T.StringType()), T.StructField("num", T.LongType())])
     back = read_report_text(spark, path, schema, "20190722", "alpha")
     assert sorted(tuple(r) for r in back.collect()) == [("/a_b", 3, "20190722", "alpha")]
+
+
+def test_empty_table_reads_back(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    empty = spark.createDataFrame([], "num long, dt string, dn string")
+    wh.overwrite_partitions(empty, "report")
+    assert wh.read("report").count() == 0
+    assert [tuple(r) for r in J.summarize(wh, "report").collect()] == []

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 class Words(NamedTuple):
@@ -59,7 +59,7 @@ def _power(base: int, n: int) -> np.ndarray:
 def words(texts: pa.Array) -> Words:
     data, at = text_bytes(pc.utf8_lower(texts))
     letter = np.zeros(len(data) + 2, bool)
-    letter[1:-1] = _LETTER[data]
+    letter[1:-1] = LETTER[data]
     edge = letter[1:] != letter[:-1]
     edge[at[1:-1]] |= letter[1:-1][np.minimum(at[1:-1], len(data) - 1)] if len(data) else False
     start = np.flatnonzero(edge[:-1] & letter[1:-1])
@@ -90,7 +90,7 @@ def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolled[keep]), np.concatenate([[0], np.cumsum(np.where(count >= size, count - size + 1, np.minimum(count, 1)))])
 
 
-def pieces(batch: pa.RecordBatch, text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about `most` bytes of text (one row at least), so that work arrays stay small."""
     column = batch.column(text)
     size = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -56,8 +56,9 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][: n + 1]
 
 
-def words(texts: pa.Array) -> Words:
-    data, at = text_bytes(pc.utf8_lower(texts))
+def words(texts: pa.Array, lower: bool = True) -> Words:
+    """All words. Without `lower`, hashes tell upper from lower case, and places are those in the texts as they are."""
+    data, at = text_bytes(pc.utf8_lower(texts) if lower else texts)
     letter = np.zeros(len(data) + 2, bool)
     letter[1:-1] = LETTER[data]
     edge = letter[1:] != letter[:-1]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os.path
 import re
 from collections.abc import Callable, Iterator
 
@@ -41,11 +40,22 @@ def read_turns(formatted: str) -> list[Message]:
     return [(unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)), unescape(text)) for role, text in found]
 
 
+def _shared(one: str, two: str) -> int:
+    """Length of the common beginning, found by halving."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def _body(template: Template, before: list[Message], role: str, whole: str) -> tuple[int, int]:
     """Where the text of the last turn stands in `whole`: what two renderings with different texts have in common surrounds it."""
     one, two = (template([*before, (role, probe)]) for probe in ("a", "b"))
-    start = len(os.path.commonprefix([one, two]))
-    return start, len(whole) - len(os.path.commonprefix([one[::-1], two[::-1]]))
+    return _shared(one, two), len(whole) - _shared(one[::-1], two[::-1])
 
 
 def locate(template: Template, messages: list[Message], learn: str = "assistant") -> tuple[str, list[tuple[int, int]], list[tuple[int, int]], int | None]:

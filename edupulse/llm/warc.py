@@ -129,8 +129,8 @@ def _derived(response: Response) -> Iterator[tuple]:
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64() if name == "n_bytes" else pa.string() for name in (c.split()[0] for c in DERIVED.split(", "))]
     for batch in batches:
-        for begin in range(0, batch.num_rows, 500):
-            part = batch.slice(begin, 500)
+        for begin in range(0, batch.num_rows, 200):
+            part = batch.slice(begin, 200)
             at, rows = [], []
             for k, record in enumerate(part.column("record").to_pylist()):
                 if record and (response := read_response(record)):

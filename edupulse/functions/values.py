@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is exactly one JSON object.
+
+    The JSON functions stop reading after the first value, so text after the
+    object, or a second one, only shows when the text is wrapped: as the
+    single item of an array, and as the value of a key.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & whole, F.lit(False))
 
 
 def rows_where(df, condition: Column):
@@ -98,7 +111,7 @@ def reg_source_name(code: Column) -> Column:
 
 def strip_trailing_tabs(value: Column) -> Column:
     """Drop trailing tab characters, as a JVM string split on tabs does."""
-    return F.regexp_replace(value, r"\t+$", "")
+    return F.regexp_replace(value, r"\t+\z", "")
 
 
 def ratio_half_away(num: Column, den: Column, scale: int, precision: int) -> Column:
@@ -107,13 +120,13 @@ def ratio_half_away(num: Column, den: Column, scale: int, precision: int) -> Col
     ``num`` and ``den`` are integer-valued columns and ``den`` is positive.
     The quotient is formed in integer arithmetic, so no intermediate rounding
     (binary or decimal) can move a value across a rounding boundary.
-    Null when ``den`` is 0 or null.
+    Null when ``den`` is 0 or null, or when the result needs more than ``precision`` digits.
     """
     factor = 10**scale
     n = num.cast("bigint") * F.lit(2 * factor)
     d = den.cast("bigint")
     steps = F.signum(n).cast("bigint") * int_div(F.abs(n) + d, d * 2)
-    return F.when(d > 0, (steps.cast("decimal(38,0)") / F.lit(factor)).cast(f"decimal({precision},{scale})"))
+    return F.when(d > 0, (steps.cast("decimal(38,0)") / F.lit(factor)).try_cast(f"decimal({precision},{scale})"))
 
 
 def int_div(a: Column, b: Column) -> Column:

@@ -4,8 +4,8 @@ The range table holds non-overlapping inclusive IPv4 ranges as integers. A
 bare ``between`` join would be a nested loop; instead each range is listed
 under every /16 block it touches, and a view joins on its address's block
 (an equi-join) before the ``between`` check. The range table is a fixed
-lookup (a few hundred rows), broadcast after a size check, so the views are
-never shuffled for the lookup.
+lookup (a few hundred rows) that Spark broadcasts by its size, so the views
+are not shuffled for the lookup.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupulse.operators.joins import broadcast_if_small
-
 UNKNOWN = "unknown"
 BLOCK_BITS = 16
 _IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
@@ -47,7 +45,7 @@ def range_blocks(ranges: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
 
 def with_province(views: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``province``: the range holding the view's address, or 'unknown'."""
-    lookup = broadcast_if_small(range_blocks(ranges)).alias("r")
+    lookup = range_blocks(ranges).alias("r")
     v = views.withColumn("_ip", ipv4_to_long(F.col(ip_col))).withColumn("_block", F.shiftright("_ip", BLOCK_BITS))
     cond = (v["_block"] == lookup["block"]) & v["_ip"].between(lookup["ip_start"], lookup["ip_end"])
     out = v.join(lookup, cond, "left")

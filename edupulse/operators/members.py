@@ -2,7 +2,7 @@
 
 Every join matches the site ``dn`` as well as the named id: ids are scoped to
 a site. Payments of every day count for a member; snapshots (adverts,
-websites, VIP tiers) are small and broadcast after a size check.
+websites, VIP tiers) are small, and Spark broadcasts them by their size.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.functions import values as V
-from edupulse.operators.joins import broadcast_all_if_small, broadcast_if_small
 
 OPEN_END = "9999-12-31"
 
@@ -62,28 +61,17 @@ def _one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r")).select(*keys, "_r.*")
 
 
-# Buckets for the payment side of the detail join: one member can hold a
-# large share of all payments, and the salt spreads that member's payments
-# over this many tasks.
-PAYMENT_SALTS = 16
-
-
-def member_detail(member, regtype, ad, website, payments, vip, salts: int = PAYMENT_SALTS) -> DataFrame:
+def member_detail(member, regtype, ad, website, payments, vip) -> DataFrame:
     """Members joined to registration, advert, website, payments and VIP tier.
 
     A plain left-join chain: one row per combination, so repeated input rows
     multiply. This is the detail the wide table is aggregated from.
 
-    The payment join is salted: each payment goes to one of ``salts``
-    buckets (a hash of its row) and each member row is copied once per
-    bucket, so a member who pays very often is spread over many tasks.
-    Members without any payment are added back once, with empty payment
-    fields, by an anti join on (uid, dn).
+    A member may pay very often; adaptive execution splits such a partition.
     """
-    ads, sites, tiers = broadcast_all_if_small([ad.select("adid", "dn", "adname"), _sites(website), _tiers(vip)])
+    ads, sites, tiers = ad.select("adid", "dn", "adname"), _sites(website), _tiers(vip)
     pays = payments.select(
-        "uid", "dn", V.money(F.col("paymoney")).alias("paymoney"), F.col("vip_id").alias("pay_vip_id"),
-        F.pmod(F.xxhash64(*payments.columns), F.lit(salts)).cast("int").alias("_salt"),
+        "uid", "dn", V.money(F.col("paymoney")).alias("paymoney"), F.col("vip_id").alias("pay_vip_id")
     )
     m = member.select(*MEMBER_FIELDS, *MEMBER_FIELDS_AFTER_PAY, "dt", "dn")
     profile = (
@@ -93,13 +81,7 @@ def member_detail(member, regtype, ad, website, payments, vip, salts: int = PAYM
         .join(sites, (F.col("websiteid") == sites.siteid) & (m.dn == sites.dn), "left")
         .drop(sites.dn, "websiteid")
     )
-    copies = profile.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    paid = copies.join(pays, ["uid", "dn", "_salt"], "inner").drop("_salt")
-    payers = pays.select("uid", "dn").distinct()
-    unpaid = profile.join(payers, ["uid", "dn"], "left_anti").select(
-        *profile.columns, F.lit(None).cast("decimal(18,4)").alias("paymoney"), F.lit(None).cast("int").alias("pay_vip_id")
-    )
-    out = paid.unionByName(unpaid)
+    out = profile.join(pays, ["uid", "dn"], "left")
     out = out.join(tiers, (out.pay_vip_id == tiers.vip_id) & (out.dn == tiers.dn), "left").drop(tiers.dn, "pay_vip_id")
     return out.select(*WIDE_COLUMNS)
 
@@ -109,7 +91,7 @@ def payment_tiers(vip: DataFrame) -> DataFrame:
     return _one_per_key(_tiers(vip), ["vip_id", "dn"]).withColumn("_tier", F.lit(True))
 
 
-def payment_totals(payments: DataFrame, vip: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
+def payment_totals(payments: DataFrame, vip: DataFrame) -> DataFrame:
     """Per (uid, dn): sum of usable amounts over all days and the tiers they name.
 
     One aggregation over the payments joined to the (broadcast, one row per
@@ -118,7 +100,7 @@ def payment_totals(payments: DataFrame, vip: DataFrame, tiers: DataFrame | None
     tiers; vip_id and the free-amount fields come from the smallest matched
     vip_id.
     """
-    tiers = tiers if tiers is not None else broadcast_if_small(payment_tiers(vip))
+    tiers = payment_tiers(vip)
     pays = payments.select("uid", "dn", "vip_id", V.money(F.col("paymoney")).alias("amount"))
     joined = pays.join(tiers, ["vip_id", "dn"], "left")
     hit = F.col("_tier").isNotNull()
@@ -164,20 +146,13 @@ def member_wide(member, regtype, ad, website, payments, vip) -> DataFrame:
     per-(uid, dn) aggregates come out hash-partitioned on the join key.
     """
     profile = [c for c in MEMBER_FIELDS + MEMBER_FIELDS_AFTER_PAY if c != "uid"]
-    # Partitioning members on (uid, dn) serves both the per-day grouping and
-    # the joins with the per-(uid, dn) aggregates: one shuffle, not two.
-    members = member.repartition("uid", "dn").groupBy("uid", "dn", "dt").agg(F.min(F.struct(*profile)).alias("_m")).select(
+    members = member.groupBy("uid", "dn", "dt").agg(F.min(F.struct(*profile)).alias("_m")).select(
         "uid", "dn", "dt", "_m.*"
     )
-    ads, sites, tiers = broadcast_all_if_small(
-        [
-            _one_per_key(ad.select("adid", "dn", "adname"), ["adid", "dn"]),
-            _one_per_key(_sites(website), ["siteid", "dn"]),
-            payment_tiers(vip),
-        ]
-    )
+    ads = _one_per_key(ad.select("adid", "dn", "adname"), ["adid", "dn"])
+    sites = _one_per_key(_sites(website), ["siteid", "dn"])
     regs = first_registration(regtype)
-    pays = payment_totals(payments, vip, tiers)
+    pays = payment_totals(payments, vip)
     out = (
         members.join(regs, ["uid", "dn"], "left")
         .join(ads, (members.ad_id == ads.adid) & (members.dn == ads.dn), "left")
@@ -202,7 +177,7 @@ def daily_payments(payments: DataFrame, vip: DataFrame) -> DataFrame:
     the day's sum and the highest tier level; the row opens a history
     interval on that day.
     """
-    tiers = broadcast_if_small(_one_per_key(vip.select("vip_id", "dn", "vip_level"), ["vip_id", "dn"]))
+    tiers = _one_per_key(vip.select("vip_id", "dn", "vip_level"), ["vip_id", "dn"])
     pays = payments.select("uid", "dn", "dt", "vip_id", V.money(F.col("paymoney")).alias("amount"))
     return (
         pays.join(tiers, ["vip_id", "dn"], "inner")

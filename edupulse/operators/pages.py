@@ -22,7 +22,7 @@ def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     msgs = once_per_offset(messages) if dedupe else messages
     v = F.col("value")
     j = F.from_json(v, _PAGE_SCHEMA)
-    parsed = msgs.withColumn("_j", F.when(F.json_object_keys(v).isNotNull(), j))
+    parsed = msgs.withColumn("_j", F.when(V.is_json_object(v), j))
     text = [F.coalesce(F.col("_j")[f], F.lit("")).alias(f) for f in ["uid", "app_id", "device_id", "ip"]]
     ids = [V.strict_int(F.col("_j")[f]).alias(f) for f in PAGE_IDS]
     out = parsed.select("partition", "offset", "arrival_ts", *text, *ids)
@@ -38,7 +38,7 @@ def rejected_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ids_ok = F.lit(True)
     for f in PAGE_IDS:
         ids_ok = ids_ok & V.strict_int(j[f]).isNotNull()
-    reason = F.when(F.json_object_keys(v).isNull(), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
+    reason = F.when(~V.is_json_object(v), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
     return V.rows_where(msgs.withColumn("reject_reason", reason), F.col("reject_reason").isNotNull())
 
 

@@ -3,8 +3,8 @@
 Dimension joins match the named ids plus ``dt`` and ``dn``: each day's full
 dump of the catalogue is joined only with itself. The answer fact is joined
 to the five dimensions of its own day and site; the dimensions are bounded
-by the catalogue (not by traffic) and are broadcast after a size check, so
-the fact is never shuffled for the star join.
+by the catalogue (not by traffic), and Spark broadcasts those that are small
+enough.
 
 Keys repeat in some dimensions (a chapter has many points and questions, a
 course two subjects, a view two topics), and the joins keep every
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.functions import values as V
-from edupulse.operators.joins import broadcast_all_if_small, broadcast_if_small
 
 DAY_SITE = ["dt", "dn"]
 
@@ -109,7 +108,7 @@ def question_dim(question: DataFrame, question_type: DataFrame) -> DataFrame:
     )
 
 
-def answer_detail(answers, course, chapter, major, paper, question, dims_saved: bool = False) -> DataFrame:
+def answer_detail(answers, course, chapter, major, paper, question, also: tuple[str, ...] = ()) -> DataFrame:
     """The wide answer table: each answer joined to the five dimensions of its day and site.
 
     Inner joins on sitecourseid, chapterid, majorid, paperviewid and
@@ -118,12 +117,10 @@ def answer_detail(answers, course, chapter, major, paper, question, dims_saved:
     course, ``chapterlistid`` and ``pointlistid`` from the chapter; the
     answer's ``question_answer`` becomes ``user_question_answer``.
 
-    The five dimensions are size-checked concurrently and broadcast; with
-    ``dims_saved`` they are read from saved tables and need no saving first.
+    ``also`` names further columns of ``answers`` to keep at the end.
     """
     a = answers.alias("a")
-    sides = broadcast_all_if_small([course, chapter, major, paper, question], materialize=not dims_saved)
-    co, ch, ma, pa, qu = [d.alias(n) for d, n in zip(sides, ["co", "ch", "ma", "pa", "qu"])]
+    co, ch, ma, pa, qu = course.alias("co"), chapter.alias("ch"), major.alias("ma"), paper.alias("pa"), question.alias("qu")
 
     def on(d, key):
         return (a[key] == d[key]) & (a.dt == d.dt) & (a.dn == d.dn)
@@ -163,10 +160,34 @@ def answer_detail(answers, course, chapter, major, paper, question, dims_saved:
         qu.vanalysisaddr.alias("question_vanalysisaddr"), qu.difficulty.alias("question_difficulty"),
         qu.quesskill, qu.vdeoaddr, qu.description.alias("question_description"),
         qu.splitscoretype.alias("question_splitscoretype"),
-        a.question_answer.alias("user_question_answer"), a.dt, a.dn,
+        a.question_answer.alias("user_question_answer"), a.dt, a.dn, *[a[c] for c in also],
     )
 
 
+def counted_answers(answers, course, chapter, major, paper, question) -> DataFrame:
+    """What the exam reports read of the wide answer table, without its repeated rows.
+
+    A dimension that holds a key n times gives n wide rows. Here each
+    dimension is reduced to one row per key with its count, and an answer
+    carries the product of the counts as ``times``.
+    """
+    out = answers.withColumnRenamed("question_answer", "user_question_answer").withColumn("times", F.lit(1).cast("bigint"))
+    sides = [(course, ["sitecourseid"]), (chapter, ["chapterid"]), (major, ["majorid"]), (paper, ["paperviewid", "paperviewname"]), (question, ["questionid"])]
+    for dim, columns in sides:
+        count = dim.groupBy(*columns, *DAY_SITE).agg(F.count(F.lit(1)).alias("_n"))
+        out = out.join(count, [columns[0], *DAY_SITE]).withColumn("times", F.col("times") * F.col("_n")).drop("_n")
+    return out.select("userid", "paperviewid", "paperviewname", "questionid", "score", "spendtime", "user_question_answer", "times", *DAY_SITE)
+
+
+def _times(detail: DataFrame) -> Column:
+    """How many wide rows a row stands for."""
+    return F.col("times") if "times" in detail.columns else F.lit(1).cast("bigint")
+
+
+def _rows_if(condition: Column, times: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, times)), F.lit(0).cast("bigint"))
+
+
 PAPER_KEYS = ["paperviewid", "paperviewname", "dt", "dn"]
 
 
@@ -176,11 +197,12 @@ def paper_averages(detail: DataFrame) -> DataFrame:
     Means are exact: integer sums of tenths and seconds, divided and rounded
     half away from zero in integer arithmetic.
     """
+    times = _times(detail)
     g = detail.groupBy(*PAPER_KEYS).agg(
-        F.sum((F.col("score") * 10).cast("bigint")).alias("_s"),
-        F.count("score").alias("_ns"),
-        F.sum(F.col("spendtime").cast("bigint")).alias("_t"),
-        F.count("spendtime").alias("_nt"),
+        F.sum((F.col("score") * 10).cast("bigint") * times).alias("_s"),
+        _rows_if(F.col("score").isNotNull(), times).alias("_ns"),
+        F.sum(F.col("spendtime").cast("bigint") * times).alias("_t"),
+        _rows_if(F.col("spendtime").isNotNull(), times).alias("_nt"),
     )
     return g.select(
         "paperviewid", "paperviewname",
@@ -222,13 +244,13 @@ def score_segments(detail: DataFrame, block: int = USER_BLOCK) -> DataFrame:
     one entry per group, not one per answer. The list is then built in two
     levels: the text of each block of ``block`` consecutive user ids per
     group (blocks of one group spread over tasks), then the block texts in
-    block order. Floor division keeps the blocks in numeric order.
+    block order. The list of one band is a single text, of at most 2 GB. Floor division keeps the blocks in numeric order.
     """
     keys = ["paperviewid", "paperviewname", "score_segment", "dt", "dn"]
     per_user = (
         detail.withColumn("score_segment", score_band(F.col("score")))
         .groupBy(*keys, "userid")
-        .agg(F.count(F.lit(1)).alias("times"))
+        .agg(F.sum(_times(detail)).alias("times"))
     )
     blocks = per_user.withColumn("_block", F.floor(F.col("userid") / F.lit(block)))
     repeated = F.flatten(
@@ -252,8 +274,8 @@ def paper_pass_rate(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
     """
     s = F.col("score")
     g = detail.groupBy(*PAPER_KEYS).agg(
-        F.count_if((s >= 0) & (s <= pass_mark)).alias("unpasscount"),
-        F.count_if(s > pass_mark).alias("passcount"),
+        _rows_if((s >= 0) & (s <= pass_mark), _times(detail)).alias("unpasscount"),
+        _rows_if(s > pass_mark, _times(detail)).alias("passcount"),
     )
     g = g.where((F.col("unpasscount") > 0) & (F.col("passcount") > 0))
     return g.select(
@@ -267,7 +289,7 @@ def question_error_rate(detail: DataFrame) -> DataFrame:
     """Wrong and right answers per question, site and day, and the error rate."""
     u = F.col("user_question_answer")
     g = detail.groupBy("questionid", "dt", "dn").agg(
-        F.count_if(u == 0).alias("errcount"), F.count_if(u == 1).alias("rightcount")
+        _rows_if(u == 0, _times(detail)).alias("errcount"), _rows_if(u == 1, _times(detail)).alias("rightcount")
     )
     g = g.where((F.col("errcount") > 0) & (F.col("rightcount") > 0))
     return g.select(
@@ -289,32 +311,40 @@ RANKED_COLUMNS = [
 ]
 
 
-def _ranked_scores(detail: DataFrame, n: int, descending: bool) -> DataFrame:
-    """Answer rows holding one of the ``n`` best (or worst) distinct scores per day and paper view.
+def _best_scores(detail: DataFrame, n: int, descending: bool) -> DataFrame:
+    """The ``n`` best (or worst) distinct scores per day and paper view, with their rank.
 
     Sites are ranked together. The distinct scores of each (dt, paperviewid)
-    are few (a decimal(4,1) has at most 19,999 values), so they are ranked on
-    their own and the top ``n`` joined back: no window ever has to sort the
-    answers of a popular paper.
+    are few (a decimal(4,1) has at most 19,999 values), so no window ever
+    has to sort the answers of a popular paper.
     """
-    keys = ["dt", "paperviewid"]
     order = F.col("score").desc_nulls_last() if descending else F.col("score").asc_nulls_first()
-    distinct_scores = detail.select(*keys, "score").distinct()
-    w = Window.partitionBy(*keys).orderBy(order)
-    best = distinct_scores.withColumn("rk", F.dense_rank().over(w)).where(F.col("rk") <= n)
-    # A few rows per (dt, paperviewid): saved, counted and broadcast, so the
-    # answers are joined where they are instead of being shuffled by score.
-    best = best.select(
-        F.col("dt").alias("_b_dt"), F.col("paperviewid").alias("_b_pv"), F.col("score").alias("_b_score"),
-        F.col("rk").cast("int").alias("rk"),
+    ranked = detail.select("dt", "paperviewid", "score").distinct().withColumn(
+        "rk", F.dense_rank().over(Window.partitionBy("dt", "paperviewid").orderBy(order)).cast("int")
     )
-    best = broadcast_if_small(best)
-    cond = (
-        (F.col("dt") == F.col("_b_dt"))
-        & (F.col("paperviewid") == F.col("_b_pv"))
-        & F.col("score").eqNullSafe(F.col("_b_score"))
+    return ranked.where(F.col("rk") <= n).select(
+        F.col("dt").alias("_b_dt"), F.col("paperviewid").alias("_b_pv"), F.col("score").alias("_b_score"), "rk"
     )
-    return detail.join(best, cond).select(*RANKED_COLUMNS)
+
+
+def _holding(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """Rows that hold one of the best scores, with its rank."""
+    same = (F.col("dt") == F.col("_b_dt")) & (F.col("paperviewid") == F.col("_b_pv")) & F.col("score").eqNullSafe(F.col("_b_score"))
+    return rows.join(best, same).drop("_b_dt", "_b_pv", "_b_score")
+
+
+def _ranked_scores(detail: DataFrame, n: int, descending: bool) -> DataFrame:
+    """Wide answer rows holding one of the ``n`` best (or worst) scores."""
+    return _holding(detail, _best_scores(detail, n, descending)).select(*RANKED_COLUMNS)
+
+
+def ranked_answers(counted, answers, course, chapter, major, paper, question, n: int = 3, descending: bool = True) -> DataFrame:
+    """The same from the answers and dimensions, where wide rows are built for the holders of a best score only.
+
+    ``counted`` is the result of :func:`counted_answers`, from tables read anew.
+    """
+    winners = _holding(answers, _best_scores(counted, n, descending))
+    return answer_detail(winners, course, chapter, major, paper, question, also=("rk",)).select(*RANKED_COLUMNS)
 
 
 def top_scorers(detail: DataFrame, n: int = 3) -> DataFrame:

@@ -43,7 +43,7 @@ PLAY_COLUMNS = [
 def _parsed_plays(messages: DataFrame) -> DataFrame:
     v = F.col("value")
     j = F.col("_j")
-    out = messages.withColumn("_obj", F.json_object_keys(v).isNotNull()).withColumn("_j", F.from_json(v, _PLAY_SCHEMA))
+    out = messages.withColumn("_obj", V.is_json_object(v)).withColumn("_j", F.from_json(v, _PLAY_SCHEMA))
     cols = {("userid" if f == "uid" else f): V.int_or_zero(j[f]) for f in INT_FIELDS}
     cols.update({f: V.long_or_zero(j[f]) for f in LONG_FIELDS})
     bad = F.lit(False)
@@ -79,12 +79,18 @@ def rejected_plays(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def wall_seconds() -> F.Column:
-    return V.int_div(F.col("te") - F.col("ts"), F.lit(1000))
+    """Whole seconds from ts to te; the difference of two 64-bit times may need 65 bits."""
+    return F.expr("(cast(te as decimal(20,0)) - cast(ts as decimal(20,0))) div 1000")
+
+
+def total(seconds: F.Column | str) -> F.Column:
+    """Sum of seconds; null where it exceeds 64 bits."""
+    return F.sum(F.col(seconds).cast("decimal(28,0)") if isinstance(seconds, str) else seconds.cast("decimal(28,0)")).try_cast("bigint")
 
 
 def play_time_by(plays: DataFrame, key: str) -> DataFrame:
     """Total wall seconds of plays per value of ``key``."""
-    return plays.groupBy(key).agg(F.sum(wall_seconds()).cast("bigint").alias("totaltime"))
+    return plays.groupBy(key).agg(total(wall_seconds()).alias("totaltime"))
 
 
 def _islands(ranges: DataFrame, keys: list[str]) -> DataFrame:
@@ -173,7 +179,7 @@ def new_seconds(plays: DataFrame) -> DataFrame:
     whole = Window.partitionBy(*VIDEO_KEY)
     idx = (
         points.withColumn("i", F.row_number().over(w) - 1)
-        .withColumn("len", F.lead("x").over(w) - F.col("x"))
+        .withColumn("len", F.lead("x").over(w).cast("bigint") - F.col("x").cast("bigint"))
         .withColumn("depth", F.ceil(F.log2(F.count(F.lit(1)).over(whole) + 1)).cast("int"))
     )
     ix = idx.select(*VIDEO_KEY, "x", "i", "depth")
@@ -199,10 +205,10 @@ def video_progress(plays: DataFrame) -> DataFrame:
     news = new_seconds(plays)
     p = plays.join(news, ["partition", "offset"], "left").withColumn("new", F.coalesce("new", F.lit(0).cast("bigint")))
     wall = wall_seconds()
-    length = (F.col("pe") - F.col("ps")).cast("bigint")
-    effect = F.when(length > 0, V.int_div(wall * F.col("new"), length)).otherwise(F.lit(0).cast("bigint"))
-    return p.groupBy(*VIDEO_KEY).agg(
-        F.sum(wall).cast("bigint").alias("totaltime"),
-        F.sum(effect).cast("bigint").alias("effecttime"),
-        F.sum("new").cast("bigint").alias("completetime"),
+    share = "cast(_wall as decimal(20,0)) * cast(new as decimal(12,0)) div (cast(pe as bigint) - cast(ps as bigint))"
+    effect = F.when(F.col("pe") > F.col("ps"), F.expr(share)).otherwise(F.lit(0).cast("bigint"))
+    return p.withColumn("_wall", wall).groupBy(*VIDEO_KEY).agg(
+        total("_wall").alias("totaltime"),
+        total(effect).alias("effecttime"),
+        total("new").alias("completetime"),
     )

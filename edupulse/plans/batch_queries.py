@@ -133,36 +133,37 @@ def question_dim(spark: SparkSession, base: str) -> DataFrame:
     return Q.question_dim(land.clean(S.QUESTION), land.clean(S.QUESTION_TYPE))
 
 
+def _answers_and_dims(spark: SparkSession, base: str) -> list[DataFrame]:
+    dims = [dim(spark, base) for dim in (course_dim, chapter_dim, major_dim, paper_dim, question_dim)]
+    return [Landing(spark, base).clean(S.ANSWERS), *dims]
+
+
 def answer_detail(spark: SparkSession, base: str) -> DataFrame:
-    land = Landing(spark, base)
-    return Q.answer_detail(
-        land.clean(S.ANSWERS),
-        course_dim(spark, base),
-        chapter_dim(spark, base),
-        major_dim(spark, base),
-        paper_dim(spark, base),
-        question_dim(spark, base),
-    )
+    return Q.answer_detail(*_answers_and_dims(spark, base))
+
+
+def _counted_answers(spark: SparkSession, base: str) -> DataFrame:
+    return Q.counted_answers(*_answers_and_dims(spark, base))
 
 
 def paper_avg_time_score(spark: SparkSession, base: str) -> DataFrame:
-    return Q.paper_averages(answer_detail(spark, base))
+    return Q.paper_averages(_counted_answers(spark, base))
 
 
 def paper_max_min_score(spark: SparkSession, base: str) -> DataFrame:
-    return Q.paper_extremes(answer_detail(spark, base))
+    return Q.paper_extremes(_counted_answers(spark, base))
 
 
 def paper_score_segments(spark: SparkSession, base: str) -> DataFrame:
-    return Q.score_segments(answer_detail(spark, base))
+    return Q.score_segments(_counted_answers(spark, base))
 
 
 def paper_pass_rate(spark: SparkSession, base: str) -> DataFrame:
-    return Q.paper_pass_rate(answer_detail(spark, base))
+    return Q.paper_pass_rate(_counted_answers(spark, base))
 
 
 def question_error_rate(spark: SparkSession, base: str) -> DataFrame:
-    return Q.question_error_rate(answer_detail(spark, base))
+    return Q.question_error_rate(_counted_answers(spark, base))
 
 
 def most_missed_questions(spark: SparkSession, base: str) -> DataFrame:
@@ -170,8 +171,8 @@ def most_missed_questions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_three_scorers(spark: SparkSession, base: str) -> DataFrame:
-    return Q.top_scorers(answer_detail(spark, base), 3)
+    return Q.ranked_answers(_counted_answers(spark, base), *_answers_and_dims(spark, base), n=3)
 
 
 def bottom_three_scorers(spark: SparkSession, base: str) -> DataFrame:
-    return Q.bottom_scorers(answer_detail(spark, base), 3)
+    return Q.ranked_answers(_counted_answers(spark, base), *_answers_and_dims(spark, base), n=3, descending=False)

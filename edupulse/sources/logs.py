@@ -118,7 +118,7 @@ def parse_log(lines: DataFrame, spec: LogSpec, keep_meta: bool = False) -> DataF
     the same pass can feed both the clean table and the quarantine.
     """
     line = F.col("line")
-    is_object = F.json_object_keys(line).isNotNull()
+    is_object = V.is_json_object(line)
     j = F.from_json(line, spec.json_schema())
     parsed = lines.withColumn("_j", F.when(is_object, j)).withColumn("_obj", is_object)
     jc = F.col("_j")

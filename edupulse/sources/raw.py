@@ -60,33 +60,14 @@ def line_table_for(spec: LogSpec) -> str:
     return "member_logs" if spec.file in MEMBER_FILES else "dim_logs"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
-
-    A landing file written as one Parquet row group is read by one task; the
-    per-line JSON work then runs on one core. Big inputs have far more
-    splits than cores and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Line tables that grow with traffic; the catalogue dump (dim_logs) is bounded and small.
-TRAFFIC_LINE_TABLES = ("member_logs", "answer_log")
-
-
 def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
     """Raw lines of one log file: ``line_no``, ``file``, ``line``."""
     name = line_table_for(spec)
     schema = ANSWER_LINE_SCHEMA if name == "answer_log" else LINE_SCHEMA
     df = spark.read.schema(schema).parquet(table_path(base, name))
     if "file" in df.columns:
-        out = df.where(F.col("file") == spec.file).select("line_no", "file", "line")
-    else:
-        out = df.select("line_no", F.lit(spec.file).alias("file"), "line")
-    return spread(out) if name in TRAFFIC_LINE_TABLES else out
+        return df.where(F.col("file") == spec.file).select("line_no", "file", "line")
+    return df.select("line_no", F.lit(spec.file).alias("file"), "line")
 
 
 def read_messages(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -101,10 +82,6 @@ def read_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
 def once_per_offset(messages: DataFrame) -> DataFrame:
     """Drop redeliveries: a (partition, offset) pair names one message.
 
-    On a static table this is a hash aggregate on the pair (high cardinality,
-    no skew). On a stream, pair it with a watermark on ``arrival_ts`` and use
-    ``dropDuplicatesWithinWatermark`` so that the state stays bounded.
+    A hash aggregate on the pair (high cardinality, no skew).
     """
-    if messages.isStreaming:
-        return messages.dropDuplicatesWithinWatermark(["partition", "offset"])
     return messages.dropDuplicates(["partition", "offset"])

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -254,7 +254,7 @@ def video_stream_job(
     totals = (
         plays.select(F.explode(pairs).alias("d"), VI.wall_seconds().alias("wall"))
         .groupBy(F.col("d.dim").alias("dim"), F.col("d.val").alias("val"))
-        .agg(F.sum("wall").cast("bigint").alias("totaltime"))
+        .agg(VI.total("wall").alias("totaltime"))
     )
 
     def totals_sink(batch: DataFrame, batch_id: int) -> None:
@@ -299,6 +299,15 @@ def video_stream_job(
 
 # Raw archive -------------------------------------------------------------------------
 
+# Ends a message in the archive: the record separator, which JSON and tabbed text never hold bare.
+ARCHIVE_END = "\x1e\n"
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Archived messages with their topic and processing day."""
+    rows = spark.read.option("lineSep", ARCHIVE_END).text(path)
+    return rows.select("topic", F.col("dt").cast("string").alias("dt"), "value")
+
 
 def raw_archive_job(
     topics: dict[str, DataFrame], path: str, checkpoints: str, trigger: dict = BATCH_INTERVAL
@@ -307,6 +316,8 @@ def raw_archive_job(
 
     Redeliveries are dropped; null values are skipped, empty ones kept.
     Files are only ever added, and the checkpoint resumes after a restart.
+    Messages end in ARCHIVE_END, so that line breaks within them stay; read
+    the files with :func:`read_archive`.
     """
     parts = [
         once_per_message(df).where(F.col("value").isNotNull()).select(F.lit(name).alias("topic"), "value")
@@ -318,6 +329,7 @@ def raw_archive_job(
         .writeStream.queryName("raw_archive")
         .format("text")
         .option("compression", "snappy")
+        .option("lineSep", ARCHIVE_END)
         .option("path", path)
         .option("checkpointLocation", f"{checkpoints.rstrip('/')}/raw_archive")
         .partitionBy("topic", "dt")

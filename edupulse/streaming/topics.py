@@ -24,11 +24,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# How long a redelivered message may trail the newest arrival and still be
-# recognised as a copy; copies share their arrival time.
-DEDUPE_DELAY = "10 minutes"
-
-
 def read_topic_files(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
 
@@ -57,6 +52,10 @@ def read_kafka(
     )
 
 
-def once_per_message(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redeliveries of a (partition, offset) with state bounded by an arrival-time watermark."""
-    return messages.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """Drop redeliveries of a (partition, offset), however late a message or its copy arrives.
+
+    The state keeps one small key for each message, so that nothing is ever
+    taken for a copy or dropped as late; keep it in RocksDB on a cluster.
+    """
+    return messages.dropDuplicates(["partition", "offset"])

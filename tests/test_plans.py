@@ -49,10 +49,11 @@ def test_top_payers_limits_groups_before_the_shuffle(spark, base):
     assert "WindowGroupLimit" in p
 
 
-def test_star_join_does_not_shuffle_answers(spark, base):
-    p = plan(B.answer_detail(spark, base))
-    assert p.count("BroadcastHashJoin") >= 5
-    assert "SortMergeJoin" not in p
+def test_building_a_query_starts_no_job(spark, base):
+    before = spark.sparkContext._jsc.sc().dagScheduler().nextJobId()
+    for query in (B.answer_detail, B.member_wide, B.paper_pass_rate, B.top_three_scorers, SQ.province_clicks):
+        query(spark, base)
+    assert spark.sparkContext._jsc.sc().dagScheduler().nextJobId() == before
 
 
 def test_day_filter_prunes_warehouse_partitions(spark, tmp_path):

@@ -220,24 +220,24 @@ def member_history(payments: DataFrame, vip: DataFrame) -> DataFrame:
     return history_from_daily(daily_payments(payments, vip))
 
 
-def update_history(history: DataFrame, day: DataFrame) -> DataFrame:
-    """Apply one day's ``daily_payments`` rows to a stored history.
-
-    Stored amounts are cumulative, so the daily amounts are recovered with
-    ``paymoney - lag(paymoney)``; the day's rows replace any earlier run of
-    the same day, then totals and end times are recomputed. Only members who
-    paid that day are touched; re-running a day, or a late day, changes
-    nothing beyond what a rebuild would give.
+def update_history(history: DataFrame, daily: DataFrame, days: list[str]) -> DataFrame:
+    """Apply the ``daily_payments`` rows of some days (yyyyMMdd) to a stored history.
+
+    The rows replace whatever the history held for those days, also for
+    members who no longer pay then, so the result equals a rebuild. Payments
+    that name no day belong to every run. Stored amounts are cumulative:
+    daily amounts are recovered with ``paymoney - lag(paymoney)``, and totals
+    and end times computed anew, for members with a row on those days only.
     """
-    touched = day.select("uid", "dn").distinct()
+    dates = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days]
+    rerun = F.col("start_time").isNull() | F.col("start_time").isin(dates)
+    touched = daily.select("uid", "dn").unionByName(history.where(rerun).select("uid", "dn")).distinct()
     w = Window.partitionBy("uid", "dn").orderBy("start_time")
-    stored = history.join(touched, ["uid", "dn"], "inner").select(
+    stored = history.join(touched, ["uid", "dn"], "left_semi").select(
         "uid", "dn", "start_time", "vip_level",
         (F.col("paymoney") - F.coalesce(F.lag("paymoney").over(w), F.lit(0))).cast("decimal(18,4)").alias("paymoney"),
     )
-    new_rows = day.select("uid", "dn", "start_time", "vip_level", "paymoney")
-    kept = stored.join(new_rows.select("uid", "dn", "start_time"), ["uid", "dn", "start_time"], "left_anti")
-    rebuilt = history_from_daily(kept.unionByName(new_rows))
+    rebuilt = history_from_daily(stored.where(~rerun).unionByName(daily.select(*stored.columns)))
     untouched = history.join(touched, ["uid", "dn"], "left_anti")
     return untouched.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
 

@@ -1,16 +1,14 @@
 """Daily batch jobs: clean, wide, history, reports and export, layer by layer.
 
 Each job reads its inputs from the warehouse (or, for cleaning, the landing
-folder), writes its tables with dynamic partition overwrite and returns a
-summary: one row per written table and (dt, dn) partition with its row
-count, read back from storage. A job takes the day to run as an argument;
-without one it back-fills every day present in a single pass (the same
-tables as running each day, with one scan of the input instead of one per
-day).
+folder), replaces the days it runs and returns a summary: one row per written
+table and (dt, dn) partition with its row count, read back from storage. A
+job takes the days to run; without them it runs every day in one pass, with
+one scan of each input.
 
-A day's run also rewrites rows that name no day, and reloads the payment
-log whole (member totals span every day), so the tables after running
-every day once, in any order and with repeats, equal the back-fill.
+A day's run also replaces the rows that name no day, and loads registrations
+and payments whole: a member's wide row draws on those of every day. So the
+tables are the same whatever the order in which days run, and however often.
 
 The history table is the one table that is not partitioned by day: it is
 versioned, and each run writes a new version and then switches to it.
@@ -34,23 +32,19 @@ from edupulse.sources.logs import LogSpec
 from edupulse.sources.raw import line_table_for, read_lines
 from edupulse.sources.warehouse import Warehouse, new_run_folder
 
-QUARANTINE = "quarantine_rejected_lines"
+Days = list[str] | None
 
 
-def _day(dt) -> F.Column:
-    """Rows of the run day, and rows that name no day (they belong to every run)."""
-    return (F.col("dt") == F.lit(str(dt))) | F.col("dt").isNull()
+def _of(df: DataFrame, days: Days) -> DataFrame:
+    """Rows of the days run, and rows that name no day (they belong to every run)."""
+    return df if days is None else df.where(F.col("dt").isin(days) | F.col("dt").isNull())
 
 
-def _on_day(dt) -> F.Column:
-    return F.col("dt") == F.lit(str(dt))
-
-
-def summarize(wh: Warehouse, table: str, schema: T.StructType | None = None, snapshot: bool = False, dt=None) -> DataFrame:
+def summarize(wh: Warehouse, table: str, schema: T.StructType | None = None, snapshot: bool = False, days: Days = None) -> DataFrame:
     """Row counts per (dt, dn) partition of a stored table."""
     df = wh.read(table, schema)
-    if dt is not None and not snapshot:
-        df = df.where(_day(dt))
+    if not snapshot:
+        df = _of(df, days)
     day = F.lit(None).cast("string") if snapshot else F.col("dt")
     return df.groupBy(day.alias("dt"), F.col("dn")).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(table).alias("table_name"), "dt", "dn", "row_count"
@@ -86,48 +80,46 @@ def _table_schema(spec: LogSpec) -> T.StructType:
 
 # Clean layer ---------------------------------------------------------------
 
-# Logs reloaded whole by every daily run: member totals span every day's
-# payments, so a day's wide rows must not depend on which days ran before.
-WHOLE_LOGS = (S.MEMBER_PAYMENTS.table,)
+# Logs that every run loads whole: a member's registrations and payments of all days count.
+WHOLE_LOGS = (S.MEMBER_REGTYPE.table, S.MEMBER_PAYMENTS.table)
 
 
-def _day_lines(lines: DataFrame, spec: LogSpec, dt) -> DataFrame:
-    """A day's share of a log: lines whose ``dt`` is the day or cannot be read.
+def _day_lines(lines: DataFrame, days: Days) -> DataFrame:
+    """Lines of the given days, and lines whose day cannot be read.
 
     The day is read with a single-path JSON lookup before the full parse, so
-    the other days' lines are skipped cheaply; lines without a readable day
-    (broken, or no ``dt``) stay, since they belong to every run.
+    the other days' lines are skipped cheaply.
     """
-    if dt is None or spec.snapshot or spec.table in WHOLE_LOGS:
+    if days is None:
         return lines
-    raw_day = F.get_json_object(F.col("line"), "$.dt")
-    return lines.where((raw_day == F.lit(str(dt))) | raw_day.isNull())
+    day = F.get_json_object(F.col("line"), "$.dt")
+    return lines.where(day.isin(days) | day.isNull())
+
 
+def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, days: Days, quarantine: str) -> DataFrame:
+    """Load raw logs into their clean tables; keep rejected lines apart by day and file."""
 
-def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, dt=None) -> DataFrame:
-    """Load raw logs into their clean tables; quarantine rejected lines by file and day."""
     def load(spec):
-        rows = clean_table(_day_lines(read_lines(spark, base, spec), spec, dt), spec)
-        if dt is not None and not spec.snapshot and spec.table not in WHOLE_LOGS:
-            rows = rows.where(_day(dt))
-        wh.overwrite_partitions(rows, spec.table, spec.partition_cols)
-        return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, dt)
-
-    def quarantine():
-        sources = [(line_table_for(s), _day_lines(read_lines(spark, base, s), s, dt), s) for s in specs]
-        rejected = rejected_lines(sources).withColumn("day", F.get_json_object(F.col("line"), "$.dt"))
-        wh.overwrite_partitions(rejected, QUARANTINE, ("file", "day"))
-
-    parts = _run_all([lambda s=s: load(s) for s in specs] + [quarantine])
+        own = None if spec.snapshot or spec.table in WHOLE_LOGS else days
+        rows = clean_table(_day_lines(read_lines(spark, base, spec), own), spec)
+        wh.replace_days(rows if spec.snapshot else _of(rows, own), spec.table, own, spec.partition_cols)
+        return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, own)
+
+    def reject():
+        sources = [(line_table_for(s), _day_lines(read_lines(spark, base, s), None if s.snapshot else days), s) for s in specs]
+        rejected = rejected_lines(sources).withColumn("dt", F.get_json_object(F.col("line"), "$.dt"))
+        wh.replace_days(_of(rejected, days), quarantine, days, ("dt", "file"))
+
+    parts = _run_all([lambda s=s: load(s) for s in specs] + [reject])
     return _union(parts[:-1])
 
 
-def clean_member_layer(spark: SparkSession, base: str, wh: Warehouse, dt=None) -> DataFrame:
-    return run_clean(spark, base, wh, S.MEMBER_LOGS + S.MEMBER_SNAPSHOTS, dt)
+def clean_member_layer(spark: SparkSession, base: str, wh: Warehouse, days: Days = None) -> DataFrame:
+    return run_clean(spark, base, wh, S.MEMBER_LOGS + S.MEMBER_SNAPSHOTS, days, "rejected_member_lines")
 
 
-def clean_quiz_layer(spark: SparkSession, base: str, wh: Warehouse, dt=None) -> DataFrame:
-    return run_clean(spark, base, wh, S.QUIZ_DIMENSION_LOGS + (S.ANSWERS,), dt)
+def clean_quiz_layer(spark: SparkSession, base: str, wh: Warehouse, days: Days = None) -> DataFrame:
+    return run_clean(spark, base, wh, S.QUIZ_DIMENSION_LOGS + (S.ANSWERS,), days, "rejected_quiz_lines")
 
 
 def clean_tables(wh: Warehouse, *specs: LogSpec) -> list[DataFrame]:
@@ -150,30 +142,26 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def run_member_wide(wh: Warehouse, dt=None) -> DataFrame:
-    """Wide member rows for the day and the history after applying the day.
+def run_member_wide(wh: Warehouse, days: Days = None) -> DataFrame:
+    """Wide member rows for the days, and the history after applying them.
 
-    Payments of every day count (the payment log is loaded whole), so a
-    day's rows are the same whenever the day runs. Without a day, all days
-    are built and the history is rebuilt from every day.
+    Without days, the history is rebuilt from every payment; with days, they
+    are replaced in the stored history, which gives the same.
     """
     member, regtype, ad, site, pay, vip = clean_tables(
         wh, S.MEMBER, S.MEMBER_REGTYPE, S.BASE_AD, S.BASE_WEBSITE, S.MEMBER_PAYMENTS, S.VIP_LEVEL
     )
-    if dt is not None:
-        member = member.where(_day(dt))
-    wh.overwrite_partitions(M.member_wide(member, regtype, ad, site, pay, vip), WIDE_TABLE)
-    if dt is None:
+    wh.replace_days(M.member_wide(_of(member, days), regtype, ad, site, pay, vip), WIDE_TABLE, days)
+    if days is None:
         history = M.member_history(pay, vip)
     else:
-        day_rows = M.daily_payments(pay.where(_on_day(dt)), vip)
-        history = M.update_history(wh.read_current(HISTORY_TABLE, HISTORY_SCHEMA), day_rows)
+        history = M.update_history(wh.read_current(HISTORY_TABLE, HISTORY_SCHEMA), M.daily_payments(_of(pay, days), vip), days)
     v = wh.write_new_version(history.select(*M.HISTORY_COLUMNS), HISTORY_TABLE)
     hist = wh.spark.read.schema(HISTORY_SCHEMA).parquet(f"{wh.path(HISTORY_TABLE)}/v={v}")
     hist_counts = hist.groupBy("dn").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(HISTORY_TABLE).alias("table_name"), F.lit(None).cast("string").alias("dt"), "dn", "row_count"
     )
-    return summarize(wh, WIDE_TABLE, dt=dt).unionByName(hist_counts)
+    return summarize(wh, WIDE_TABLE, days=days).unionByName(hist_counts)
 
 
 # Quiz wide layer -------------------------------------------------------------
@@ -182,11 +170,9 @@ QUIZ_DIMS = ["dws_qz_chapter", "dws_qz_course", "dws_qz_major", "dws_qz_paper",
 ANSWER_DETAIL = "dws_user_paper_detail"
 
 
-def run_quiz_wide(wh: Warehouse, dt=None) -> DataFrame:
-    """The five dimensions of the day, then the answer table joined to the saved dimensions."""
-    t = {s.table: df for s, df in zip(S.QUIZ_DIMENSION_LOGS + (S.ANSWERS,), clean_tables(wh, *S.QUIZ_DIMENSION_LOGS, S.ANSWERS))}
-    if dt is not None:
-        t = {k: v.where(_day(dt)) for k, v in t.items()}
+def run_quiz_wide(wh: Warehouse, days: Days = None) -> DataFrame:
+    """The five dimensions of the days, then the answer table joined to the saved dimensions."""
+    t = {s.table: _of(df, days) for s, df in zip(S.QUIZ_DIMENSION_LOGS + (S.ANSWERS,), clean_tables(wh, *S.QUIZ_DIMENSION_LOGS, S.ANSWERS))}
     dims = {
         "dws_qz_chapter": Q.chapter_dim(t["dwd_qz_chapter"], t["dwd_qz_chapter_list"], t["dwd_qz_point"], t["dwd_qz_point_question"]),
         "dws_qz_course": Q.course_dim(t["dwd_qz_site_course"], t["dwd_qz_course"], t["dwd_qz_course_edusubject"]),
@@ -195,16 +181,14 @@ def run_quiz_wide(wh: Warehouse, dt=None) -> DataFrame:
         "dws_qz_question": Q.question_dim(t["dwd_qz_question"], t["dwd_qz_question_type"]),
     }
     schemas = {name: df.schema for name, df in dims.items()}
-    _run_all([lambda n=n, d=d: wh.overwrite_partitions(d, n) for n, d in dims.items()])
-    saved = {name: wh.read(name, schemas[name]) for name in dims}
-    if dt is not None:
-        saved = {k: v.where(_day(dt)) for k, v in saved.items()}
+    _run_all([lambda n=n, d=d: wh.replace_days(d, n, days) for n, d in dims.items()])
+    saved = {name: _of(wh.read(name, schemas[name]), days) for name in dims}
     detail = Q.answer_detail(
         t["dwd_qz_member_paper_question"], saved["dws_qz_course"], saved["dws_qz_chapter"],
-        saved["dws_qz_major"], saved["dws_qz_paper"], saved["dws_qz_question"], dims_saved=True,
+        saved["dws_qz_major"], saved["dws_qz_paper"], saved["dws_qz_question"],
     )
-    wh.overwrite_partitions(detail, ANSWER_DETAIL)
-    return _union([summarize(wh, name, schemas[name], dt=dt) for name in dims] + [summarize(wh, ANSWER_DETAIL, detail.schema, dt=dt)])
+    wh.replace_days(detail, ANSWER_DETAIL, days)
+    return _union([summarize(wh, name, schemas[name], days=days) for name in dims] + [summarize(wh, ANSWER_DETAIL, detail.schema, days=days)])
 
 
 # Reports ---------------------------------------------------------------------
@@ -227,44 +211,28 @@ QUIZ_REPORTS = {
     "ads_top3_userdetail": lambda d: Q.top_scorers(d, 3),
     "ads_low3_userdetail": lambda d: Q.bottom_scorers(d, 3),
 }
-REPORT_COLUMNS_NEEDED = [
-    "userid", "paperviewid", "paperviewname", "chaptername", "pointname", "sitecoursename", "coursename",
-    "majorname", "shortname", "papername", "score", "spendtime", "questionid", "user_question_answer", "dt", "dn",
-]
 TEXT_EXPORT = "export_text"
 
 
-def _write_reports(wh: Warehouse, reports: dict, source: DataFrame, dt=None) -> DataFrame:
+def _write_reports(wh: Warehouse, reports: dict, source: DataFrame, days: Days) -> DataFrame:
     def write(name, build):
-        wh.overwrite_partitions(build(source), name)
-        saved = wh.read(name)
-        # Tab-separated copy, from the saved table, for loaders that read text.
-        saved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("sep", "\t").partitionBy(
-            "dt", "dn"
-        ).csv(f"{wh.path(TEXT_EXPORT)}/{name}")
-        return summarize(wh, name, saved.schema, dt=dt)
+        wh.replace_days(build(source), name, days)
+        # Tab-separated copy of the days run, from the saved table, for loaders that read text.
+        _of(wh.read(name), days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if days else "static").option(
+            "sep", "\t"
+        ).partitionBy("dt", "dn").csv(f"{wh.path(TEXT_EXPORT)}/{name}")
+        return summarize(wh, name, days=days)
 
     return _union(_run_all([lambda n=n, b=b: write(n, b) for n, b in reports.items()]))
 
 
-def run_member_reports(wh: Warehouse, dt=None) -> DataFrame:
-    wide = wh.read(WIDE_TABLE)
-    if dt is not None:
-        wide = wide.where(_day(dt))
-    return _write_reports(wh, MEMBER_REPORTS, wide, dt)
+def run_member_reports(wh: Warehouse, days: Days = None) -> DataFrame:
+    return _write_reports(wh, MEMBER_REPORTS, _of(wh.read(WIDE_TABLE), days), days)
 
 
-def run_quiz_reports(wh: Warehouse, dt=None) -> DataFrame:
-    """Seven exam reports from one scan of the wide answer table (only the columns they use)."""
-    detail = wh.read(ANSWER_DETAIL).select(*REPORT_COLUMNS_NEEDED)
-    if dt is not None:
-        detail = detail.where(_day(dt))
-    detail = detail.persist()
-    detail.count()  # fill the cache once, before the reports read it concurrently
-    try:
-        return _write_reports(wh, QUIZ_REPORTS, detail, dt)
-    finally:
-        detail.unpersist()
+def run_quiz_reports(wh: Warehouse, days: Days = None) -> DataFrame:
+    """Seven exam reports from the wide answer table; each scan reads only the columns its report uses."""
+    return _write_reports(wh, QUIZ_REPORTS, _of(wh.read(ANSWER_DETAIL), days), days)
 
 
 ALL_REPORTS = list(MEMBER_REPORTS) + list(QUIZ_REPORTS)
@@ -276,14 +244,14 @@ def _fresh(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, "warehouse"))
 
 
-def member_clean_job(spark: SparkSession, base: str, dt=None) -> DataFrame:
+def member_clean_job(spark: SparkSession, base: str, days: Days = None) -> DataFrame:
     """Load the member logs and snapshots into six clean tables."""
-    return clean_member_layer(spark, base, _fresh(spark), dt)
+    return clean_member_layer(spark, base, _fresh(spark), days)
 
 
-def quiz_clean_job(spark: SparkSession, base: str, dt=None) -> DataFrame:
+def quiz_clean_job(spark: SparkSession, base: str, days: Days = None) -> DataFrame:
     """Load the sixteen quiz logs and the answer log into seventeen clean tables."""
-    return clean_quiz_layer(spark, base, _fresh(spark), dt)
+    return clean_quiz_layer(spark, base, _fresh(spark), days)
 
 
 def member_wide_job(spark: SparkSession, base: str) -> DataFrame:
@@ -314,58 +282,55 @@ def quiz_report_job(spark: SparkSession, base: str) -> DataFrame:
     return run_quiz_reports(wh)
 
 
-def report_export_job(spark: SparkSession, base: str, target=None) -> DataFrame:
-    """Build all reports, then export them day by day and site by site into ``target``.
-
-    ``target`` is a :class:`edupulse.sources.export.JdbcTarget` for a
-    relational database; by default a Parquet stand-in under the work root,
-    with the same delete-then-insert semantics.
-    """
-    wh = _fresh(spark)
-    clean_member_layer(spark, base, wh)
-    clean_quiz_layer(spark, base, wh)
-    run_member_wide(wh)
-    run_quiz_wide(wh)
-    run_member_reports(wh)
-    run_quiz_reports(wh)
-    target = target or ParquetTarget(spark, f"{wh.root}/export_db")
-    reports = {name: wh.read(name) for name in ALL_REPORTS}
-    export_reports(reports, target)
-    export_reports(reports, target)  # a second export changes nothing
-    return target.row_counts(list(reports))
+def run_export(wh: Warehouse, target, days: Days = None, reports: list[str] | None = None) -> DataFrame:
+    """Copy the chosen reports (or all) of the days to ``target``; counts of what it then holds."""
+    chosen = reports or ALL_REPORTS
+    export_reports({name: wh.read(name) for name in chosen}, target, days)
+    return target.row_counts(chosen)
 
 
-def days_present(spark: SparkSession, base: str) -> list[str]:
-    """Days named by the dated logs, ascending."""
-    specs = [s for s in S.ALL_SPECS if not s.snapshot]
-    days = None
-    for s in specs:
-        d = clean_table(read_lines(spark, base, s), s).select("dt")
-        days = d if days is None else days.union(d)
-    return sorted(r.dt for r in days.where(F.col("dt").isNotNull()).distinct().collect())
+def run_day(spark: SparkSession, base: str, wh: Warehouse, days: Days, target=None) -> DataFrame:
+    """Whole days in order: clean, wide and history, reports, export. Stops at the first failure.
 
-
-def run_day(spark: SparkSession, base: str, wh: Warehouse, dt: str) -> DataFrame:
-    """One whole day in order: clean, wide and history, reports. Stops at the first failure."""
+    ``target`` is a :class:`edupulse.sources.export.JdbcTarget` for a
+    relational database; by default the export goes to Parquet tables in the
+    warehouse. Returns the summaries of all jobs but the export.
+    """
     parts = [
-        clean_member_layer(spark, base, wh, dt),
-        clean_quiz_layer(spark, base, wh, dt),
-        run_member_wide(wh, dt),
-        run_quiz_wide(wh, dt),
-        run_member_reports(wh, dt),
-        run_quiz_reports(wh, dt),
+        clean_member_layer(spark, base, wh, days),
+        clean_quiz_layer(spark, base, wh, days),
+        run_member_wide(wh, days),
+        run_quiz_wide(wh, days),
+        run_member_reports(wh, days),
+        run_quiz_reports(wh, days),
     ]
+    run_export(wh, target or ParquetTarget(spark, f"{wh.root}/export_db"), days)
     return _union(parts)
 
 
-def daily_batch_run(spark: SparkSession, base: str, days: list[str] | None = None) -> DataFrame:
-    """Run every day present (or the given days) in increasing order; the union of the jobs' summaries.
+def report_export_job(spark: SparkSession, base: str, target=None, days: Days = None, reports: list[str] | None = None) -> DataFrame:
+    """Build the reports of the days (or all), then export the chosen ones (or all 14)."""
+    wh = _fresh(spark)
+    target = target or ParquetTarget(spark, f"{wh.root}/export_db")
+    chosen = reports or ALL_REPORTS
+    if set(chosen) & set(MEMBER_REPORTS):
+        clean_member_layer(spark, base, wh, days)
+        run_member_wide(wh, days)
+        run_member_reports(wh, days)
+    if set(chosen) & set(QUIZ_REPORTS):
+        clean_quiz_layer(spark, base, wh, days)
+        run_quiz_wide(wh, days)
+        run_quiz_reports(wh, days)
+    return run_export(wh, target, days, chosen)
+
+
+def daily_batch_run(spark: SparkSession, base: str, days: Days = None) -> DataFrame:
+    """Run the given days, or every day there is, in one pass; the summary of every table.
 
     Snapshot and history rows describe the state after the last day.
     """
     wh = _fresh(spark)
-    for dt in sorted(days or days_present(spark, base)):
-        run_day(spark, base, wh, dt)
+    run_day(spark, base, wh, days)
     return final_summary(wh)
 
 

@@ -1,14 +1,13 @@
 """Export of the daily reports into a relational database.
 
-For each report and each (dt, dn) exported, the target first loses its rows
-of that day and site, then receives the report's rows with their real
-column types; exporting twice changes nothing.
-
-:class:`JdbcTarget` does this against a database over JDBC: one ``DELETE``
-per (table, dt, dn) in a transaction, then a batched ``append`` by Spark's
-JDBC writer (executors insert in parallel). No database driver ships with
-this package, so it is untested here. :class:`ParquetTarget` gives the same
-semantics on files (dynamic partition overwrite) and is what the tests use.
+For each report exported, the target first loses all its rows of the days
+exported, then receives the report's rows with their real column types;
+exporting twice changes nothing.
+
+:class:`JdbcTarget` does this against a database over JDBC: executors write
+a staging table in parallel, then one transaction deletes and inserts. No
+database driver ships with this package, so only its statements are tested.
+:class:`ParquetTarget` gives the same semantics on files.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edupulse.sources.warehouse import Warehouse
+
 
 def read_report_text(spark: SparkSession, path: str, schema: T.StructType, dt: str, dn: str) -> DataFrame:
     """One day and site of a report kept as tab-separated UTF-8 text, with ``dt`` and ``dn`` added.
@@ -32,32 +33,42 @@ def read_report_text(spark: SparkSession, path: str, schema: T.StructType, dt: s
 
 
 class ParquetTarget:
-    """Report tables as Parquet partitioned by (dt, dn); a write replaces the partitions it holds."""
+    """Report tables as Parquet partitioned by (dt, dn); a write replaces whole days."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = {}
-
-    def replace(self, table: str, df: DataFrame) -> None:
-        self.schemas[table] = df.schema
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt", "dn")
-            .parquet(f"{self.root}/{table}")
-        )
+        self.tables = Warehouse(spark, root)
+
+    def replace(self, table: str, df: DataFrame, days: list[str] | None = None) -> None:
+        self.tables.replace_days(df, table, days)
 
     def row_counts(self, tables: list[str]) -> DataFrame:
-        parts = []
-        for t in tables:
-            df = self.spark.read.schema(self.schemas[t]).parquet(f"{self.root}/{t}")
-            parts.append(
-                df.groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(t).alias("table_name"), "dt", "dn", "row_count"
-                )
-            )
-        return reduce(DataFrame.unionByName, parts)
+        return _row_counts({t: self.tables.read(t) for t in tables})
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [
+        df.groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "dt", "dn", "row_count")
+        for t, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def replace_statements(table: str, stage: str, columns: list[str], days: list[str] | None) -> list[str]:
+    """Delete the exported days (all rows without days), then insert the staged rows."""
+    own = "" if days is None else f" WHERE dt IS NULL OR dt IN ({', '.join(map(_text, days))})" if days else " WHERE dt IS NULL"
+    names = ", ".join(columns)
+    return [f"DELETE FROM {table}{own}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}"]
+
+
+def upsert_statements(table: str, stage: str, columns: list[str], keys: list[str]) -> list[str]:
+    """Delete the rows whose keys were staged, null matching null, then insert the staged rows."""
+    same = " AND ".join(f"({table}.{k} = s.{k} OR ({table}.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
+    names = ", ".join(columns)
+    return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {same})", f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}"]
 
 
 class JdbcTarget:
@@ -69,48 +80,19 @@ class JdbcTarget:
         self.properties = dict(properties)
         self.batchsize = batchsize
 
-    def _delete(self, table: str, keys: list[tuple[str, str]]) -> None:
-        jvm = self.spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            if k != "driver":
-                props.setProperty(k, v)
-        if "driver" in self.properties:
-            jvm.java.lang.Class.forName(self.properties["driver"])
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
-        try:
-            conn.setAutoCommit(False)
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE dt = ? AND dn = ?")
-            for dt, dn in keys:
-                stmt.setString(1, dt)
-                stmt.setString(2, dn)
-                stmt.addBatch()
-            stmt.executeBatch()
-            conn.commit()
-        finally:
-            conn.close()
+    def _stage(self, table: str, df: DataFrame) -> str:
+        """Executors write the rows to a table beside the target, in parallel."""
+        stage = f"{table}_stage"
+        df.write.option("batchsize", self.batchsize).jdbc(self.url, stage, mode="overwrite", properties=self.properties)
+        return stage
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        keys = [(r.dt, r.dn) for r in df.select("dt", "dn").distinct().collect()]
-        self._delete(table, keys)
-        df.write.option("batchsize", self.batchsize).jdbc(self.url, table, mode="append", properties=self.properties)
+    def replace(self, table: str, df: DataFrame, days: list[str] | None = None) -> None:
+        """Replace the given days, or all rows, in one transaction: a failed export leaves the old rows."""
+        self._execute(replace_statements(table, self._stage(table, df), df.columns, days))
 
     def upsert(self, table: str, df: DataFrame, keys: list[str]) -> None:
-        """Insert or replace rows by key: stage the rows, then one delete-and-insert transaction.
-
-        Used by streaming sinks that write absolute values per key; executors
-        write the staging table in parallel, the database applies it at once.
-        """
-        stage = f"{table}_stage"
-        df.write.option("batchsize", self.batchsize).jdbc(self.url, stage, mode="overwrite", properties=self.properties)
-        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-        cols = ", ".join(df.columns)
-        self._execute(
-            [
-                f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {on})",
-                f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}",
-            ]
-        )
+        """Insert or replace rows by key in one transaction; for sinks that write absolute values."""
+        self._execute(upsert_statements(table, self._stage(table, df), df.columns, keys))
 
     def replace_whole(self, table: str, df: DataFrame) -> None:
         """Replace a small table's rows (truncate, then insert)."""
@@ -137,20 +119,12 @@ class JdbcTarget:
             conn.close()
 
     def row_counts(self, tables: list[str]) -> DataFrame:
-        parts = []
-        for t in tables:
-            df = self.spark.read.jdbc(self.url, t, properties=self.properties)
-            parts.append(
-                df.groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(t).alias("table_name"), "dt", "dn", "row_count"
-                )
-            )
-        return reduce(DataFrame.unionByName, parts)
+        return _row_counts({t: self.spark.read.jdbc(self.url, t, properties=self.properties) for t in tables})
 
 
 def export_reports(reports: dict[str, DataFrame], target, days: list[str] | None = None) -> None:
-    """Export each report (all days, or the given days) into ``target``, replacing each (dt, dn)."""
+    """Export each report into ``target``, replacing the given days (or everything)."""
     for name, df in reports.items():
         if days is not None:
-            df = df.where(F.col("dt").isin(days))
-        target.replace(name, df)
+            df = df.where(F.col("dt").isin(days) | F.col("dt").isNull())
+        target.replace(name, df, days)

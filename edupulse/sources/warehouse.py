@@ -3,9 +3,8 @@
 All paths live under one root folder on a filesystem every executor can
 reach (the cluster's checkpoint folder by default, see :func:`work_root`).
 
-* Layer tables are partitioned by ``dt`` and ``dn`` (snapshots by ``dn``)
-  and written with dynamic partition overwrite: a run replaces exactly the
-  partitions its rows hold, so re-running a day is idempotent.
+* Layer tables are partitioned by ``dt`` and ``dn`` (snapshots by ``dn``);
+  a run replaces the days it runs, whole, so re-running a day is idempotent.
 * Versioned tables (the member history) are written whole into a new
   ``v=<n>`` folder; readers take the highest version that completed, so a
   failed write never exposes a half table.
@@ -55,6 +54,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 PARTITION_TEXT = ("dt", "dn", "file")
+# Folder name of the partition for null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -74,26 +75,22 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     # Partitioned layer tables -------------------------------------------
-    def overwrite_partitions(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
-        """Replace the partitions present in ``df`` (dynamic overwrite), Snappy Parquet.
+    def replace_days(self, df: DataFrame, table: str, days: list[str] | None, partition_by=("dt", "dn")) -> None:
+        """Replace whole days of a table: what they held before is gone, also for a site without new rows.
 
-        A rebalance hint on the partition columns lets adaptive execution
-        group each partition's rows into a few right-sized files, splitting
-        a large site's day instead of sending it to one task.
+        Without days the whole table is replaced. With days, so are the rows
+        that name no day, which belong to every run. ``dt`` must come first
+        in ``partition_by`` then; each day is a folder of its own.
         """
         self._schemas[table] = df.schema
-        (
-            df.hint("rebalance", *partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy(*partition_by)
-            .parquet(self.path(table))
-        )
-
-    def append(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
-        """Append rows to the partitions they name (incremental loads)."""
-        df.write.mode("append").option("compression", "snappy").partitionBy(*partition_by).parquet(self.path(table))
+        parts = [(df, self.path(table), partition_by)]
+        if days is not None:
+            folders = [(F.col("dt") == day, f"dt={day}") for day in days] + [(F.col("dt").isNull(), f"dt={NO_VALUE}")]
+            parts = [(df.where(own).drop("dt"), f"{self.path(table)}/{folder}", partition_by[1:]) for own, folder in folders]
+        for rows, path, columns in parts:
+            rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "static").option(
+                "compression", "snappy"
+            ).partitionBy(*columns).parquet(path)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; partition columns are always text (``dt=20240304`` is not a number)."""

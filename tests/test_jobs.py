@@ -1,41 +1,93 @@
 """Daily jobs: idempotent per day, back-fill equals day-by-day, exports replace by day and site."""
 
+import json
 import os
 
 from edupulse.plans import jobs as J
-from edupulse.sources.export import ParquetTarget, export_reports
-from edupulse.sources.warehouse import Warehouse, new_run_folder
+from edupulse.sources.export import ParquetTarget, export_reports, replace_statements, upsert_statements
+from edupulse.sources.warehouse import Warehouse
 
 
 def summary(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_rerunning_days_changes_nothing(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
-    days = J.days_present(spark, base)[:2]
-    once = Warehouse(spark, new_run_folder(spark, "once"))
-    for d in days:
-        J.run_day(spark, base, once, d)
-    again = Warehouse(spark, new_run_folder(spark, "again"))
-    for d in days + days[:1] + days[1:]:
-        J.run_day(spark, base, again, d)
-    assert summary(J.final_summary(once)) == summary(J.final_summary(again))
-    hist_once = once.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA)
-    hist_again = again.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA)
-    assert summary(hist_once) == summary(hist_again)
+def lines(spark, folder, table, logs):
+    """Write made-up records as a landing table: (file, record) pairs."""
+    rows = [(k, file, json.dumps(record)) for k, (file, record) in enumerate(logs)]
+    columns = "line_no long, file string, line string"
+    df = spark.createDataFrame(rows, columns)
+    (df.drop("file") if table == "answer_log" else df).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
 
 
-def test_export_replaces_each_day_and_site(spark, tmp_path):
+def stored(wh):
+    tables = [J.WIDE_TABLE, "dwd_member", *J.MEMBER_REPORTS]
+    return {t: summary(wh.read(t).select(*sorted(wh.read(t).columns))) for t in tables} | {"history": summary(wh.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA))}
+
+
+def run_members(spark, base, wh, days):
+    J.clean_member_layer(spark, base, wh, days)
+    J.run_member_wide(wh, days)
+    J.run_member_reports(wh, days)
+
+
+def test_a_day_can_run_again_after_later_ones_and_loses_what_was_withdrawn(spark, tmp_path):
+    base, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
+    member = lambda uid, dt, dn="alpha": ("member.log", {"uid": uid, "ad_id": 1, "memberlevel": "1", "fullname": "x", "dt": dt, "dn": dn})
+    pay = lambda uid, dt, amount: ("pcentermempaymoney.log", {"uid": uid, "paymoney": amount, "siteid": 1, "vip_id": 1, "dt": dt, "dn": "alpha"})
+    late = ("memberRegtype.log", {"uid": 1, "appregurl": "/u", "regsource": "1", "websiteid": 1, "createtime": "c", "dt": "20240305", "dn": "alpha"})
+    logs = [member(1, "20240304"), member(2, "20240304", "beta"), member(3, "20240305"), late, pay(1, "20240304", "5"), pay(3, "20240305", "2"), pay(1, "20240305", "1")]
+    lines(spark, base, "member_logs", logs)
+    lines(spark, base, "dim_logs", [("pcenterMemViplevel.log", {"vip_id": 1, "vip_level": "gold", "dn": "alpha"}), ("baseadlog.log", {"adid": 1, "adname": "ad", "dn": "alpha"}), ("baswewebsite.log", {"siteid": 1, "sitename": "s", "dn": "alpha"})])
+    for day in ("20240304", "20240305"):
+        run_members(spark, base, wh, [day])
+    first = stored(wh)
+    assert {r.uid: r.appregurl for r in wh.read(J.WIDE_TABLE).collect()} == {1: "/u", 2: None, 3: None}
+    run_members(spark, base, wh, ["20240304"])
+    assert stored(wh) == first
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    run_members(spark, base, whole, None)
+    assert stored(whole) == first
+    # a site's only member and a payment are withdrawn from the first day
+    lines(spark, base, "member_logs", [x for x in logs if x not in (logs[1], logs[4])])
+    run_members(spark, base, wh, ["20240304"])
+    assert {r.dn for r in wh.read(J.WIDE_TABLE).collect()} == {"alpha"}
+    assert [r.start_time for r in wh.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA).collect()] == ["2024-03-05"] * 2
+
+
+def test_the_daily_run_writes_and_exports_every_table(spark, data_dir, tmp_path):
+    base, wh = os.path.join(data_dir, "sf0.001"), Warehouse(spark, str(tmp_path / "wh"))
     target = ParquetTarget(spark, str(tmp_path / "db"))
-    first = spark.createDataFrame([("a", 1, "d1", "x"), ("b", 2, "d1", "y"), ("c", 3, "d2", "x")],
-                                  "k string, num long, dt string, dn string")
-    export_reports({"r": first}, target)
-    again = spark.createDataFrame([("z", 9, "d1", "x")], "k string, num long, dt string, dn string")
-    export_reports({"r": again}, target)
-    export_reports({"r": again}, target)
-    got = sorted(tuple(r) for r in target.row_counts(["r"]).collect())
-    assert got == [("r", "d1", "x", 1), ("r", "d1", "y", 1), ("r", "d2", "x", 1)]
+    parts = J.run_day(spark, base, wh, None, target)
+    assert summary(parts) == summary(J.final_summary(wh))
+    reports = [r for r in summary(parts) if r[0] in J.ALL_REPORTS]
+    assert reports and summary(target.row_counts(J.ALL_REPORTS)) == reports
+
+
+def test_export_replaces_whole_days(spark, tmp_path):
+    target = ParquetTarget(spark, str(tmp_path / "db"))
+    columns = "k string, num long, dt string, dn string"
+    export_reports({"r": spark.createDataFrame([("a", 1, "d1", "x"), ("b", 2, "d1", "y"), ("c", 3, "d2", "x")], columns)}, target)
+    again = spark.createDataFrame([("z", 9, "d1", "x")], columns)
+    for _ in range(2):
+        export_reports({"r": again}, target, ["d1"])
+        assert summary(target.row_counts(["r"])) == [("r", "d1", "x", 1), ("r", "d2", "x", 1)]
+    export_reports({"r": again.limit(0)}, target, ["d1"])
+    assert summary(target.row_counts(["r"])) == [("r", "d2", "x", 1)]
+
+
+def test_database_statements_match_null_keys_and_whole_days():
+    import duckdb
+
+    db = duckdb.connect()
+    db.execute("create table t (k int, dt text, n int); insert into t values (null, 'a', 1), (1, 'a', 2), (2, 'b', 3), (3, null, 4)")
+    db.execute("create table s (k int, dt text, n int); insert into s values (null, 'a', 10), (2, 'b', 30)")
+    for statement in upsert_statements("t", "s", ["k", "dt", "n"], ["k", "dt"]):
+        db.execute(statement)
+    assert sorted(db.execute("select n from t").fetchall()) == [(2,), (4,), (10,), (30,)]
+    for statement in replace_statements("t", "s", ["k", "dt", "n"], ["a"]):
+        db.execute(statement)
+    assert sorted(db.execute("select n from t").fetchall()) == [(10,), (30,), (30,)]
 
 
 def test_report_text_round_trip(spark, tmp_path):
@@ -55,6 +107,6 @@ def test_report_text_round_trip(spark, tmp_path):
 def test_empty_table_reads_back(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     empty = spark.createDataFrame([], "num long, dt string, dn string")
-    wh.overwrite_partitions(empty, "report")
+    wh.replace_days(empty, "report", None)
     assert wh.read("report").count() == 0
     assert [tuple(r) for r in J.summarize(wh, "report").collect()] == []

@@ -88,11 +88,19 @@ def test_incremental_history_equals_rebuild(spark):
     # Days out of order and a repeated day must give the same history.
     for day in ["20190722", "20190724", "20190723", "20190724"]:
         daily = M.daily_payments(pays.where(pays.dt == day), tiers)
-        hist = M.update_history(hist, daily)
+        hist = M.update_history(hist, daily, [day])
         hist = spark.createDataFrame(hist.collect(), empty.schema)
     assert rows(hist, ["dn", "uid", "start_time"]) == rows(M.member_history(pays, tiers), ["dn", "uid", "start_time"])
 
 
+def test_a_withdrawn_payment_leaves_the_history(spark):
+    tiers = spark.createDataFrame([tier(1, "1")], VIP)
+    before = spark.createDataFrame([(1, "5", 1, 1, "20190722", "alpha"), (1, "7", 1, 1, "20190723", "alpha"), (2, "3", 1, 1, "20190722", "alpha")], PAY)
+    after = before.where("not (uid = 2 or uid = 1 and dt = '20190722')")
+    hist = M.update_history(M.member_history(before, tiers), M.daily_payments(after.where("dt = '20190722'"), tiers), ["20190722"])
+    assert rows(hist) == rows(M.member_history(after, tiers)) == [(1, Decimal("7.0000"), "1", "2019-07-23", "9999-12-31", "alpha")]
+
+
 def test_members_by_keeps_null_and_underscores(spark):
     wide = spark.createDataFrame(
         [("/a_b", "20190722", "alpha"), ("/a_b", "20190722", "alpha"), (None, "20190722", "alpha")],

@@ -61,7 +61,7 @@ def test_day_filter_prunes_warehouse_partitions(spark, tmp_path):
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     df = spark.createDataFrame([(1, "20240304", "alpha"), (2, "20240305", "beta")], "uid int, dt string, dn string")
-    wh.overwrite_partitions(df, "t")
+    wh.replace_days(df, "t", None)
     p = plan(wh.read("t").where("dt = '20240305'"))
     assert "PartitionFilters: [isnotnull(dt" in p and "(dt#" in p
     assert [tuple(r) for r in wh.read("t").where("dt = '20240305'").collect()] == [(2, "20240305", "beta")]

@@ -54,14 +54,10 @@ def clean_table(lines: DataFrame, spec: LogSpec) -> DataFrame:
     return finish(out) if finish else out
 
 
-def rejected_lines(sources: list[tuple[str, DataFrame, LogSpec]]) -> DataFrame:
+def rejected_lines(tables: dict[str, tuple[DataFrame, list[LogSpec]]]) -> DataFrame:
     """Every rejected line: ``source_table, line_no, file, line, reason``.
 
-    ``sources`` lists (line table name, its lines of one file, that file's
-    spec); each is parsed once and the rejects are unioned.
+    ``tables`` has each line table's lines and the logs in it.
     """
-    parts = [
-        rejects(lines, spec).select(F.lit(table).alias("source_table"), "line_no", "file", "line", "reason")
-        for table, lines, spec in sources
-    ]
+    parts = [rejects(lines, specs).select(F.lit(table).alias("source_table"), "line_no", "file", "line", "reason") for table, (lines, specs) in tables.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -16,7 +16,7 @@ from edupulse.operators import quiz as Q
 from edupulse.operators.cleaning import rejected_lines
 from edupulse.plans.tables import Landing
 from edupulse.sources import specs as S
-from edupulse.sources.raw import line_table_for, read_lines
+from edupulse.sources.raw import line_tables
 
 
 # Clean layer ---------------------------------------------------------------
@@ -57,8 +57,7 @@ clean_answers = _clean(S.ANSWERS)
 
 def rejected_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every raw batch line that a cleaning step rejects, with a short reason."""
-    sources = [(line_table_for(s), read_lines(spark, base, s), s) for s in S.ALL_SPECS]
-    return rejected_lines(sources)
+    return rejected_lines(line_tables(spark, base, S.ALL_SPECS))
 
 
 # Member wide layer and reports ---------------------------------------------

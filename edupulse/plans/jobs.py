@@ -29,7 +29,7 @@ from edupulse.operators.cleaning import clean_table, rejected_lines
 from edupulse.sources import specs as S
 from edupulse.sources.export import ParquetTarget, export_reports
 from edupulse.sources.logs import LogSpec
-from edupulse.sources.raw import line_table_for, read_lines
+from edupulse.sources.raw import line_tables, read_lines
 from edupulse.sources.warehouse import Warehouse, new_run_folder
 
 Days = list[str] | None
@@ -106,8 +106,8 @@ def run_clean(spark: SparkSession, base: str, wh: Warehouse, specs, days: Days,
         return summarize(wh, spec.table, _table_schema(spec), spec.snapshot, own)
 
     def reject():
-        sources = [(line_table_for(s), _day_lines(read_lines(spark, base, s), None if s.snapshot else days), s) for s in specs]
-        rejected = rejected_lines(sources).withColumn("dt", F.get_json_object(F.col("line"), "$.dt"))
+        tables = {name: (_day_lines(lines, days), own) for name, (lines, own) in line_tables(spark, base, specs).items()}
+        rejected = rejected_lines(tables).withColumn("dt", F.get_json_object(F.col("line"), "$.dt"))
         wh.replace_days(_of(rejected, days), quarantine, days, ("dt", "file"))
 
     parts = _run_all([lambda s=s: load(s) for s in specs] + [reject])

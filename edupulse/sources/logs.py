@@ -110,13 +110,8 @@ def _value_and_problem(j: Column, c: Col) -> tuple[Column, Column | None]:
     return raw, None
 
 
-def parse_log(lines: DataFrame, spec: LogSpec, keep_meta: bool = False) -> DataFrame:
-    """Parse raw lines (column ``line``) into typed rows plus a ``reject_reason``.
-
-    ``reject_reason`` is null for accepted rows. With ``keep_meta`` the
-    ``line_no``, ``file`` and ``line`` columns of the input are kept too, so
-    the same pass can feed both the clean table and the quarantine.
-    """
+def parse_log(lines: DataFrame, spec: LogSpec) -> DataFrame:
+    """Parse raw lines (column ``line``) into typed rows plus a ``reject_reason``, null for accepted rows."""
     line = F.col("line")
     is_object = V.is_json_object(line)
     j = F.from_json(line, spec.json_schema())
@@ -132,8 +127,7 @@ def parse_log(lines: DataFrame, spec: LogSpec, keep_meta: bool = False) -> DataF
     reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
     for label, problem in problems:
         reason = reason.when(problem, F.lit(label))
-    meta = [F.col(m) for m in ("line_no", "file", "line") if keep_meta and m in lines.columns]
-    return parsed.select(*meta, *values, reason.alias("reject_reason"))
+    return parsed.select(*values, reason.alias("reject_reason"))
 
 
 def clean(lines: DataFrame, spec: LogSpec) -> DataFrame:
@@ -142,10 +136,22 @@ def clean(lines: DataFrame, spec: LogSpec) -> DataFrame:
     return V.rows_where(parsed, F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def rejects(lines: DataFrame, spec: LogSpec) -> DataFrame:
-    """Rejected lines of one log with their line number and a short reason."""
-    parsed = parse_log(lines, spec, keep_meta=True)
-    out = V.rows_where(parsed, F.col("reject_reason").isNotNull())
-    if "file" not in lines.columns:
-        out = out.withColumn("file", F.lit(spec.file))
-    return out.select("line_no", "file", "line", F.col("reject_reason").alias("reason"))
+def rejects(lines: DataFrame, specs: list[LogSpec]) -> DataFrame:
+    """Rejected lines of several logs in one table, with their line number and a short reason.
+
+    One scan and one parse serve all logs: a line is parsed with the keys of
+    every log, and judged by the fields of its own.
+    """
+    keys = {k: None for spec in specs for k in spec.json_schema().names}
+    layout = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    parsed = lines.withColumn("_obj", V.is_json_object(F.col("line"))).withColumn("_j", F.from_json("line", layout))
+    reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
+    for spec in specs:
+        own = F.when(F.lit(False), F.lit(""))
+        for c in spec.columns:
+            problem = _value_and_problem(F.col("_j"), c)[1]
+            if problem is not None:
+                own = own.when(problem, F.lit(f"bad {c.name}"))
+        reason = reason.when(F.col("file") == spec.file, own)
+    judged = parsed.select("line_no", "file", "line", reason.alias("reason"))
+    return V.rows_where(judged, F.col("reason").isNotNull())

@@ -60,14 +60,26 @@ def line_table_for(spec: LogSpec) -> str:
     return "member_logs" if spec.file in MEMBER_FILES else "dim_logs"
 
 
+def read_line_table(spark: SparkSession, base: str, name: str, specs: list[LogSpec]) -> DataFrame:
+    """Raw lines of the given logs in one table: ``line_no``, ``file``, ``line``."""
+    path = table_path(base, name)
+    if name == "answer_log":
+        return spark.read.schema(ANSWER_LINE_SCHEMA).parquet(path).select("line_no", F.lit(specs[0].file).alias("file"), "line")
+    files = F.col("file") == specs[0].file if len(specs) == 1 else F.col("file").isin([s.file for s in specs])
+    return spark.read.schema(LINE_SCHEMA).parquet(path).where(files).select("line_no", "file", "line")
+
+
 def read_lines(spark: SparkSession, base: str, spec: LogSpec) -> DataFrame:
-    """Raw lines of one log file: ``line_no``, ``file``, ``line``."""
-    name = line_table_for(spec)
-    schema = ANSWER_LINE_SCHEMA if name == "answer_log" else LINE_SCHEMA
-    df = spark.read.schema(schema).parquet(table_path(base, name))
-    if "file" in df.columns:
-        return df.where(F.col("file") == spec.file).select("line_no", "file", "line")
-    return df.select("line_no", F.lit(spec.file).alias("file"), "line")
+    """Raw lines of one log."""
+    return read_line_table(spark, base, line_table_for(spec), [spec])
+
+
+def line_tables(spark: SparkSession, base: str, specs) -> dict[str, tuple[DataFrame, list[LogSpec]]]:
+    """Each line table that holds one of the logs: its lines, read once, and the logs."""
+    by_table: dict[str, list[LogSpec]] = {}
+    for spec in specs:
+        by_table.setdefault(line_table_for(spec), []).append(spec)
+    return {name: (read_line_table(spark, base, name, own), own) for name, own in by_table.items()}
 
 
 def read_messages(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -23,11 +23,9 @@ from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder); else the warehouse folder."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -46,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -144,7 +147,14 @@ class Warehouse:
         df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/batch={int(batch_id)}")
 
     def read_batch(self, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
-        """The content written by the latest batch at or before ``batch_id`` (empty before the first)."""
+        """The content written by the latest batch at or before ``batch_id`` (empty before the first).
+
+        A running stream finds its last batch by name; only where that is
+        missing are all batches listed.
+        """
+        last = f"{self.path(table)}/batch={int(batch_id)}"
+        if path_exists(self.spark, f"{last}/_SUCCESS"):
+            return self.spark.read.schema(schema).parquet(last)
         done = [
             int(name.split("=", 1)[1])
             for name in list_children(self.spark, self.path(table))

@@ -13,21 +13,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("arrival_ts", T.TimestampType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+from edupulse.sources.raw import MESSAGE_SCHEMA, table_path
+from edupulse.sources.warehouse import is_folder
+
 
 def read_topic_files(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
+def read_landed_messages(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A message table of the landing folder as a stream: one file, or a folder that files are added to."""
+    path = table_path(base, table)
+    if is_folder(spark, path):
+        return read_topic_files(spark, path)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet").parquet(base)
+
+
 def offsets_per_trigger(per_partition_per_second: int, partitions: int, interval_seconds: float = 3.0) -> int:
     """Cap for one micro-batch from a per-partition rate (records/s), as ``maxOffsetsPerTrigger``."""
     return max(1, int(per_partition_per_second * partitions * interval_seconds))

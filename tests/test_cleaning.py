@@ -16,7 +16,15 @@ def lines(spark, texts, file="t.log"):
 def test_only_json_objects_are_used(spark):
     df = lines(spark, ['{"uid":"12"}', "{}", '[{"uid":1}]', "{bad", "", "null", '"x"', "\t{\"uid\":3}"])
     assert sorted(r[0] for r in rows(clean(df, ONE_INT))) == [0, 3, 12]
-    assert sorted(r[0] for r in rows(rejects(df, ONE_INT).select("line_no"))) == [2, 3, 4, 5, 6]
+    assert sorted(r[0] for r in rows(rejects(df, [ONE_INT]).select("line_no"))) == [2, 3, 4, 5, 6]
+
+
+def test_a_line_with_more_than_one_object_is_rejected(spark):
+    good = ['{"uid":1}', ' {"uid":2} ', '{"uid":3,"name":"}{"}', '{"uid":4,"name":"],["}']
+    bad = ['{"uid":1} xyz', '{"uid":1}{"uid":2}', '{"uid":1},{"uid":2}', '{"uid":1}]', '{"uid":1}}', '{"uid":"4\\n"}', '{"uid":1}, "x":{}', "{'uid':1} {"]
+    df = lines(spark, good + bad)
+    assert sorted(r[0] for r in rows(clean(df, ONE_INT))) == [1, 2, 3, 4]
+    assert sorted(r[0] for r in rows(rejects(df, [ONE_INT]).select("line_no"))) == list(range(4, 12))
 
 
 def test_int_fields(spark):
@@ -24,7 +32,7 @@ def test_int_fields(spark):
                        '{"uid":2147483648}', '{"uid":-2147483648}', '{"uid":true}'])
     got = sorted(r[0] for r in rows(clean(df, ONE_INT)))
     assert got == [-2147483648, 0, 7, 7]
-    reasons = {r[0]: r[1] for r in rows(rejects(df, ONE_INT).select("line_no", "reason"))}
+    reasons = {r[0]: r[1] for r in rows(rejects(df, [ONE_INT]).select("line_no", "reason"))}
     assert set(reasons) == {3, 4, 5, 7}
     assert reasons[4] == "bad uid"
 
@@ -44,10 +52,10 @@ def test_scores_round_half_away_from_zero(spark):
     spec = LogSpec("s.log", "s", (Col("score", "score"),))
     df = lines(spark, ['{"score":"0.15"}', '{"score":2.25}', '{"score":"72.25"}', '{"score":"60.05"}',
                        '{"score":"-0.05"}', '{"score":""}', '{"score":null}', '{}', '{"score":"abc"}',
-                       '{"score":"999.96"}', '{"score":"101"}'])
+                       '{"score":"999.96"}', '{"score":"101"}'], "s.log")
     got = [r[0] for r in rows(clean(df, spec))]
     assert sorted(got) == sorted(Decimal(x) for x in ["0.2", "2.3", "72.3", "60.1", "-0.1", "101.0"])
-    assert rejects(df, spec).count() == 5
+    assert rejects(df, [spec]).count() == 5
 
 
 def test_question_scores_default_to_zero(spark):
@@ -102,6 +110,6 @@ def test_vip_discount_is_not_output(spark):
 def test_rejected_lines_union(spark):
     a = lines(spark, ["", '{"uid":1}'], S.MEMBER.file)
     b = lines(spark, ['{"userid":1,"score":""}'], S.ANSWERS.file)
-    out = rejected_lines([("member_logs", a, S.MEMBER), ("answer_log", b, S.ANSWERS)])
+    out = rejected_lines({"member_logs": (a, [S.MEMBER]), "answer_log": (b, [S.ANSWERS])})
     got = rows(out.select("source_table", "line_no", "file"), ["source_table"])
     assert got == [("answer_log", 0, S.ANSWERS.file), ("member_logs", 0, S.MEMBER.file)]

@@ -122,15 +122,15 @@ def test_video_stream_equals_batch(spark, tmp_path):
 
 
 def test_raw_archive_keeps_every_message_once(spark, tmp_path):
-    values = ["a", "", None, "b\tc", "{\"x\":1}"] * 3
+    values = ["a", "", None, "b\tc", "two\nlines", "ends\r\n", "{\"x\":1}"] * 3
     topic = str(tmp_path / "topic")
     for seg in make_segments(values, 3):
         write_segment(spark, topic, seg)
     path = str(tmp_path / "archive")
     SJ.await_all([SJ.raw_archive_job({"qz_log": read_topic_files(spark, topic)}, path, str(tmp_path / "ck"), DRAIN)])
-    got = sorted(r.value for r in spark.read.text(path).collect())
-    assert got == sorted(v for v in values if v is not None)
-    assert {r.topic for r in spark.read.text(path).select("topic").collect()} == {"qz_log"}
+    found = SJ.read_archive(spark, path).collect()
+    assert sorted(r.value for r in found) == sorted(v for v in values if v is not None)
+    assert {r.topic for r in found} == {"qz_log"}
 
 
 def test_rate_cap():
@@ -164,3 +164,44 @@ def test_mastery_upserts_reach_the_database(spark, tmp_path):
         spark, tmp_path, make_segments(values), lambda src, o, c: SJ.mastery_stream_job(src, o, c, DRAIN, db=db))
     expected = rows(MA.point_mastery(MA.parse_quiz_answers(every)), ["userid", "courseid", "pointid"])
     assert sorted(db.tables[SJ.POINT_DETAIL].values()) == expected
+
+
+def test_a_partition_an_hour_behind_loses_nothing(spark, tmp_path):
+    values = [f"{i % 5}\t1\t1\t{i}\t1\tt{i:03d}" for i in range(40)]
+    on_time = [(0, i, T0 + timedelta(hours=1, seconds=i), v) for i, v in enumerate(values)]
+    behind = [(1, i, T0 + timedelta(seconds=i), v) for i, v in enumerate(values)]
+    # the late partition's messages follow in later batches, unsorted and with copies
+    segments = [on_time[:20], on_time[20:], behind[30:] + behind[:10], behind[10:30] + behind[:5]]
+    out, every = run_in_two_legs(spark, tmp_path, segments, lambda src, o, c: SJ.mastery_stream_job(src, o, c, DRAIN))
+    expected = MA.point_mastery(MA.parse_quiz_answers(every))
+    key = ["userid", "courseid", "pointid"]
+    found = rows(out.read_latest(SJ.POINT_DETAIL, key, expected.schema), key)
+    assert found == rows(expected, key) and sum(r[3] for r in found) == 80
+
+
+def test_windows_by_event_time_on_a_stream(spark, tmp_path):
+    values = [f"{i}\t1\t2024-03-04 10:00:{i % 60:02d}" for i in range(60)]
+    out, every = run_in_two_legs(
+        spark, tmp_path, make_segments(values), lambda src, o, c: SJ.registration_stream_job(src, o, c, DRAIN, event_time_delay="1 hour"))
+    expected = R.registration_window(R.with_event_time(R.parse_registrations(every)), "event_ts")
+    key = ["window_start", "window_end", "app_name"]
+    assert rows(out.read_latest(SJ.REGISTRATION_WINDOWS, key, expected.schema), key) == rows(expected, key)
+
+
+def test_extreme_valid_values_give_a_result_in_batch_and_stream(spark, tmp_path):
+    low, high, first, last = -(2**31), 2**31 - 1, -(2**63), 2**63 - 1
+    play = lambda **more: json.dumps({"uid": 1, "cwareid": 1, "videoid": 1, "ts": 0, "te": 5000, "ps": 0, "pe": 10} | more)
+    values = [play(), play(ps=low, pe=high, ts=first, te=last), play(ps=5, pe=20)]
+    out, every = run_in_two_legs(spark, tmp_path, make_segments(values, 2), lambda src, o, c: SJ.video_stream_job(src, o, c, DRAIN))
+    expected = VI.video_progress(VI.parse_plays(every))
+    wall = (2**64 - 1) // 1000
+    new = 2**32 - 1 - 10
+    assert rows(expected) == [(1, 1, 1, wall + 10, 5 + wall * new // (2**32 - 1), 2**32 - 1)]
+    assert rows(out.read_latest(SJ.VIDEO_DETAIL, VI.VIDEO_KEY, expected.schema)) == rows(expected)
+    assert rows(VI.play_time_by(VI.parse_plays(every), "chapterid")) == [(0, wall + 10)]
+
+
+def test_a_mastery_that_needs_more_digits_is_null(spark):
+    answers = spark.range(3001).selectExpr("1 userid", "1 courseid", "1 pointid", "cast(id as int) questionid", "'1' istrue", "'t' createtime")
+    (row,) = MA.point_mastery(answers).collect()
+    assert (row.qz_count, float(row.correct_rate), row.mastery_rate) == (3001, 1.0, None)

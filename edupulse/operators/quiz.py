@@ -179,6 +179,27 @@ def counted_answers(answers, course, chapter, major, paper, question) -> DataFra
     return out.select("userid", "paperviewid", "paperviewname", "questionid", "score", "spendtime", "user_question_answer", "times", *DAY_SITE)
 
 
+# Dimensions of the wide answer table and the answer's column that names their row.
+DIMENSION_IDS = {"course": "sitecourseid", "chapter": "chapterid", "major": "majorid", "paper": "paperviewid", "question": "questionid"}
+
+
+def incomplete_answers(answers, course, chapter, major, paper, question) -> DataFrame:
+    """Answers that the wide table and the reports lose, each once, with the dimensions (``lacks``) that have no row for them."""
+    lacking = []
+    for (name, key), dim in zip(DIMENSION_IDS.items(), (course, chapter, major, paper, question), strict=True):
+        known = dim.select(key, *DAY_SITE).distinct().withColumn(f"_{name}", F.lit(True))
+        answers = answers.join(known, [key, *DAY_SITE], "left")
+        lacking.append(F.when(F.col(f"_{name}").isNull(), F.struct(F.lit(name).alias("dimension"), F.col(key).alias("missing_id"))))
+    lost = answers.withColumn("lacks", F.array_compact(F.array(*lacking))).where(F.size("lacks") > 0)
+    return lost.drop(*(f"_{name}" for name in DIMENSION_IDS))
+
+
+def lost_answers(incomplete: DataFrame) -> DataFrame:
+    """Lost answers and their users per dimension, missing id, day and site."""
+    each = incomplete.select(F.explode("lacks").alias("l"), *DAY_SITE, "userid")
+    return each.groupBy("l.dimension", "l.missing_id", *DAY_SITE).agg(F.count(F.lit(1)).alias("answers"), F.count_distinct("userid").alias("users"))
+
+
 def _times(detail: DataFrame) -> Column:
     """How many wide rows a row stands for."""
     return F.col("times") if "times" in detail.columns else F.lit(1).cast("bigint")

@@ -212,3 +212,26 @@ def video_progress(plays: DataFrame) -> DataFrame:
         total(effect).alias("effecttime"),
         total("new").alias("completetime"),
     )
+
+
+def audience(plays: DataFrame) -> DataFrame:
+    """Learners and plays that cover each stretch of a video, in the longest stretches over which both stay the same.
+
+    Each range adds one where it starts and takes one away where it ends; a
+    learner's ranges are merged first. The running sums go over a video's
+    distinct positions, which its length bounds, not its plays.
+    """
+    video = ["cwareid", "videoid"]
+    real = plays.where("pe > ps")
+    ranges = real.select(*video, "ps", "pe", F.lit(0).alias("viewers"), F.lit(1).alias("plays")).unionByName(
+        merged_ranges(real).select(*video, F.col("start").alias("ps"), F.col("end").alias("pe"), F.lit(1).alias("viewers"), F.lit(0).alias("plays"))
+    )
+    ends = F.explode(F.array(F.struct(F.col("ps").alias("at"), F.lit(1).alias("step")), F.struct(F.col("pe").alias("at"), F.lit(-1).alias("step"))))
+    change = ranges.select(*video, "viewers", "plays", ends.alias("e")).groupBy(*video, F.col("e.at").alias("start_s")).agg(
+        F.sum(F.col("viewers") * F.col("e.step")).alias("viewers"), F.sum(F.col("plays") * F.col("e.step")).alias("plays")
+    )
+    w = Window.partitionBy(*video).orderBy("start_s")
+    curve = change.where("viewers != 0 or plays != 0").select(
+        *video, "start_s", F.lead("start_s").over(w).alias("end_s"), F.sum("viewers").over(w).alias("viewers"), F.sum("plays").over(w).alias("plays")
+    )
+    return curve.where("plays > 0")

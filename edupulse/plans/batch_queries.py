@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edupulse.operators import learners as L
 from edupulse.operators import members as M
 from edupulse.operators import quiz as Q
 from edupulse.operators.cleaning import rejected_lines
@@ -175,3 +176,21 @@ def top_three_scorers(spark: SparkSession, base: str) -> DataFrame:
 
 def bottom_three_scorers(spark: SparkSession, base: str) -> DataFrame:
     return Q.ranked_answers(_counted_answers(spark, base), *_answers_and_dims(spark, base), n=3, descending=False)
+
+
+def incomplete_answers(spark: SparkSession, base: str) -> DataFrame:
+    return Q.incomplete_answers(*_answers_and_dims(spark, base))
+
+
+# Learners ---------------------------------------------------------------------
+
+def channel_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return L.channel_revenue(member_wide(spark, base))
+
+
+def learner_retention(spark: SparkSession, base: str) -> DataFrame:
+    return L.retention(clean_member_regtype(spark, base), clean_answers(spark, base))
+
+
+def wrong_questions(spark: SparkSession, base: str) -> DataFrame:
+    return L.wrong_questions(clean_answers(spark, base))

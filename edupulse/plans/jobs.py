@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from edupulse.operators import members as M
 from edupulse.operators import quiz as Q
 from edupulse.operators.cleaning import clean_table, rejected_lines
+from edupulse.plans import batch_queries as B
 from edupulse.sources import specs as S
 from edupulse.sources.export import ParquetTarget, export_reports
 from edupulse.sources.logs import LogSpec
@@ -324,6 +325,13 @@ def report_export_job(spark: SparkSession, base: str, target=None, days: Days =
     return run_export(wh, target, days, chosen)
 
 
+def lost_answers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the answers that the exam reports lose apart, with what they lack, and count them."""
+    wh = _fresh(spark)
+    wh.replace_days(B.incomplete_answers(spark, base), "lost_answers", None)
+    return Q.lost_answers(wh.read("lost_answers"))
+
+
 def daily_batch_run(spark: SparkSession, base: str, days: Days = None) -> DataFrame:
     """Run the given days, or every day there is, in one pass; the summary of every table.
 

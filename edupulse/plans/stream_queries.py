@@ -156,3 +156,7 @@ def video_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def watched_intervals(spark: SparkSession, base: str) -> DataFrame:
     return VI.watched_intervals(_plays(spark, base))
+
+
+def video_audience(spark: SparkSession, base: str) -> DataFrame:
+    return VI.audience(_plays(spark, base))

@@ -2,11 +2,11 @@
 
 A :class:`LogSpec` declares, for one log file, the clean table it feeds, its
 columns in output order, each column's type and the JSON key(s) it is read
-from. :func:`parse_log` turns a DataFrame of raw lines into the accepted rows
-and the rejected lines, in one pass of Spark expressions:
+from. :func:`clean` gives the accepted rows of a log, :func:`rejects` the
+rejected lines of all logs in a table, as Spark expressions:
 
-* a line is used only when it is one JSON object (``json_object_keys`` is not
-  null: empty lines, ``null``, scalars, arrays and broken text are rejected);
+* a line is used only when it is exactly one JSON object (empty lines,
+  ``null``, scalars, arrays, broken text and text after the object are rejected);
 * every field is first extracted as text with a declared schema (never
   inferred), so ``"12"`` and ``12`` read alike;
 * ints: missing or null give 0, other non-integer or out-of-range text

@@ -235,3 +235,21 @@ def audience(plays: DataFrame) -> DataFrame:
         *video, "start_s", F.lead("start_s").over(w).alias("end_s"), F.sum("viewers").over(w).alias("viewers"), F.sum("plays").over(w).alias("plays")
     )
     return curve.where("plays > 0")
+
+
+def recommendations(plays: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` coursewares for each learner that they have not watched, by what learners with shared interests watch.
+
+    A courseware scores, for each learner who watched it, the coursewares
+    that they share with this one. Summed up, that is how often it was
+    watched together with each of this learner's coursewares, so pairs of
+    coursewares are counted, never pairs of learners; a learner's pairs are
+    bounded by the catalogue.
+    """
+    watched = plays.where("pe > ps").select("userid", "cwareid").distinct()
+    other = watched.withColumnRenamed("cwareid", "near")
+    together = watched.join(other, "userid").where("cwareid != near").groupBy("cwareid", "near").agg(F.count(F.lit(1)).alias("users"))
+    scores = watched.join(together, "cwareid").groupBy("userid", "near").agg(F.sum("users").alias("score"))
+    fresh = scores.withColumnRenamed("near", "cwareid").join(watched, ["userid", "cwareid"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("userid").orderBy(F.desc("score"), "cwareid"))
+    return fresh.withColumn("rk", rank).where(F.col("rk") <= n).select("userid", "rk", "cwareid", "score")

@@ -160,3 +160,7 @@ def watched_intervals(spark: SparkSession, base: str) -> DataFrame:
 
 def video_audience(spark: SparkSession, base: str) -> DataFrame:
     return VI.audience(_plays(spark, base))
+
+
+def course_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    return VI.recommendations(_plays(spark, base))

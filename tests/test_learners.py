@@ -65,3 +65,20 @@ def test_audience(spark, base):
     assert rows(VI.audience(plays), ["videoid", "start_s"]) == [(1, 1, 0, 5, 2, 2), (1, 1, 5, 10, 1, 2), (1, 2, 1, 3, 1, 1), (1, 2, 5, 6, 1, 1)]
     watched = SQ.video_audience(spark, base).agg(F.sum(F.expr("viewers * (end_s - start_s)"))).first()[0]
     assert watched == SQ.video_progress(spark, base).agg(F.sum("completetime")).first()[0]
+
+
+def test_recommendations(spark, base):
+    plays = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 2), (3, 4), (3, 4), (9, 8)], "userid int, cwareid int").selectExpr("*", "0 ps", "5 pe")
+    assert [r for r in rows(VI.recommendations(plays), ["userid", "rk"]) if r[0] == 1] == [(1, 1, 3, 2), (1, 2, 4, 1)]
+    seen = {}
+    for r in SQ.parse_plays(spark, base).where("pe > ps").collect():
+        seen.setdefault(r.userid, set()).add(r.cwareid)
+    expected = []
+    for user, own in seen.items():
+        scores = {}
+        for other in seen.values():
+            for c in other - own:
+                scores[c] = scores.get(c, 0) + len(own & other)
+        best = sorted((-s, c) for c, s in scores.items() if s)[:3]
+        expected += [(user, k, c, -s) for k, (s, c) in enumerate(best, 1)]
+    assert rows(SQ.course_recommendations(spark, base)) == sorted(expected)

@@ -22,16 +22,6 @@ from edupulse.functions import values as V
 DAY_SITE = ["dt", "dn"]
 
 
-def _sel(df: DataFrame, spec: list) -> list[Column]:
-    out = []
-    for item in spec:
-        if isinstance(item, tuple):
-            out.append(df[item[0]].alias(item[1]))
-        else:
-            out.append(df[item])
-    return out
-
-
 def chapter_dim(chapter: DataFrame, chapter_list: DataFrame, point: DataFrame, point_question: DataFrame) -> DataFrame:
     """Chapters with their list, points and point questions: one row per combination."""
     c, cl, p, pq = chapter.alias("c"), chapter_list.alias("cl"), point.alias("p"), point_question.alias("pq")

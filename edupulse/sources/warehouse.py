@@ -95,6 +95,11 @@ class Warehouse:
                 "compression", "snappy"
             ).partitionBy(*columns).parquet(path)
 
+    def append(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
+        """Add rows to the partitions they name (incremental loads)."""
+        self._schemas.setdefault(table, df.schema)
+        df.write.mode("append").option("compression", "snappy").partitionBy(*partition_by).parquet(self.path(table))
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; partition columns are always text (``dt=20240304`` is not a number)."""
         if schema is None:
@@ -109,11 +114,6 @@ class Warehouse:
             )
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
-        if self.exists(table):
-            return self.read(table, schema)
-        return self.spark.createDataFrame([], schema)
-
     # Versioned tables ---------------------------------------------------
     def _versions(self, table: str) -> list[int]:
         out = []

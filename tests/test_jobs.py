@@ -110,3 +110,10 @@ def test_empty_table_reads_back(spark, tmp_path):
     wh.replace_days(empty, "report", None)
     assert wh.read("report").count() == 0
     assert [tuple(r) for r in J.summarize(wh, "report").collect()] == []
+
+
+def test_appended_rows_join_those_there(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for num, day in ((1, "d1"), (2, "d1"), (3, "d2")):
+        wh.append(spark.createDataFrame([(num, day, "x")], "num long, dt string, dn string"), "t")
+    assert summary(wh.read("t")) == [(1, "d1", "x"), (2, "d1", "x"), (3, "d2", "x")]

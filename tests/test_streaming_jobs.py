@@ -205,3 +205,12 @@ def test_a_mastery_that_needs_more_digits_is_null(spark):
     answers = spark.range(3001).selectExpr("1 userid", "1 courseid", "1 pointid", "cast(id as int) questionid", "'1' istrue", "'t' createtime")
     (row,) = MA.point_mastery(answers).collect()
     assert (row.qz_count, float(row.correct_rate), row.mastery_rate) == (3001, 1.0, None)
+
+
+def test_console_sink_prints_each_batch(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    write_segment(spark, topic, segment_rows(["1\t1\tt", "2\t2\tt"], 0))
+    totals = R.registration_totals(R.parse_registrations(read_topic_files(spark, topic), dedupe=False))
+    query = SJ.console_sink(totals, "shown", str(tmp_path / "ck"), DRAIN)
+    SJ.await_all([query])
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming.ConsoleTable")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edupulse.operators import difficulty as D
 from edupulse.operators import members as M
 from edupulse.operators import quiz as Q
 from edupulse.operators.cleaning import clean_table, rejected_lines
@@ -332,6 +333,11 @@ def lost_answers_job(spark: SparkSession, base: str) -> DataFrame:
     return Q.lost_answers(wh.read("lost_answers"))
 
 
+def question_difficulty_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rate every question from the answers of all days."""
+    return D.question_difficulty(B.clean_answers(spark, base), new_run_folder(spark, "question-difficulty"))
+
+
 def daily_batch_run(spark: SparkSession, base: str, days: Days = None) -> DataFrame:
     """Run the given days, or every day there is, in one pass; the summary of every table.
 

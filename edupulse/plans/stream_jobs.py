@@ -44,6 +44,14 @@ def page_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return out.read(SJ.PAGE_JUMP_RATE)
 
 
+def signup_conversion_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_folder(spark, "signup-conversion-stream")
+    regs, views = (read_landed_messages(spark, base, table) for table in ("register_msgs", "page_msgs"))
+    out = Warehouse(spark, f"{root}/out")
+    SJ.await_all(SJ.signup_conversion_stream_job(regs, views, out, f"{root}/checkpoints", DRAIN))
+    return SJ.read_signup_conversion(out)
+
+
 def video_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root, msgs = new_run_folder(spark, "video-stream"), read_landed_messages(spark, base, "play_msgs")
     out = Warehouse(spark, f"{root}/out")

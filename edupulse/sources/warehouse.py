@@ -177,14 +177,17 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def read_latest(self, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
-        """The latest row per key of a keyed log (an upserted table's current content)."""
+    def read_log(self, table: str, schema: T.StructType) -> DataFrame:
+        """Every row of a keyed log, with its ``batch``."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        log = self.spark.read.schema(full).parquet(self.path(table))
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path(table))
+
+    def read_latest(self, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
+        """The latest row per key of a keyed log (an upserted table's current content)."""
         rest = [f.name for f in schema.fields if f.name not in keys]
-        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_v"))
+        latest = self.read_log(table, schema).groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(
             *[f.name for f in schema.fields]
         )

@@ -1,4 +1,4 @@
-"""The five streaming jobs.
+"""The streaming jobs.
 
 Each job takes its message stream(s), an output :class:`Warehouse` and a
 checkpoint folder, starts its queries and returns them. Offsets and operator
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from edupulse.functions.intervals import progress_fold
+from edupulse.operators import conversion as C
 from edupulse.operators import geo as G
 from edupulse.operators import mastery as MA
 from edupulse.operators import pages as P
@@ -203,6 +204,40 @@ def page_stream_job(
     ]
 
 
+# Sign-up conversion ----------------------------------------------------------------
+
+SIGNUPS = "signups"
+SIGNUP_VISITS = "signup_visits"
+_SIGNUP = "partition int, offset bigint, arrival_ts timestamp, uid string, app_name string"
+_VISIT = "uid string, page_id int, block bigint, first bigint, last bigint"
+
+
+def signup_conversion_stream_job(
+    registrations: DataFrame, messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL
+) -> list[StreamingQuery]:
+    """Keep registrations and the page views that may follow them; :func:`read_signup_conversion` joins them.
+
+    Neither stream waits for the other or holds state: redeliveries are
+    found when the tables are read, and change no first or last view.
+    """
+    signups = R.parse_registrations(registrations, dedupe=False).drop("createtime")
+    views = P.parse_page_views(messages, dedupe=False)
+
+    def visit_sink(batch: DataFrame, batch_id: int) -> None:
+        out.write_batch(C.visits(batch), SIGNUP_VISITS, batch_id)
+
+    return [
+        _start(signups, "signups", checkpoints, trigger, "append", _keyed_log(out, SIGNUPS)),
+        _start(views, "signup_visits", checkpoints, trigger, "append", visit_sink),
+    ]
+
+
+def read_signup_conversion(out: Warehouse) -> DataFrame:
+    """Conversion per platform, from all that the job has taken in so far."""
+    signups = out.read_latest(SIGNUPS, ["partition", "offset"], T.StructType.fromDDL(_SIGNUP))
+    return C.signup_conversion(signups, out.read_log(SIGNUP_VISITS, T.StructType.fromDDL(_VISIT)))
+
+
 # Video watch time ------------------------------------------------------------------
 
 PLAY_TOTAL_TABLES = {

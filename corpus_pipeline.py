@@ -1,4 +1,7 @@
-"""Turn raw documents into a training mix: each stage reads what the one before wrote."""
+"""Turn raw documents into a training mix: each stage reads what the one before wrote.
+
+Documents without an id are left out. Columns that no stage needs pass through.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +13,17 @@ from edupulse.llm.tables import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it); the others get theirs where `lang` is null."""
-    found = language.identify(docs, language.fit(docs)).where("lang_pred != 'und'")
-    named = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a language (no text, or no letter in it); the others get theirs where `lang` is null.
+
+    Where no document has a `lang` to learn from, it stays null.
+    """
+    lettered = docs.where(r"text rlike '\\p{L}'")
+    net = language.fit(docs)
+    if not net.languages:
+        return lettered
+    found = language.identify(lettered, net)
+    lang = F.coalesce(docs["lang"], found["lang_pred"]).alias("lang")
+    return lettered.join(found, docs["doc_id"] == found["doc_id"]).select(*(lang if c == "lang" else docs[c] for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +45,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their number of `copies`."""
+    """The documents that the mix takes, with their number of `copies` (in place of a column of that name)."""
     taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    return docs.drop("copies").join(taken, "doc_id")
 
 
 STAGES = [

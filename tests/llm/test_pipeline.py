@@ -33,3 +33,38 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {r.doc_id for r in mixed} <= left and all(1 <= r.copies <= 3 for r in mixed)
     size = lambda source: sum(len(r.text.split()) * r.copies for r in mixed if r.source == source)
     assert abs(size("t") - 2 * size("s")) < 1000
+
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def landed(spark, folder, rows, schema=COLUMNS, items=()):
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(list(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
+def test_no_documents(spark, tmp_path):
+    mix = corpus_pipeline.run(spark, landed(spark, tmp_path, []))
+    assert mix.collect() == [] and mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "copies"]
+
+
+def test_documents_stay_where_no_language_is_known(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(k, prose(rng, "aa", 90), None, None, None) for k in range(6)] + [(7, "...", None, None, None), (None, "no id", None, None, None)]
+    assert {r.doc_id: (r.lang, r.copies) for r in corpus_pipeline.run(spark, landed(spark, tmp_path, rows)).collect()} == dict.fromkeys(range(6), (None, 1))
+
+
+def test_other_columns_pass_through_whatever_their_names(spark, tmp_path):
+    rng = random.Random(5)
+    others = ["lang_pred", "class_id", "_hit", "_left", "_key", "_text", "id", "copies", "item"]
+    passage = prose(rng, "aa", 70)
+    rows = [(k, f"{prose(rng, 'aa', 90)} {passage}", "aa", "s", 0, *(f"{c}{k}" for c in others)) for k in range(5)]
+    folder = landed(spark, tmp_path, rows, COLUMNS + "".join(f", {c} string" for c in others))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = corpus_pipeline.saved(stage(spark, docs, folder))
+        assert kept.columns == docs.columns and {r.doc_id: tuple(r[5:]) for r in kept.collect()} == {r[0]: r[5:] for r in rows}
+        docs = kept
+    mix = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert [(r.class_id, r.copies) for r in mix.orderBy("doc_id").collect()] == [(f"class_id{k}", 1) for k in range(5)]

@@ -9,8 +9,9 @@ reach (the cluster's checkpoint folder by default, see :func:`work_root`).
   ``v=<n>`` folder; readers take the highest version that completed, so a
   failed write never exposes a half table.
 * Keyed logs hold streaming results: each micro-batch appends the absolute
-  values of the keys it changed under ``batch=<id>``, replacing that batch
-  on a replay; readers take the latest row per key.
+  values of the keys it changed under ``span=<n>/batch=<id>``, replacing that
+  batch on a replay; readers take the latest row per key, from the last
+  summary on. Nothing reads the older spans of a table with keys then.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+# Micro-batches of a keyed log that lie together; a reader never opens more than these and one summary.
+SPAN = 1000
 PARTITION_TEXT = ("dt", "dn", "file")
 # Folder name of the partition for null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -166,28 +169,41 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={max(done)}")
 
     # Keyed logs of streaming results ---------------------------------------
-    def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Absolute values of the keys a micro-batch changed; a replayed batch replaces itself."""
-        out = df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy("batch")
-            .parquet(self.path(table))
-        )
-
-    def read_log(self, table: str, schema: T.StructType) -> DataFrame:
-        """Every row of a keyed log, with its ``batch``."""
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        if not self.exists(table):
+    def write_batch(self, df: DataFrame, table: str, batch_id: int, keys: list[str] | None = None) -> None:
+        """Absolute values of the keys a micro-batch changed; a replayed batch replaces itself.
+
+        Batches lie in spans of ``SPAN``. With ``keys``, the first batch of a span
+        writes the latest row per key of all spans before it, where readers begin.
+        """
+        span = int(batch_id) // SPAN
+        start = f"{self.path(table)}-latest/span={span}"
+        if keys and span and not path_exists(self.spark, f"{start}/_SUCCESS"):
+            self._latest(table, keys, df.schema, span).write.mode("overwrite").option("compression", "snappy").parquet(start)
+        df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/span={span}/batch={int(batch_id)}")
+
+    def read_log(self, table: str, schema: T.StructType, first: int = 0, before: int | None = None) -> DataFrame:
+        """Every row of a keyed log, with its ``batch``, from span ``first`` up to ``before``."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        spans = [int(name[5:]) for name in list_children(self.spark, self.path(table)) if name.startswith("span=")]
+        paths = [f"{self.path(table)}/span={n}" for n in sorted(spans) if first <= n and (before is None or n < before)]
+        if not paths:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path(table))
+        return self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*paths).select(*full.names)
+
+    def _latest(self, table: str, keys: list[str], schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The latest row per key of the spans up to ``before``, with its ``batch``."""
+        starts = [
+            int(name[5:]) for name in list_children(self.spark, f"{self.path(table)}-latest")
+            if path_exists(self.spark, f"{self.path(table)}-latest/{name}/_SUCCESS")
+        ]
+        start = max((n for n in starts if before is None or n < before), default=0)
+        log = self.read_log(table, schema, start, before)
+        if start:
+            log = log.unionByName(self.spark.read.schema(log.schema).parquet(f"{self.path(table)}-latest/span={start}"))
+        rest = [c for c in log.columns if c not in keys]
+        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_v"))
+        return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in log.columns])
 
     def read_latest(self, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
         """The latest row per key of a keyed log (an upserted table's current content)."""
-        rest = [f.name for f in schema.fields if f.name not in keys]
-        latest = self.read_log(table, schema).groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(
-            *[f.name for f in schema.fields]
-        )
+        return self._latest(table, keys, schema).drop("batch")

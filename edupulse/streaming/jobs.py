@@ -46,9 +46,9 @@ def _start(df: DataFrame, name: str, checkpoints: str, trigger: dict, mode: str,
     )
 
 
-def _keyed_log(out: Warehouse, table: str):
+def _keyed_log(out: Warehouse, table: str, keys: list[str] | None = None):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out.write_batch(batch, table, batch_id)
+        out.write_batch(batch, table, batch_id, keys)
 
     return sink
 
@@ -93,8 +93,9 @@ def registration_stream_job(
     else:
         windows = R.registration_window(regs, "arrival_ts", size, slide)
     return [
-        _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS)),
-        _start(windows, "registration_window", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_WINDOWS)),
+        _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS, ["app_name"])),
+        _start(windows, "registration_window", checkpoints, trigger, "update",
+               _keyed_log(out, REGISTRATION_WINDOWS, ["window_start", "window_end", "app_name"])),
         _start(regs, "registration_salted", checkpoints, trigger, "append", salted_totals_sink(out)),
         _start(R.rejected_registrations(deduped, dedupe=False), "rejected_registrations", checkpoints, trigger,
                "append", _keyed_log(out, "rejected_registrations")),
@@ -142,8 +143,8 @@ def mastery_stream_job(
         batch = batch.persist()
         try:
             history, detail = MA.history_from_aggregates(batch), MA.detail_from_aggregates(batch)
-            out.write_batch(history, POINT_HISTORY, batch_id)
-            out.write_batch(detail, POINT_DETAIL, batch_id)
+            out.write_batch(history, POINT_HISTORY, batch_id, MA.POINT_KEY)
+            out.write_batch(detail, POINT_DETAIL, batch_id, MA.POINT_KEY)
             if db is not None:
                 db.upsert(POINT_HISTORY, history.withColumn("questionids", F.array_join("questionids", ",")), MA.POINT_KEY)
                 db.upsert(POINT_DETAIL, detail, MA.POINT_KEY)
@@ -227,7 +228,7 @@ def signup_conversion_stream_job(
         out.write_batch(C.visits(batch), SIGNUP_VISITS, batch_id)
 
     return [
-        _start(signups, "signups", checkpoints, trigger, "append", _keyed_log(out, SIGNUPS)),
+        _start(signups, "signups", checkpoints, trigger, "append", _keyed_log(out, SIGNUPS, ["partition", "offset"])),
         _start(views, "signup_visits", checkpoints, trigger, "append", visit_sink),
     ]
 
@@ -298,7 +299,7 @@ def video_stream_job(
             for key, table in PLAY_TOTAL_TABLES.items():
                 typed = F.col("val") if key == "sourcetype" else F.col("val").cast("int")
                 rows = batch.where(F.col("dim") == key).select(typed.alias(key), "totaltime")
-                out.write_batch(rows, table, batch_id)
+                out.write_batch(rows, table, batch_id, [key])
                 if db is not None:
                     db.upsert(table, rows, [key])
         finally:
@@ -312,8 +313,8 @@ def video_stream_job(
         batch = batch.persist()
         try:
             detail, ranges = batch.drop("play_interval"), batch.select(*VI.VIDEO_KEY, "play_interval")
-            out.write_batch(detail, VIDEO_DETAIL, batch_id)
-            out.write_batch(ranges, VIDEO_INTERVALS, batch_id)
+            out.write_batch(detail, VIDEO_DETAIL, batch_id, VI.VIDEO_KEY)
+            out.write_batch(ranges, VIDEO_INTERVALS, batch_id, VI.VIDEO_KEY)
             if db is not None:
                 db.upsert(VIDEO_DETAIL, detail, VI.VIDEO_KEY)
                 db.upsert(VIDEO_INTERVALS, ranges, VI.VIDEO_KEY)

@@ -11,12 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm.words import mix, pieces, words
+from edupulse.llm.tables import saved
+from edupulse.llm.words import Words, mix, pieces, words
 
 #: Places of the words that a word is told from, and units between them and the answer.
 AROUND, HIDDEN = (-2, -1, 1, 2), 24
 #: Words scored at once, few enough for the cache, and words in a training step.
 AT_ONCE, STEP = 2048, 512
+#: Words that make up one in so many or more have their frequency at hand in every task; there can be no more of them than this.
+COMMON = 1 << 18
 
 
 class Model(NamedTuple):
@@ -53,6 +56,21 @@ class Model(NamedTuple):
         return out
 
 
+class Fitted(NamedTuple):
+    """A trained network, and how the words that share its number 0 divide it.
+
+    `common` holds the sorted hashes of the frequent ones and `share` the logarithm of each
+    one's share; `others` is a table (word, share) of all the rest. `unseen` is the logarithm
+    of the share of a word that was not in the corpus.
+    """
+
+    model: Model
+    common: np.ndarray
+    share: np.ndarray
+    others: DataFrame
+    unseen: float
+
+
 def start(vocabulary: np.ndarray, seed: int = 11) -> Model:
     rng, n = np.random.default_rng(seed), len(vocabulary) + 1
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
@@ -62,12 +80,16 @@ def start(vocabulary: np.ndarray, seed: int = 11) -> Model:
 def numbered(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of all texts with ends around each, the places of the words, and where each text's begin among them."""
     w = words(texts)
-    edge = AROUND[-1]
-    text = np.repeat(np.arange(len(texts)), np.diff(w.first))
+    return *_placed(model, w), w.first
+
+
+def _placed(model: Model, w: Words) -> tuple[np.ndarray, np.ndarray]:
+    edge, count = AROUND[-1], len(w.first) - 1
+    text = np.repeat(np.arange(count), np.diff(w.first))
     at = np.arange(len(w.hashes)) + (text + 1) * edge
-    numbers = np.full(len(w.hashes) + (len(texts) + 1) * edge, len(model.vocabulary) + 1)
+    numbers = np.full(len(w.hashes) + (count + 1) * edge, len(model.vocabulary) + 1)
     numbers[at] = model.number(w.hashes)
-    return numbers, at, w.first
+    return numbers, at
 
 
 def learn(model: Model, squares: list[np.ndarray], numbers: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:
@@ -117,16 +139,18 @@ def _train(model: Model, part: int, turn: int):
     return run
 
 
-def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, mask: int = 8, turns: int = 2) -> Model:
+def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, mask: int = 8, turns: int = 2) -> Fitted:
     """Train on all documents.
 
     Words are counted over the whole corpus; the `vocabulary` most frequent get an answer of
-    their own and the rest share one. In each turn every partition trains a copy of the
+    their own and the rest share one, which is divided among them by their counts, each plus
+    one, with one more for words not seen. In each turn every partition trains a copy of the
     network on its own texts, with one word in `mask` hidden, and the copies are averaged by
-    the words they saw. The driver holds one network, whose size is fixed.
+    the words they saw. The driver holds one network, whose size is fixed, and at most
+    `COMMON` shares; the other words stay a table.
     """
     rows = docs.select(F.col(text).cast("string").alias("_text")).where("_text is not null")
-    counts = rows.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = saved(rows.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     known = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
     model = start(np.array(known, np.int64).view(np.uint64))
     for turn in range(turns):
@@ -137,26 +161,55 @@ def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, mask: int =
             flat[mean.column("place").to_numpy()] = mean.column("weight").to_numpy()
             ends = np.cumsum([p.size for p in model[1:]])
             model = Model(model.vocabulary, *(x.reshape(p.shape) for x, p in zip(np.split(flat, ends[:-1]), model[1:], strict=True)))
-    return model
-
-
-def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+    rare = counts.where(~F.col("word").isin(known))
+    size = counts.agg(F.sum("n")).first()[0] or 0
+    places, different = rare.agg(F.sum("n"), F.count("n")).first()
+    unseen = -float(np.log((places or 0) + different + 1))
+    rare = rare.select("word", "n", (F.log(F.col("n") + 1) + unseen).alias("share"))
+    frequent = F.col("n") >= size / COMMON
+    common = rare.where(frequent).select("word", "share").toArrow()
+    hashes, share = common.column("word").to_numpy().view(np.uint64), common.column("share").to_numpy()
+    order = np.argsort(hashes)
+    return Fitted(model, hashes[order], share[order], rare.where(~frequent).select("word", "share"), unseen)
+
+
+def score(docs: DataFrame, fitted: Fitted, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pseudo-log-likelihood of every whole text: (key, n_words, log_likelihood, per_word).
 
-    Each word is predicted from two on either side, and the logarithms are summed. A text
-    that is null or has no words has 0 words, a sum of 0 and no mean.
+    Each word is predicted from two on either side, and the logarithms are summed. A word
+    without an answer of its own has the chance of the shared one times its share of it. A
+    text that is null or has no words has 0 words, a sum of 0 and no mean.
     """
+    model, common, share, others, unseen = fitted
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).cast("string").alias("_text"))
+    kind = rows.select("row", "key").schema.add("n_words", "long").add("log_likelihood", "double").add("word", "long").add("open", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text, and one for each word whose share is still to be looked up."""
         for batch in batches:
             for piece in pieces(batch, "_text"):
-                numbers, at, first = numbered(model, piece.column("_text"))
-                total = np.concatenate([[0.0], np.cumsum(model.log_chance(numbers, at))])
-                yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]])], ["key", "n_words", "log_likelihood"])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("_text"))
-    scored = rows.mapInArrow(run, f"key {dict(rows.dtypes)['key']}, n_words long, log_likelihood double")
-    return scored.select(F.col("key").alias(key), "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("per_word"))
+                w = words(piece.column("_text"))
+                numbers, at = _placed(model, w)
+                chance = model.log_chance(numbers, at)
+                rare = np.flatnonzero(numbers[at] == 0)
+                if len(common):
+                    place = np.minimum(np.searchsorted(common, w.hashes[rare]), len(common) - 1)
+                    known = common[place] == w.hashes[rare]
+                    chance[rare[known]] += share[place[known]]
+                    rare = rare[~known]
+                total = np.concatenate([[0.0], np.cumsum(chance)])
+                row, n = piece.column("row"), len(rare)
+                # the texts' own rows match no word; their numbers only spread them
+                columns = [row, piece.column("key"), pa.array(np.diff(w.first)), pa.array(total[w.first[1:]] - total[w.first[:-1]]), row, pa.array(np.zeros(piece.num_rows, bool))]
+                yield pa.RecordBatch.from_arrays(columns, kind.names)
+                text_row = row.to_numpy()[np.searchsorted(w.first, rare, "right") - 1]
+                columns = [pa.array(text_row), pa.nulls(n, piece.column("key").type), pa.array(np.zeros(n, np.int64)), pa.array(np.zeros(n)), pa.array(w.hashes[rare].view(np.int64)), pa.array(np.ones(n, bool))]
+                yield pa.RecordBatch.from_arrays(columns, kind.names)
+
+    scored = rows.mapInArrow(run, kind).join(others.withColumn("open", F.lit(True)), ["word", "open"], "left")
+    chance = F.col("log_likelihood") + F.when(F.col("open"), F.coalesce("share", F.lit(unseen))).otherwise(0.0)
+    whole = scored.groupBy("row").agg(F.first("key", ignorenulls=True).alias(key), F.sum("n_words").alias("n_words"), F.sum(chance).alias("log_likelihood"))
+    return whole.select(key, "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("per_word"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,21 @@ def test_held_out_text_scores_above_shuffled_text(spark):
     assert found[1002].n_words == 1 and found[1003].n_words == 200_000
 
 
+@pytest.mark.parametrize("common", [1, 1 << 18])
+def test_rare_words_divide_the_shared_outcome_by_their_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(pl, "COMMON", common)
+    # made-up text: three frequent words, "seldom" three times and "once" one time
+    docs = spark.createDataFrame([(k, "a b c " * 50 + ("seldom" if k < 3 else "once")) for k in range(4)], "doc_id long, text string")
+    fitted = pl.fit(docs, vocabulary=3)
+    tests = [(1, "a b seldom c a"), (2, "a b once c a"), (3, "a b qzxv c a"), (4, "a b c"), (None, "qzxv once")]
+    found = {r.doc_id: r for r in pl.score(spark.createDataFrame(tests, "doc_id long, text string"), fitted).collect()}
+    assert [found[k].n_words for k in (1, 2, 3, 4, None)] == [5, 5, 5, 3, 2]
+    assert found[1].log_likelihood - found[2].log_likelihood == pytest.approx(np.log(4 / 2), abs=1e-5)
+    assert found[2].log_likelihood - found[3].log_likelihood == pytest.approx(np.log(2 / 1), abs=1e-5)
+    numbers, at, _ = pl.numbered(fitted.model, pa.array(["a b once c a"]))
+    assert found[2].log_likelihood == pytest.approx(fitted.model.log_chance(numbers, at).sum() + np.log(2 / (4 + 2 + 1)), abs=1e-5)
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert [r.n_words for r in pl.score(docs, pl.fit(docs)).collect()] == [0]

@@ -34,7 +34,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "t
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element; `hash` covers its tag, its text and its children."""
+    """An open or closed element; `hash` covers its tag, its text and its children. One `around` a marked article is no template."""
 
     tag: str
     parent: int
@@ -42,6 +42,7 @@ class Element:
     article: bool
     parts: list = field(default_factory=list)
     hash: int = 0
+    around: bool = False
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -98,6 +99,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if attributes and not beside and tag not in ("html", "body"):
             beside = any(not BESIDE.isdisjoint(re.split(r"[^a-z]+", name.lower())) for name in NAMES.findall(attributes))
         elements.append(Element(tag, stack[-1], beside, parent.article or tag in ("article", "main")))
+        if tag in ("article", "main") and not beside:
+            for k in stack:
+                elements[k].around = True
         stack.append(len(elements) - 1)
         if tag in RAW and not attributes.endswith("/"):
             stop = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
@@ -110,15 +114,15 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
 
 def site_subtrees(elements: list[Element]) -> list[int]:
-    """Distinct hashes of the block elements that may be part of a template: those outside the article, if the page marks one."""
-    return sorted({e.hash for e in elements[1:] if e.parts and not e.article and e.tag not in INLINE and e.tag not in ("html", "body")})
+    """Distinct hashes of the block elements that may be part of a template: those outside the article and not around it, if the page marks one."""
+    return sorted({e.hash for e in elements[1:] if e.parts and not e.article and not e.around and e.tag not in INLINE and e.tag not in ("html", "body")})
 
 
 def main_text(elements: list[Element], blocks: list[tuple[int, str]], templates: frozenset[int]) -> str:
     """The blocks under no template subtree and beside no article, one on a line."""
     dropped = [False] * len(elements)
     for k, e in enumerate(elements[1:], 1):
-        dropped[k] = dropped[e.parent] or e.beside or not e.article and e.hash in templates
+        dropped[k] = dropped[e.parent] or e.beside or not e.article and not e.around and e.hash in templates
     marked = any(e.article and not e.beside for e in elements)
     return "\n".join(text for k, text in blocks if not dropped[k] and (elements[k].article or not marked))
 

@@ -37,3 +37,10 @@ def test_subtrees_on_many_pages_of_a_site_go(spark):
     assert all(found[200 + k][1] == f"shared words\n{k}" for k in range(12))
     assert found[300] == (None, "") and found[301] == ("no address", "t") and len(found[302][1]) == 249_999
     assert pages.extract_articles(frame.limit(0)).count() == 0
+
+
+def test_copied_articles_stay_in_their_wrappers(spark):
+    # made-up pages: one article in a wrapper, copied to pages with different menus
+    rows = [(k, f"http://one.example/{k}", f"<p>menu {k}</p><div id=content><article><p>copied story</p></article></div>") for k in range(12)]
+    found = pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["copied story"] * 12

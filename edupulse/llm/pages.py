@@ -7,11 +7,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from edupulse.llm.tables import saved
+
 #: A comment or declaration, or a tag with its attributes; the last may be cut off at the end of the page.
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z))""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -128,29 +131,39 @@ def main_text(elements: list[Element], blocks: list[tuple[int, str]], templates:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subtrees of each page, combined with its site; the site alone stands for all its pages."""
     for batch in batches:
         own, body = [], []
-        for page in batch.column("html").to_pylist():
+        for page, site in zip(batch.column("html").to_pylist(), batch.column("site").to_pylist(), strict=True):
             elements, blocks = parse(page or "")
-            own.append(site_subtrees(elements))
+            own.append(np.array([0, *site_subtrees(elements)], np.int64) ^ site)
             body.append(xxh3_64_intdigest("\n".join(t for _, t in blocks)) >> 1)
-        yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("site"), pa.array(body, pa.int64()), pa.array(own, pa.list_(pa.int64()))], ["page", "site", "body", "subtrees"])
+        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(body, pa.int64()), pa.array(own, pa.list_(pa.int64()))], ["page", "body", "subtrees"])
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for page, templates in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist(), strict=True):
-            texts.append(main_text(*parse(page or ""), frozenset(templates or ())))
-        yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("url"), pa.array(texts, pa.string())], ["page", "url", "text"])
+def _extract(share: float):
+    """A function that makes the text of each page, given how many pages of its site have each of its subtrees."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for page, site, found in zip(*(batch.column(c).to_pylist() for c in ("html", "site", "found")), strict=True):
+                count = {f["subtree"] ^ site: f["count"] for f in found or ()}
+                least = share * count.pop(0, 0)
+                texts.append(main_text(*parse(page or ""), frozenset(s for s, n in count.items() if n >= least)))
+            yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("url"), pa.array(texts, pa.string())], ["page", "url", "text"])
+
+    return run
 
 
-def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 10) -> DataFrame:
+def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 10, min_share: float = 0.25) -> DataFrame:
     """Main text of every page: (page_id, url, text), with an empty text where there is none.
 
     1. Each page's element subtrees are hashed by tag, text and children.
-    2. A subtree found on `min_pages` different pages of a host is part of its template; pages
-       with equal text count once, so copies of one page are no template.
+    2. A subtree found on `min_pages` different pages of a host, and on `min_share` of all its
+       different pages, is part of its template: on a large host, paragraphs and headings of
+       articles recur on many pages, but on a small share of them. Pages with equal text count
+       once, so copies of one page are no template.
     3. Template subtrees are deleted, as are elements that by tag, class, id or role hold
        menus, headers, footers, sidebars, notices, adverts, forms, scripts or comments.
        Where a page marks its article (`article`, `main`), the article alone is kept, and
@@ -160,14 +173,15 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     html is an empty page; pages without a readable host are counted together. Keys should
     be unique; other columns are not read.
     """
-    rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"))
-    site = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/?#]*//([^/?#]*)", 1))
+    site = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/?#]*//([^/?#]*)", 1)))
+    rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), site.alias("site"), F.col(html).alias("html"))
     kind = dict(rows.dtypes)["page"]
-    found = rows.select("page", site.alias("site"), "html").mapInArrow(_subtrees, f"page {kind}, site string, body long, subtrees array<long>")
-    each = found.select("page", "site", "body", F.explode("subtrees").alias("subtree"))
-    templates = each.groupBy("site", "subtree", "body").agg(F.lit(1)).groupBy("site", "subtree").count().where(F.col("count") >= min_pages).select("site", "subtree")
-    own = each.join(templates, ["site", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
-    return rows.join(own, "page", "left").select("page", "url", "html", "templates").mapInArrow(_extract, f"page {kind}, url string, text string").withColumnRenamed("page", key)
+    found = rows.select("page", "site", "html").mapInArrow(_subtrees, f"page {kind}, body long, subtrees array<long>")
+    each = found.select("page", "body", F.explode("subtrees").alias("subtree"))
+    # kept as a table, whose size tells whether the pages' subtrees must be dealt out to look them up
+    frequent = saved(each.groupBy("subtree", "body").agg(F.lit(1)).groupBy("subtree").count().where(F.col("count") >= min_pages))
+    own = each.join(frequent, "subtree").groupBy("page").agg(F.collect_set(F.struct("subtree", "count")).alias("found"))
+    return rows.join(own, "page", "left").select("page", "url", "site", "html", "found").mapInArrow(_extract(min_share), f"page {kind}, url string, text string").withColumnRenamed("page", key)
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

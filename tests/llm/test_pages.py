@@ -44,3 +44,10 @@ def test_copied_articles_stay_in_their_wrappers(spark):
     rows = [(k, f"http://one.example/{k}", f"<p>menu {k}</p><div id=content><article><p>copied story</p></article></div>") for k in range(12)]
     found = pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in found] == ["copied story"] * 12
+
+
+def test_paragraphs_on_a_small_share_of_a_large_site_stay(spark):
+    # made-up pages: a box on all 60 pages of a site, and a paragraph on 12 of them
+    rows = [(k, f"http://one.example/{k}", "<div><p>Follow us!</p></div>" + "<p>quoted words</p>" * (k < 12) + f"<p>story {k}</p>") for k in range(60)]
+    found = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "quoted words\n" * (k < 12) + f"story {k}" for k in range(60)}

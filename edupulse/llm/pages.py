@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +36,15 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "t
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element; `hash` covers its tag, its text and its children. One `around` a marked article is no template."""
+    """An open or closed element; `hash` covers its tag, its text and its children. One `around` a marked article is no template.
+
+    `article` is the number of the innermost marked article (`article`, `main`) that holds the element or is it, or 0.
+    """
 
     tag: str
     parent: int
     beside: bool
-    article: bool
+    article: int
     parts: list = field(default_factory=list)
     hash: int = 0
     around: bool = False
@@ -50,7 +52,7 @@ class Element:
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """All elements of a page, and its blocks of text in order, each with the element it began in."""
-    elements = [Element("", -1, False, False)]
+    elements = [Element("", -1, False, 0)]
     stack, blocks, text, owner = [0], [], [], 0
 
     def flush() -> None:
@@ -101,7 +103,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         beside = parent.beside or tag in ASIDE or tag == "header" and not parent.article
         if attributes and not beside and tag not in ("html", "body"):
             beside = any(not BESIDE.isdisjoint(re.split(r"[^a-z]+", name.lower())) for name in NAMES.findall(attributes))
-        elements.append(Element(tag, stack[-1], beside, parent.article or tag in ("article", "main")))
+        elements.append(Element(tag, stack[-1], beside, len(elements) if tag in ("article", "main") else parent.article))
         if tag in ("article", "main") and not beside:
             for k in stack:
                 elements[k].around = True
@@ -116,29 +118,58 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return elements, blocks
 
 
-def site_subtrees(elements: list[Element]) -> list[int]:
-    """Distinct hashes of the block elements that may be part of a template: those outside the article and not around it, if the page marks one."""
-    return sorted({e.hash for e in elements[1:] if e.parts and not e.article and not e.around and e.tag not in INLINE and e.tag not in ("html", "body")})
+def site_subtrees(elements: list[Element], blocks: list[tuple[int, str]]) -> dict[int, int]:
+    """Hashes of the elements that may be part of a template, each with a hash of the text it counts once for.
+
+    That is the text of the article around it, or of the page outside articles. Only the
+    nearest block element of each block of text is listed: where a larger subtree recurs, so
+    do those in it. Marked articles and what is around them are left out.
+    """
+    inside: dict[int, list[str]] = {0: [text for _, text in blocks]}
+    for k, text in blocks:
+        article = 0 if elements[k].beside else elements[k].article
+        while article:
+            inside.setdefault(article, []).append(text)
+            article = elements[elements[article].parent].article
+    counted = {article: xxh3_64_intdigest("\n".join(texts)) >> 1 for article, texts in inside.items()}
+    found: dict[int, int] = {}
+    for k, _ in blocks:
+        while elements[k].tag in INLINE:
+            k = elements[k].parent
+        e = elements[k]
+        if not e.around and e.tag not in ("", "html", "body", "article", "main"):
+            once = counted.get(e.article, counted[0])
+            found[e.hash] = min(found.get(e.hash, once), once)
+    return found
 
 
 def main_text(elements: list[Element], blocks: list[tuple[int, str]], templates: frozenset[int]) -> str:
-    """The blocks under no template subtree and beside no article, one on a line."""
-    dropped = [False] * len(elements)
+    """The blocks under no template subtree and beside no article, one on a line.
+
+    Where template subtrees make up half of a marked article or more, it is one of many near copies and stays whole.
+    """
+    repeated = [False] * len(elements)
     for k, e in enumerate(elements[1:], 1):
-        dropped[k] = dropped[e.parent] or e.beside or not e.article and not e.around and e.hash in templates
-    marked = any(e.article and not e.beside for e in elements)
-    return "\n".join(text for k, text in blocks if not dropped[k] and (elements[k].article or not marked))
+        repeated[k] = repeated[e.parent] or not e.around and e.hash in templates
+    left = [(k, text) for k, text in blocks if not elements[k].beside]
+    if any(e.article and not e.beside for e in elements):
+        left = [(k, text) for k, text in left if elements[k].article]
+        if 2 * sum(len(text) for k, text in left if repeated[k]) >= sum(len(text) for _, text in left):
+            return "\n".join(text for _, text in left)
+    return "\n".join(text for k, text in left if not repeated[k])
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The subtrees of each page, combined with its site; the site alone stands for all its pages."""
+    """Each page's subtrees, combined with its site, and the texts they count for; the site alone stands for all its pages."""
     for batch in batches:
-        own, body = [], []
-        for page, site in zip(batch.column("html").to_pylist(), batch.column("site").to_pylist(), strict=True):
+        pages, keys, once = [], [], []
+        for k, (page, site) in enumerate(zip(batch.column("html").to_pylist(), batch.column("site").to_pylist(), strict=True)):
             elements, blocks = parse(page or "")
-            own.append(np.array([0, *site_subtrees(elements)], np.int64) ^ site)
-            body.append(xxh3_64_intdigest("\n".join(t for _, t in blocks)) >> 1)
-        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(body, pa.int64()), pa.array(own, pa.list_(pa.int64()))], ["page", "body", "subtrees"])
+            found = {0: xxh3_64_intdigest("\n".join(t for _, t in blocks)) >> 1} | site_subtrees(elements, blocks)
+            pages += [k] * len(found)
+            keys += [subtree ^ site for subtree in found]
+            once += found.values()
+        yield pa.RecordBatch.from_arrays([batch.column("page").take(pa.array(pages, pa.int64())), pa.array(keys, pa.int64()), pa.array(once, pa.int64())], ["page", "subtree", "once"])
 
 
 def _extract(share: float):
@@ -159,15 +190,16 @@ def _extract(share: float):
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 10, min_share: float = 0.25) -> DataFrame:
     """Main text of every page: (page_id, url, text), with an empty text where there is none.
 
-    1. Each page's element subtrees are hashed by tag, text and children.
+    1. Each page's element subtrees are hashed by tag, text and children, inside marked
+       articles (`article`, `main`) as well as outside.
     2. A subtree found on `min_pages` different pages of a host, and on `min_share` of all its
        different pages, is part of its template: on a large host, paragraphs and headings of
        articles recur on many pages, but on a small share of them. Pages with equal text count
-       once, so copies of one page are no template.
+       once, and so do marked articles with equal text, so copies are no template.
     3. Template subtrees are deleted, as are elements that by tag, class, id or role hold
        menus, headers, footers, sidebars, notices, adverts, forms, scripts or comments.
-       Where a page marks its article (`article`, `main`), the article alone is kept, and
-       nothing in it is taken for a template: articles may be copied.
+       Where a page marks its article, the article alone is kept. One that is half template or
+       more stays whole: it is a near copy of many others.
 
     White space within a block becomes one space; blocks stand on lines of their own. Null
     html is an empty page; pages without a readable host are counted together. Keys should
@@ -176,10 +208,9 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     site = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/?#]*//([^/?#]*)", 1)))
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), site.alias("site"), F.col(html).alias("html"))
     kind = dict(rows.dtypes)["page"]
-    found = rows.select("page", "site", "html").mapInArrow(_subtrees, f"page {kind}, body long, subtrees array<long>")
-    each = found.select("page", "body", F.explode("subtrees").alias("subtree"))
+    each = rows.select("page", "site", "html").mapInArrow(_subtrees, f"page {kind}, subtree long, once long")
     # kept as a table, whose size tells whether the pages' subtrees must be dealt out to look them up
-    frequent = saved(each.groupBy("subtree", "body").agg(F.lit(1)).groupBy("subtree").count().where(F.col("count") >= min_pages))
+    frequent = saved(each.groupBy("subtree", "once").agg(F.lit(1)).groupBy("subtree").count().where(F.col("count") >= min_pages))
     own = each.join(frequent, "subtree").groupBy("page").agg(F.collect_set(F.struct("subtree", "count")).alias("found"))
     return rows.join(own, "page", "left").select("page", "url", "site", "html", "found").mapInArrow(_extract(min_share), f"page {kind}, url string, text string").withColumnRenamed("page", key)
 

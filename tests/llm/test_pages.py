@@ -51,3 +51,15 @@ def test_paragraphs_on_a_small_share_of_a_large_site_stay(spark):
     rows = [(k, f"http://one.example/{k}", "<div><p>Follow us!</p></div>" + "<p>quoted words</p>" * (k < 12) + f"<p>story {k}</p>") for k in range(60)]
     found = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: "quoted words\n" * (k < 12) + f"story {k}" for k in range(60)}
+
+
+def test_site_notices_inside_marked_articles_go_and_copies_stay(spark):
+    # made-up pages: a notice without a telling class in every article of one site; copies and near copies on others
+    notice = "<div><p>Read us daily</p></div>"
+    rows = [(k, f"http://one.example/{k}", f"<main>{notice}<article><p>a long story of its own, number {k}</p>{notice}</article></main>") for k in range(12)]
+    rows += [(100 + k, f"http://two.example/{k}", f"<p>menu {k}</p><main><article><p>copied story</p><p>its end</p></article></main>") for k in range(12)]
+    rows += [(200 + k, f"http://three.example/{k}", f"<article><p>a story with a changed end</p><p>end {k}</p></article>") for k in range(12)]
+    found = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"a long story of its own, number {k}" for k in range(12))
+    assert all(found[100 + k] == "copied story\nits end" for k in range(12))
+    assert all(found[200 + k] == f"a story with a changed end\nend {k}" for k in range(12))

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,6 +24,22 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """`df`, kept, with the `index` of each row within its non-null `group`, from 0, and the group's `size`.
+
+    Rows are dealt out by ranges of group and order; each task sorts its own range, and only
+    the ranges' row counts are summed up to tell where each one begins.
+    """
+    ways = [group, *order]
+    kept = saved(df.repartitionByRange(*ways).sortWithinPartitions(*ways).withColumn("_row", F.monotonically_increasing_id()))
+    kept = kept.withColumn("_range", F.shiftright("_row", 33))
+    ranges = kept.groupBy(group, "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(group)
+    before = F.sum("_rows").over(whole.orderBy("_range")) - F.col("_rows")
+    ranges = ranges.select(group, "_range", "_first", before.alias("_before"), F.sum("_rows").over(whole).alias("size"))
+    return kept.join(ranges, [group, "_range"]).withColumn("index", F.col("_row") - F.col("_first") + F.col("_before")).drop("_row", "_range", "_first", "_before")
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """One table for each run of rows with an equal, non-null key in a sorted partition."""
     held: list[pa.RecordBatch] = []

@@ -17,6 +17,9 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 LETTER = np.zeros(256, bool)
 LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: All but ASCII white space.
+VISIBLE = np.ones(256, bool)
+VISIBLE[[32, *range(9, 14)]] = False
 
 
 class Words(NamedTuple):
@@ -56,11 +59,11 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][: n + 1]
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """All words. Without `lower`, hashes tell upper from lower case, and places are those in the texts as they are."""
+def words(texts: pa.Array, lower: bool = True, letters: np.ndarray = LETTER) -> Words:
+    """All words, which are runs of `letters`. Without `lower`, hashes tell upper from lower case, and places are those in the texts as they are."""
     data, at = text_bytes(pc.utf8_lower(texts) if lower else texts)
     letter = np.zeros(len(data) + 2, bool)
-    letter[1:-1] = LETTER[data]
+    letter[1:-1] = letters[data]
     edge = letter[1:] != letter[:-1]
     edge[at[1:-1]] |= letter[1:-1][np.minimum(at[1:-1], len(data) - 1)] if len(data) else False
     start = np.flatnonzero(edge[:-1] & letter[1:-1])

@@ -37,8 +37,7 @@ def test_one_vector_and_none(spark):
 
 def test_one_coordinate_narrows_near_copies_down():
     rng = np.random.default_rng(6)
-    x = rng.integers(-300, 300, (5000, 16))
-    x[7] = x[8]
+    x = rng.permuted(np.tile(rng.integers(-300, 300, 16), (5000, 1)), axis=1)  # all of one length
     bucket = products.Bucket(np.arange(5000), x, 6)
     q = x[7:8].astype(float)
     _, (listed,) = bucket.candidates(q, np.array([0.9999 * bucket.length[0] * np.linalg.norm(q)]))

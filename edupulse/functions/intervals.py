@@ -1,10 +1,6 @@
-"""Watched-range bookkeeping for one user and video, used by the streaming state.
+"""State functions over ranges: what a viewer has watched of a video, and which messages have been read.
 
-Ranges are closed ``[start, end]`` in video seconds, kept sorted and
-disjoint; ranges that overlap or touch are merged.
-
-:func:`progress_fold` builds the per-key state function of the video job.
-It is returned as a closure with every helper inside it, so Spark ships it
+Each builder returns a closure with every helper inside it, so Spark ships it
 to the Python workers by value and they need nothing of this package.
 """
 
@@ -14,53 +10,73 @@ from __future__ import annotations
 def progress_fold():
     """State function for ``applyInPandasWithState`` over (userid, cwareid, videoid).
 
-    State: merged ranges (as two int arrays) and the three running sums.
-    Each call folds one micro-batch of the key's plays in arrival order
-    (arrival_ts, partition, offset) and emits the key's absolute figures.
+    State: the merged ranges, the sum of play seconds, and the plays that own
+    a stretch of the video, each with its place in arrival order. A stretch
+    belongs to the earliest play that covers it, also where that play is read
+    in a later batch: ownership is worked out anew from the owners so far and
+    the batch. A play that owns nothing can never gain anything, so it is
+    forgotten, and there are never more owners than the video has seconds.
+    Each call emits the key's absolute figures; sums over 64 bits are null.
     """
+    from bisect import bisect_left, bisect_right
+
     import pandas as pd
 
-    def add_range(ranges, ps, pe):
-        covered = 0
-        lo, hi = ps, pe
-        out = []
-        placed = False
-        for s, e in ranges:
-            if e < ps:
-                out.append((s, e))
-            elif s > pe:
-                if not placed:
-                    out.append((lo, hi))
-                    placed = True
-                out.append((s, e))
-            else:
-                covered += max(0, min(e, pe) - max(s, ps))
-                lo, hi = min(lo, s), max(hi, e)
-        if not placed:
-            out.append((lo, hi))
-        return out, (pe - ps) - covered
+    def add_range(starts, ends, ps, pe):
+        """Merge ``[ps, pe]`` into sorted, disjoint ranges; return how much of it is new."""
+        lo, hi = bisect_left(ends, ps), bisect_right(starts, pe)
+        covered = sum(max(0, min(e, pe) - max(s, ps)) for s, e in zip(starts[lo:hi], ends[lo:hi]))
+        first, last = min([ps, *starts[lo : lo + 1]]) if lo < hi else ps, max([pe, *ends[hi - 1 : hi]]) if lo < hi else pe
+        starts[lo:hi], ends[lo:hi] = [first], [last]
+        return pe - ps - covered
+
+    def fold(key, batches, state):
+        starts, ends, total, *owners = state.get if state.exists else ([], [], "0", [], [], [], [], [], [])
+        starts, ends, total, owners = list(starts), list(ends), int(total), list(zip(*owners))
+        for plays in batches:
+            columns = (plays[c] for c in ("arrived", "partition", "offset", "ps", "pe", "ts", "te"))
+            for arrived, partition, offset, ps, pe, ts, te in zip(*columns):
+                wall = (int(te) - int(ts)) // 1000
+                total += wall
+                add_range(starts, ends, int(ps), int(pe))
+                owners.append((int(arrived), int(partition), int(offset), int(ps), int(pe), wall))
+        kept, effect, complete, seen_starts, seen_ends = [], 0, 0, [], []
+        for play in sorted(owners):
+            *_, ps, pe, wall = play
+            new = add_range(seen_starts, seen_ends, ps, pe) if pe > ps else 0
+            if new:
+                kept.append(play)
+                complete += new
+                effect += wall * new // (pe - ps)
+        state.update((starts, ends, str(total), *([p[n] for p in kept] for n in range(6))))
+        sums = {c: pd.array([v if abs(v) < 2**63 else None], "Int64") for c, v in (("totaltime", total), ("effecttime", effect), ("completetime", complete))}
+        ranges = ",".join(f"{s}-{e}" for s, e in zip(starts, ends))
+        yield pd.DataFrame({"userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], **sums, "play_interval": [ranges]})
+
+    return fold
+
+
+def unread_messages():
+    """State function for ``applyInPandasWithState`` over parts of a topic: the messages whose offset was not read before.
+
+    State: the offsets read so far as merged ranges. Offsets follow each
+    other, so a part that was read without gaps is one range.
+    """
+    import numpy as np
 
     def fold(key, batches, state):
-        if state.exists:
-            starts, ends, total, effect, complete = state.get
-            ranges = list(zip(starts, ends))
-        else:
-            ranges, total, effect, complete = [], 0, 0, 0
-        plays = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "partition", "offset"])
-        for ps, pe, ts, te in zip(plays["ps"], plays["pe"], plays["ts"], plays["te"]):
-            ps, pe, wall = int(ps), int(pe), (int(te) - int(ts)) // 1000
-            ranges, new = add_range(ranges, ps, pe)
-            total += wall
-            complete += new
-            if pe > ps:
-                effect += (wall * new) // (pe - ps)
-        state.update(([s for s, _ in ranges], [e for _, e in ranges], total, effect, complete))
-        yield pd.DataFrame(
-            {
-                "userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]],
-                "totaltime": [total], "effecttime": [effect], "completetime": [complete],
-                "play_interval": [",".join(f"{s}-{e}" for s, e in ranges)],
-            }
-        )
+        starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        for batch in batches:
+            batch = batch.drop_duplicates("offset")
+            offset = batch["offset"].to_numpy(np.int64)
+            at = np.searchsorted(starts, offset, "right") - 1
+            fresh = (at < 0) | (offset > np.append(ends, 0)[at])
+            yield batch[fresh].drop(columns="part", errors="ignore")
+            first, last = np.append(starts, offset[fresh]), np.append(ends, offset[fresh])
+            order = np.argsort(first)
+            first, last = first[order], last[order]
+            gap = np.flatnonzero(first[1:] > last[:-1] + 1)
+            starts, ends = first[np.append(0, gap + 1)][: len(first)], last[np.append(gap, len(last) - 1)]
+        state.update((starts.tolist(), ends.tolist()))
 
     return fold

@@ -194,3 +194,7 @@ def learner_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def wrong_questions(spark: SparkSession, base: str) -> DataFrame:
     return L.wrong_questions(clean_answers(spark, base))
+
+
+def tier_learning(spark: SparkSession, base: str) -> DataFrame:
+    return L.tier_learning(clean_answers(spark, base), member_history(spark, base))

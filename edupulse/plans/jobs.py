@@ -27,6 +27,7 @@ from edupulse.operators import difficulty as D
 from edupulse.operators import members as M
 from edupulse.operators import quiz as Q
 from edupulse.operators.cleaning import clean_table, rejected_lines
+from edupulse.operators.history import dimension_history
 from edupulse.plans import batch_queries as B
 from edupulse.sources import specs as S
 from edupulse.sources.export import ParquetTarget, export_reports
@@ -256,6 +257,19 @@ def quiz_clean_job(spark: SparkSession, base: str, days: Days = None) -> DataFra
     return clean_quiz_layer(spark, base, _fresh(spark), days)
 
 
+def dimension_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the quiz dimensions, build the history table of each, and count the versions of each period."""
+    wh = _fresh(spark)
+    run_clean(spark, base, wh, S.QUIZ_DIMENSION_LOGS, None, "rejected_dimension_lines")
+    counts = []
+    for spec in S.QUIZ_DIMENSION_LOGS:
+        history = f"{spec.table}_history"
+        wh.replace_days(dimension_history(*clean_tables(wh, spec)), history, None, ("dn",))
+        periods = wh.read(history).groupBy("dn", "start_time", "end_time").agg(F.count(F.lit(1)).alias("versions"))
+        counts.append(periods.select(F.lit(spec.table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def member_wide_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean, then build the wide member table and the history for every day."""
     wh = _fresh(spark)

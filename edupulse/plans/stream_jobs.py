@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edupulse.sources.raw import TOPICS, read_ip_ranges
+from edupulse.sources.archive import merge_archive, read_archive
+from edupulse.sources.raw import TOPICS, read_ip_ranges, read_messages
 from edupulse.sources.warehouse import Warehouse, new_run_folder
 from edupulse.streaming import jobs as SJ
-from edupulse.streaming.topics import read_landed_messages
+from edupulse.streaming.topics import read_landed_messages, read_topic_files
 
 DRAIN = {"availableNow": True}
 
@@ -52,6 +54,13 @@ def signup_conversion_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return SJ.read_signup_conversion(out)
 
 
+def visit_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_folder(spark, "visit-stream")
+    out = Warehouse(spark, f"{root}/out")
+    SJ.await_all([SJ.visit_stream_job(read_landed_messages(spark, base, "page_msgs"), out, f"{root}/checkpoints", DRAIN)])
+    return SJ.read_visits(out)
+
+
 def video_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root, msgs = new_run_folder(spark, "video-stream"), read_landed_messages(spark, base, "play_msgs")
     out = Warehouse(spark, f"{root}/out")
@@ -66,6 +75,19 @@ def video_stream_job(spark: SparkSession, base: str) -> DataFrame:
 def raw_archive_job(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_folder(spark, "raw-archive")
     topics = {topic: read_landed_messages(spark, base, table) for table, topic in TOPICS.items()}
-    q = SJ.raw_archive_job(topics, f"{root}/archive", f"{root}/checkpoints", DRAIN)
-    SJ.await_all([q])
-    return SJ.read_archive(spark, f"{root}/archive")
+    SJ.await_all([SJ.raw_archive_job(topics, f"{root}/archive", f"{root}/checkpoints", DRAIN)])
+    return read_archive(spark, f"{root}/archive")
+
+
+def archive_compaction_job(spark: SparkSession, base: str, batches: int = 6) -> DataFrame:
+    """Messages and bytes per topic, read back from an archive that was written in many batches and then merged."""
+    root = new_run_folder(spark, "archive-compaction")
+    topics = {}
+    for table, topic in TOPICS.items():
+        # the landed messages arrive as so many segments
+        read_messages(spark, base, table).repartition(batches).write.parquet(f"{root}/{table}")
+        topics[topic] = read_topic_files(spark, f"{root}/{table}")
+    SJ.await_all([SJ.raw_archive_job(topics, f"{root}/archive", f"{root}/checkpoints", DRAIN)])
+    merge_archive(spark, f"{root}/archive")
+    sizes = F.sum(F.octet_length("value")).cast("bigint")
+    return read_archive(spark, f"{root}/archive").groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), sizes.alias("value_bytes"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edupulse.operators import accounts
 from edupulse.operators import geo as G
 from edupulse.operators import mastery as MA
 from edupulse.operators import pages as P
@@ -164,3 +165,7 @@ def video_audience(spark: SparkSession, base: str) -> DataFrame:
 
 def course_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return VI.recommendations(_plays(spark, base))
+
+
+def shared_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.shared_accounts(VI.parse_plays(read_messages(spark, base, "play_msgs")))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +29,10 @@ from edupulse.operators import mastery as MA
 from edupulse.operators import pages as P
 from edupulse.operators import registrations as R
 from edupulse.operators import video as VI
+from edupulse.operators import visits as VS
+from edupulse.sources.archive import archive_batch
 from edupulse.sources.warehouse import Warehouse
-from edupulse.streaming.topics import once_per_message
+from edupulse.streaming.topics import once_per_message, once_per_message_by_key
 
 BATCH_INTERVAL = {"processingTime": "3 seconds"}
 
@@ -239,6 +241,23 @@ def read_signup_conversion(out: Warehouse) -> DataFrame:
     return C.signup_conversion(signups, out.read_log(SIGNUP_VISITS, T.StructType.fromDDL(_VISIT)))
 
 
+# Visits -----------------------------------------------------------------------------
+
+VISIT_PARTS = "visit_parts"
+_VIEW = "struct<arrival_ts: timestamp, partition: int, offset: bigint, page_id: int>"
+
+
+def visit_stream_job(messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL) -> StreamingQuery:
+    """Keep each batch's page views as parts of visits; :func:`read_visits` joins them, in whatever order they came."""
+    views = P.parse_page_views(once_per_message(messages), dedupe=False)
+    return _start(views, "visits", checkpoints, trigger, "append", lambda batch, batch_id: out.write_batch(VS.visit_parts(batch), VISIT_PARTS, batch_id))
+
+
+def read_visits(out: Warehouse) -> DataFrame:
+    """All visits so far, those still open included."""
+    return VS.visits(out.read_log(VISIT_PARTS, T.StructType.fromDDL(f"uid string, first {_VIEW}, last {_VIEW}, views bigint")))
+
+
 # Video watch time ------------------------------------------------------------------
 
 PLAY_TOTAL_TABLES = {
@@ -262,14 +281,10 @@ _PROGRESS_OUT = T.StructType(
         T.StructField("play_interval", T.StringType()),
     ]
 )
-_PROGRESS_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.IntegerType())),
-        T.StructField("ends", T.ArrayType(T.IntegerType())),
-        T.StructField("totaltime", T.LongType()),
-        T.StructField("effecttime", T.LongType()),
-        T.StructField("completetime", T.LongType()),
-    ]
+# Merged ranges and total, then the plays that own a stretch: place in arrival order, range and seconds.
+_PROGRESS_STATE = (
+    "starts array<int>, ends array<int>, totaltime string, "
+    "arrived array<long>, partition array<int>, offset array<long>, ps array<int>, pe array<int>, wall array<long>"
 )
 
 
@@ -279,9 +294,10 @@ def video_stream_job(
     """Play seconds per chapter, courseware, tutoring type, platform and subject, and per-user progress.
 
     The five totals share one stateful aggregation over (dimension, value)
-    pairs. Progress keeps each user's merged ranges of a video as state
-    (bounded by the video's length) and credits each stretch once, to the
-    first play that covers it. Rejected plays are written apart. With
+    pairs. Progress keeps each user's merged ranges of a video as state, and
+    the plays that own a stretch (both bounded by the video's length). Each
+    stretch counts for the play that arrived first, in whatever order
+    batches bring them. Rejected plays are written apart. With
     ``db`` the absolute figures are also upserted into the database.
     """
     deduped = once_per_message(messages)
@@ -305,7 +321,7 @@ def video_stream_job(
         finally:
             batch.unpersist()
 
-    progress = plays.groupBy(*VI.VIDEO_KEY).applyInPandasWithState(
+    progress = VI.parse_plays(once_per_message_by_key(messages), dedupe=False).withColumn("arrived", F.unix_micros("arrival_ts")).drop("arrival_ts").groupBy(*VI.VIDEO_KEY).applyInPandasWithState(
         progress_fold(), _PROGRESS_OUT, _PROGRESS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -335,43 +351,20 @@ def video_stream_job(
 
 # Raw archive -------------------------------------------------------------------------
 
-# Ends a message in the archive: the record separator, which JSON and tabbed text never hold bare.
-ARCHIVE_END = "\x1e\n"
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived messages with their topic and processing day."""
-    rows = spark.read.option("lineSep", ARCHIVE_END).text(path)
-    return rows.select("topic", F.col("dt").cast("string").alias("dt"), "value")
-
-
 def raw_archive_job(
     topics: dict[str, DataFrame], path: str, checkpoints: str, trigger: dict = BATCH_INTERVAL
 ) -> StreamingQuery:
-    """Every message value as Snappy-compressed text under ``topic=<name>/dt=<processing day>``.
+    """Every message value as Snappy-compressed text, by topic and processing day.
 
-    Redeliveries are dropped; null values are skipped, empty ones kept.
-    Files are only ever added, and the checkpoint resumes after a restart.
-    Messages end in ARCHIVE_END, so that line breaks within them stay; read
-    the files with :func:`read_archive`.
+    Redeliveries are dropped; null values are skipped, empty ones kept. The
+    checkpoint resumes after a restart, and a batch that is replayed replaces
+    itself. Read the files with :func:`edupulse.sources.archive.read_archive`;
+    :func:`edupulse.sources.archive.merge_archive` joins small ones.
     """
-    parts = [
-        once_per_message(df).where(F.col("value").isNotNull()).select(F.lit(name).alias("topic"), "value")
-        for name, df in topics.items()
-    ]
-    union = reduce(DataFrame.unionByName, parts).withColumn("dt", F.date_format(F.current_timestamp(), "yyyyMMdd"))
-    return (
-        union.select("value", "topic", "dt")
-        .writeStream.queryName("raw_archive")
-        .format("text")
-        .option("compression", "snappy")
-        .option("lineSep", ARCHIVE_END)
-        .option("path", path)
-        .option("checkpointLocation", f"{checkpoints.rstrip('/')}/raw_archive")
-        .partitionBy("topic", "dt")
-        .trigger(**trigger)
-        .start()
-    )
+    every = reduce(DataFrame.unionByName, (df.withColumn("topic", F.lit(name)) for name, df in topics.items()))
+    values = once_per_message(every).where(F.col("value").isNotNull()).select("topic", "value")
+    dated = values.withColumn("dt", F.date_format(F.current_timestamp(), "yyyyMMdd"))
+    return _start(dated, "raw_archive", checkpoints, trigger, "append", lambda batch, batch_id: archive_batch(batch, path, batch_id))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from edupulse.functions.intervals import unread_messages
 from edupulse.sources.raw import MESSAGE_SCHEMA, table_path
 from edupulse.sources.warehouse import is_folder
 
@@ -54,10 +56,26 @@ def read_kafka(
     )
 
 
+#: Offsets of one partition that share a state; a part read without gaps is kept as one range.
+PART = 1_000_000
+
+
 def once_per_message(messages: DataFrame) -> DataFrame:
     """Drop redeliveries of a (partition, offset), however late a message or its copy arrives.
 
-    The state keeps one small key for each message, so that nothing is ever
-    taken for a copy or dropped as late; keep it in RocksDB on a cluster.
+    With a column ``topic``, partitions of different topics are told apart.
+    The state holds ranges of offsets, not messages: a million consecutive
+    ones are a single range, so it stays small however long the stream runs.
     """
+    # times travel as numbers, which no time zone can change
+    names = [c for c in ("topic", "partition") if c in messages.columns]
+    rows = messages.select(*names, "offset", F.unix_micros("arrival_ts").alias("arrived"), "value", F.floor(F.col("offset") / PART).alias("part"))
+    fresh = rows.groupBy(*names, "part").applyInPandasWithState(
+        unread_messages(), rows.drop("part").schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout
+    )
+    return fresh.select(*names, "offset", F.timestamp_micros("arrived").alias("arrival_ts"), "value")
+
+
+def once_per_message_by_key(messages: DataFrame) -> DataFrame:
+    """The same with a small key kept for each message, for queries with a custom state of their own: Spark allows one per query."""
     return messages.dropDuplicates(["partition", "offset"])

@@ -2,14 +2,18 @@ import json
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 from conftest import rows
 from pyspark.sql import types as T
 
+from edupulse.functions.intervals import unread_messages
 from edupulse.operators import mastery as MA
 from edupulse.operators import registrations as R
 from edupulse.operators import video as VI
 from edupulse.operators import geo as G
 from edupulse.operators import pages as P
+from edupulse.sources import archive
+from edupulse.sources.archive import merge_archive, read_archive
 from edupulse.sources.warehouse import Warehouse
 from edupulse.streaming import jobs as SJ
 from edupulse.streaming.topics import MESSAGE_SCHEMA, read_topic_files
@@ -128,7 +132,7 @@ def test_raw_archive_keeps_every_message_once(spark, tmp_path):
         write_segment(spark, topic, seg)
     path = str(tmp_path / "archive")
     SJ.await_all([SJ.raw_archive_job({"qz_log": read_topic_files(spark, topic)}, path, str(tmp_path / "ck"), DRAIN)])
-    found = SJ.read_archive(spark, path).collect()
+    found = read_archive(spark, path).collect()
     assert sorted(r.value for r in found) == sorted(v for v in values if v is not None)
     assert {r.topic for r in found} == {"qz_log"}
 
@@ -214,3 +218,65 @@ def test_console_sink_prints_each_batch(spark, tmp_path):
     query = SJ.console_sink(totals, "shown", str(tmp_path / "ck"), DRAIN)
     SJ.await_all([query])
     assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming.ConsoleTable")
+
+
+def test_video_progress_does_not_depend_on_the_order_of_batches(spark, tmp_path):
+    rnd = random.Random(6)
+
+    def play(i):
+        ps = rnd.randint(0, 60)
+        return json.dumps({"uid": i % 2, "cwareid": 1, "videoid": 1, "ts": 0, "te": rnd.randint(0, 90_000), "ps": ps, "pe": ps + rnd.randint(0, 30)})
+
+    on_time = [(0, i, T0 + timedelta(hours=1, seconds=i), play(i)) for i in range(40)]
+    behind = [(1, i, T0 + timedelta(seconds=i), play(i)) for i in range(40)]
+    segments = [on_time[:20], on_time[20:], behind[30:] + behind[:10], behind[10:30] + behind[:5]]
+    out, every = run_in_two_legs(spark, tmp_path, segments, lambda src, o, c: SJ.video_stream_job(src, o, c, DRAIN))
+    expected = VI.video_progress(VI.parse_plays(every))
+    assert rows(out.read_latest(SJ.VIDEO_DETAIL, VI.VIDEO_KEY, expected.schema), VI.VIDEO_KEY) == rows(expected, VI.VIDEO_KEY)
+
+
+class KeptState:
+    """Stands in for the state that Spark keeps for a key."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_offsets_read_are_kept_as_ranges():
+    state, fold, rnd = KeptState(), unread_messages(), random.Random(8)
+    read = lambda offsets: [o for part in fold((0, 0), iter([pd.DataFrame({"offset": offsets})]), state) for o in part["offset"]]
+    for begin in range(0, 1_000_000, 100_000):
+        batch = list(range(begin, begin + 100_000))
+        rnd.shuffle(batch)
+        assert len(read(batch + batch[:50])) == 100_000
+    assert state.get == ([0], [999_999])
+    assert read([5, 999_999, 1_000_005, 1_000_005, 1_000_003]) == [1_000_005, 1_000_003] and read([1_000_004, 1_000_003]) == [1_000_004]
+    assert state.get == ([0, 1_000_003], [999_999, 1_000_005])
+
+
+def test_merging_the_archive_bounds_its_files_and_changes_no_message(spark, tmp_path):
+    path, expected = str(tmp_path / "archive"), []
+
+    def write(batch_id, n=3, day="20240304"):
+        rows = [(t, f"{batch_id}\n{k % 2}", day) for t in ("qz_log", "page_topic") for k in range(n)]
+        archive.archive_batch(spark.createDataFrame(rows, "topic string, value string, dt string").coalesce(1), path, batch_id)
+        expected.extend(rows)
+
+    def found():
+        return sorted((r.topic, r.value, r.dt) for r in read_archive(spark, path).collect())
+
+    assert found() == [] and merge_archive(spark, path) is None
+    for batch_id in range(12):
+        write(batch_id)
+    assert merge_archive(spark, path) == 10 and found() == sorted(expected)  # the newest batch may still be replayed
+    assert len(read_archive(spark, path).inputFiles()) == 2 * 2
+    assert merge_archive(spark, path) == 10 and found() == sorted(expected)
+    (tmp_path / "archive" / "part=merged-11-x" / "topic=qz_log" / "dt=20240304").mkdir(parents=True)  # a merge that failed half-way
+    assert found() == sorted(expected)
+    write(12, 0)
+    write(13, 2, "20240305")
+    write(14, 1, "20240305")
+    assert merge_archive(spark, path) == 13 and found() == sorted(expected)
+    assert len(read_archive(spark, path).inputFiles()) == 2 * 3

@@ -30,6 +30,12 @@ BESIDE = frozenset(
     "contentinfo footer masthead cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login search share sharing social related "
     "comment comments disqus replies respond".split()
 )
+#: Words that such a name may hold besides; any other word (`has-sidebar`, `how-to-search`) makes it tell something else.
+PLAIN = frozenset(
+    "area bar block bottom box button buttons card col column container content entry fixed form global group header holder icons inner item items "
+    "left link links list main media menu mobile outer page panel placeholder post posts primary right row secondary section site slot sticky strip text title toolbar top unit widget widgets wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the first kind ends where one of the second begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -50,6 +56,12 @@ class Element:
     around: bool = False
 
 
+def is_beside(name: str) -> bool:
+    """Whether a class, id or role as a whole names something beside the article, like `site-footer` or `ad box`."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if len(w) > 1}
+    return not BESIDE.isdisjoint(words) and words <= BESIDE | PLAIN
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """All elements of a page, and its blocks of text in order, each with the element it began in."""
     elements = [Element("", -1, False, 0)]
@@ -101,8 +113,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             close(len(stack) - 1)
             parent = elements[stack[-1]]
         beside = parent.beside or tag in ASIDE or tag == "header" and not parent.article
-        if attributes and not beside and tag not in ("html", "body"):
-            beside = any(not BESIDE.isdisjoint(re.split(r"[^a-z]+", name.lower())) for name in NAMES.findall(attributes))
+        if attributes and not beside and tag not in ("html", "body") and tag not in HEADINGS:
+            beside = any(is_beside(name) for names in NAMES.findall(attributes) for name in names.split())
         elements.append(Element(tag, stack[-1], beside, len(elements) if tag in ("article", "main") else parent.article))
         if tag in ("article", "main") and not beside:
             for k in stack:
@@ -146,17 +158,21 @@ def site_subtrees(elements: list[Element], blocks: list[tuple[int, str]]) -> dic
 def main_text(elements: list[Element], blocks: list[tuple[int, str]], templates: frozenset[int]) -> str:
     """The blocks under no template subtree and beside no article, one on a line.
 
-    Where template subtrees make up half of a marked article or more, it is one of many near copies and stays whole.
+    Within marked articles, templates go from the beginning and the end only, where site notices stand: what recurs
+    between, like the headings of a recipe, belongs to the article, and so does a heading at either end. Where
+    template subtrees make up half of it or more, it is one of many near copies and stays whole.
     """
     repeated = [False] * len(elements)
     for k, e in enumerate(elements[1:], 1):
         repeated[k] = repeated[e.parent] or not e.around and e.hash in templates
     left = [(k, text) for k, text in blocks if not elements[k].beside]
-    if any(e.article and not e.beside for e in elements):
-        left = [(k, text) for k, text in left if elements[k].article]
-        if 2 * sum(len(text) for k, text in left if repeated[k]) >= sum(len(text) for _, text in left):
-            return "\n".join(text for _, text in left)
-    return "\n".join(text for k, text in left if not repeated[k])
+    if not any(e.article and not e.beside for e in elements):
+        return "\n".join(text for k, text in left if not repeated[k])
+    left = [(k, text) for k, text in left if elements[k].article]
+    if 2 * sum(len(text) for k, text in left if repeated[k]) < sum(len(text) for _, text in left):
+        own = [n for n, (k, _) in enumerate(left) if not repeated[k] or elements[k].tag in HEADINGS and not repeated[elements[k].parent]]
+        left = left[own[0] : own[-1] + 1]
+    return "\n".join(text for _, text in left)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ from edupulse.llm.tables import runs, saved
 SAMPLE, PER_LIST, MOST_LISTS = 20_000, 100, 4096
 #: Neighbours of a centroid in the graph, centroids that a search keeps in sight, and those it leaves from at a time.
 LINKS, IN_SIGHT, STRIDE = 24, 64, 4
+#: Scores that agree in so many digits are ties.
+DIGITS = 14
 #: Vectors or queries of one list that meet in a task.
 PART = 1 << 14
 
@@ -126,9 +128,14 @@ def _score(k: int):
             for begin in range(0, len(q), 256):
                 some = q[begin : begin + 256]
                 rough = (x[some] @ x[v].T) / norm[v]
-                best = np.argpartition(-rough, min(k, len(v)) - 1, 1)[:, :k]
-                a, b = np.repeat(some, best.shape[1]), v[best.ravel()]
+                # all that are as near as the last one needed, give or take a rounding error, as ties go by id
+                least = np.partition(rough, -min(k, len(v)), 1)[:, -min(k, len(v))] - 1e-12 * norm[some]
+                row, column = np.nonzero(rough >= least[:, None])
+                a, b = some[row], v[column]
                 score = np.einsum("ij,ij->i", x[a], x[b]) / (norm[a] * norm[b])
+                order = np.lexsort((ids[b], -np.round(score, DIGITS), row))
+                nth = np.arange(len(row)) - np.searchsorted(row, row)
+                a, b, score = (c[order][nth < k] for c in (a, b, score))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(score)], ["query", "id", "score"])
 
     return run
@@ -182,9 +189,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
 
     together = dealt(posted, False).unionByName(dealt(probed, True)).repartition("task").sortWithinPartitions("task")
     scored = together.mapInArrow(_score(k + 1), "query long, id long, score double").groupBy("query", "id").agg(F.max("score").alias("score"))
-    best = scored.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))).where(F.col("n") <= k + 1)
+    best = scored.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.round("score", DIGITS).desc(), "id"))).where(F.col("n") <= k + 1)
     found = asked.join(best.select(F.col("query").alias("rep"), F.col("id").alias("near"), "score"), "rep").join(stands.withColumnRenamed("rep", "near"), "near").where("id != query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias("vec_id"), "score").where(F.col("rank") <= k)
 
 

@@ -17,6 +17,9 @@ from edupulse.llm import pages
         ("<style>p{}</style><!-- <p>no</p> --><p>yes</p><form><p>no</p></form>", "yes"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
         ("<article><header><h1>T</h1></header>t</article><header>site</header>", "T\nt"),
+        ('<div class="has-sidebar content"><article><p>story</article></div><div class="sidebar left">x</div>', "story"),
+        ('<div class="post no-sidebar"><p>story</div><div class="site-footer">x</div>', "story"),
+        ('<article><h2 id="how-to-search">How to</h2><section id="sharing-data"><p>data</section><div id="share-buttons">x</div></article>', "How to\ndata"),
     ],
 )
 def test_text_of_one_page(page, text):
@@ -63,3 +66,10 @@ def test_site_notices_inside_marked_articles_go_and_copies_stay(spark):
     assert all(found[k] == f"a long story of its own, number {k}" for k in range(12))
     assert all(found[100 + k] == "copied story\nits end" for k in range(12))
     assert all(found[200 + k] == f"a story with a changed end\nend {k}" for k in range(12))
+
+
+def test_headings_that_recur_in_the_articles_of_a_site_stay(spark):
+    # made-up pages: recipes with the same headings
+    rows = [(k, f"http://one.example/{k}", f"<article><h1>Dish {k}</h1><h2>Ingredients</h2><p>{k} eggs, flour and milk</p><h2>Method</h2><p>Stir for {k} minutes and bake</p></article>") for k in range(12)]
+    found = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Dish {k}\nIngredients\n{k} eggs, flour and milk\nMethod\nStir for {k} minutes and bake" for k in range(12)}

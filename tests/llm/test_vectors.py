@@ -43,3 +43,9 @@ def test_few_vectors_and_none(spark):
     found = vectors.nearest(frame, frame.where("vec_id = 0")).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
     assert vectors.nearest(frame.limit(0), frame).count() == 0
+
+
+def test_ties_between_vectors_of_one_direction_go_by_id(spark):
+    frame = spark.createDataFrame([(k, [3.0 * (k + 1), -1.0 * (k + 1), 0.7 * (k + 1)]) for k in range(20)], "vec_id long, embedding array<double>")
+    found = vectors.nearest(frame, frame.where("vec_id in (0, 3)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5, 0, 1, 2, 4, 5]

@@ -30,7 +30,7 @@ from edupulse.operators.cleaning import clean_table, rejected_lines
 from edupulse.operators.history import dimension_history
 from edupulse.plans import batch_queries as B
 from edupulse.sources import specs as S
-from edupulse.sources.export import ParquetTarget, export_reports
+from edupulse.sources.export import ParquetTarget, export_reports, report_text
 from edupulse.sources.logs import LogSpec
 from edupulse.sources.raw import line_tables, read_lines
 from edupulse.sources.warehouse import Warehouse, new_run_folder
@@ -221,9 +221,7 @@ def _write_reports(wh: Warehouse, reports: dict, source: DataFrame, days: Days)
     def write(name, build):
         wh.replace_days(build(source), name, days)
         # Tab-separated copy of the days run, from the saved table, for loaders that read text.
-        _of(wh.read(name), days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if days else "static").option(
-            "sep", "\t"
-        ).partitionBy("dt", "dn").csv(f"{wh.path(TEXT_EXPORT)}/{name}")
+        wh.replace_days(report_text(_of(wh.read(name), days)), f"{TEXT_EXPORT}/{name}", days, source="text", compression="none")
         return summarize(wh, name, days=days)
 
     return _union(_run_all([lambda n=n, b=b: write(n, b) for n, b in reports.items()]))

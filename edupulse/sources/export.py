@@ -14,22 +14,51 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edupulse.sources.warehouse import Warehouse
+from edupulse.sources.warehouse import Warehouse, path_exists
+
+
+# What a report's text writes for characters that would end a value or a row; a backslash itself is doubled.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+NULL = "\\N"
+
+
+def report_text(report: DataFrame) -> DataFrame:
+    """Each row as tab-separated text (``value``), with its ``dt`` and ``dn``; :func:`read_report_text` reads it back whole."""
+
+    def written(column: str) -> Column:
+        text = F.replace(F.col(column).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        for character, escape in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        return F.coalesce(text, F.lit(NULL))
+
+    return report.select(F.concat_ws("\t", *(written(c) for c in report.columns if c not in ("dt", "dn"))).alias("value"), "dt", "dn")
 
 
 def read_report_text(spark: SparkSession, path: str, schema: T.StructType, dt: str, dn: str) -> DataFrame:
-    """One day and site of a report kept as tab-separated UTF-8 text, with ``dt`` and ``dn`` added.
+    """One day and site of a report kept as tab-separated UTF-8 text, with ``dt`` and ``dn`` added; no rows where there is no text.
 
     ``path`` is the report's text folder (partitioned ``dt=.../dn=...``);
     ``schema`` lists the report's columns without ``dt`` and ``dn``.
     """
     part = f"{path.rstrip('/')}/dt={dt}/dn={dn}"
-    df = spark.read.schema(schema).option("sep", "\t").option("encoding", "UTF-8").csv(part)
-    return df.withColumn("dt", F.lit(dt)).withColumn("dn", F.lit(dn))
+    lines = spark.read.option("lineSep", "\n").text(part) if path_exists(spark, part) else spark.createDataFrame([], "value string")
+
+    def unescaped(text: Column) -> Column:
+        for character, escape in ESCAPES.items():
+            text = F.replace(text, F.lit(escape), F.lit(character))
+        return text
+
+    def value(n: int, field: T.StructField) -> Column:
+        text = F.get(F.split("value", "\t", -1), F.lit(n))
+        # doubled backslashes are set apart first, as what follows one is no escape
+        whole = F.array_join(F.transform(F.split(text, r"\\\\", -1), unescaped), "\\")
+        return F.when(text != NULL, whole).try_cast(field.dataType).alias(field.name)
+
+    return lines.select(*(value(n, f) for n, f in enumerate(schema.fields)), F.lit(dt).alias("dt"), F.lit(dn).alias("dn"))
 
 
 class ParquetTarget:

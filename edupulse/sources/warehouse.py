@@ -81,7 +81,7 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     # Partitioned layer tables -------------------------------------------
-    def replace_days(self, df: DataFrame, table: str, days: list[str] | None, partition_by=("dt", "dn")) -> None:
+    def replace_days(self, df: DataFrame, table: str, days: list[str] | None, partition_by=("dt", "dn"), source: str = "parquet", compression: str = "snappy") -> None:
         """Replace whole days of a table: what they held before is gone, also for a site without new rows.
 
         Without days the whole table is replaced. With days, so are the rows
@@ -95,8 +95,8 @@ class Warehouse:
             parts = [(df.where(own).drop("dt"), f"{self.path(table)}/{folder}", partition_by[1:]) for own, folder in folders]
         for rows, path, columns in parts:
             rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "static").option(
-                "compression", "snappy"
-            ).partitionBy(*columns).parquet(path)
+                "compression", compression
+            ).partitionBy(*columns).format(source).save(path)
 
     def append(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
         """Add rows to the partitions they name (incremental loads)."""

@@ -104,6 +104,22 @@ def test_report_text_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [("/a_b", 3, "20190722", "alpha")]
 
 
+def test_report_text_keeps_odd_values_and_drops_sites_without_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from edupulse.sources.export import read_report_text, report_text
+
+    # made-up values that look like separators and escapes
+    values = ["x\ny", "a\tb", "\\t", "\\\\n\r", "", None, "\\N", "end\\"]
+    wh, schema = Warehouse(spark, str(tmp_path)), T.StructType.fromDDL("k string, num long")
+    report = spark.createDataFrame([(v, n, "d1", dn) for n, v in enumerate(values) for dn in ("x", "y")], "k string, num long, dt string, dn string")
+    wh.replace_days(report_text(report), "r", ["d1"], source="text", compression="none")
+    back = lambda dn: sorted((r.num, r.k) for r in read_report_text(spark, wh.path("r"), schema, "d1", dn).collect())
+    assert back("x") == back("y") == list(enumerate(values))
+    wh.replace_days(report_text(report.where("dn = 'x'")), "r", ["d1"], source="text", compression="none")
+    assert back("x") == list(enumerate(values)) and back("y") == []
+
+
 def test_empty_table_reads_back(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     empty = spark.createDataFrame([], "num long, dt string, dn string")

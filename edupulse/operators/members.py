@@ -7,7 +7,7 @@ websites, VIP tiers) are small, and Spark broadcasts them by their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.functions import values as V
@@ -220,24 +220,32 @@ def member_history(payments: DataFrame, vip: DataFrame) -> DataFrame:
     return history_from_daily(daily_payments(payments, vip))
 
 
+def _rerun(days: list[str]) -> Column:
+    """History rows that began on one of the days (yyyyMMdd) or name none; payments without a day belong to every run."""
+    return F.col("start_time").isNull() | F.col("start_time").isin([f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days])
+
+
+def touched_members(history: DataFrame, daily: DataFrame, days: list[str]) -> DataFrame:
+    """Members (uid, dn) whose history a run of the days changes: they pay then, or did in an earlier run."""
+    return daily.select("uid", "dn").unionByName(history.where(_rerun(days)).select("uid", "dn")).distinct()
+
+
 def update_history(history: DataFrame, daily: DataFrame, days: list[str]) -> DataFrame:
     """Apply the ``daily_payments`` rows of some days (yyyyMMdd) to a stored history.
 
     The rows replace whatever the history held for those days, also for
-    members who no longer pay then, so the result equals a rebuild. Payments
-    that name no day belong to every run. Stored amounts are cumulative:
-    daily amounts are recovered with ``paymoney - lag(paymoney)``, and totals
-    and end times computed anew, for members with a row on those days only.
+    members who no longer pay then, so the result equals a rebuild. Stored
+    amounts are cumulative: daily amounts are recovered with ``paymoney -
+    lag(paymoney)``, and totals and end times computed anew, for the members
+    that the run touches only.
     """
-    dates = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days]
-    rerun = F.col("start_time").isNull() | F.col("start_time").isin(dates)
-    touched = daily.select("uid", "dn").unionByName(history.where(rerun).select("uid", "dn")).distinct()
+    touched = touched_members(history, daily, days)
     w = Window.partitionBy("uid", "dn").orderBy("start_time")
     stored = history.join(touched, ["uid", "dn"], "left_semi").select(
         "uid", "dn", "start_time", "vip_level",
         (F.col("paymoney") - F.coalesce(F.lag("paymoney").over(w), F.lit(0))).cast("decimal(18,4)").alias("paymoney"),
     )
-    rebuilt = history_from_daily(stored.where(~rerun).unionByName(daily.select(*stored.columns)))
+    rebuilt = history_from_daily(stored.where(~_rerun(days)).unionByName(daily.select(*stored.columns)))
     untouched = history.join(touched, ["uid", "dn"], "left_anti")
     return untouched.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
 

@@ -10,8 +10,8 @@ A day's run also replaces the rows that name no day, and loads registrations
 and payments whole: a member's wide row draws on those of every day. So the
 tables are the same whatever the order in which days run, and however often.
 
-The history table is the one table that is not partitioned by day: it is
-versioned, and each run writes a new version and then switches to it.
+The history table is the one table that is not partitioned by day but by
+ranges of member ids: a day's run rewrites the ranges in which a member paid.
 """
 
 from __future__ import annotations
@@ -141,30 +141,45 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("start_time", T.StringType()),
         T.StructField("end_time", T.StringType()),
         T.StructField("dn", T.StringType()),
+        T.StructField("uid_range", T.LongType()),
     ]
 )
+# Consecutive member ids whose history lies together. Ids are given in turn and new members pay most, so a day touches few ranges.
+UID_RANGE = 100_000
 
 
-def run_member_wide(wh: Warehouse, days: Days = None) -> DataFrame:
-    """Wide member rows for the days, and the history after applying them.
+def _with_range(df: DataFrame, width: int) -> DataFrame:
+    return df.withColumn("uid_range", F.coalesce(F.floor(F.col("uid") / F.lit(width)), F.lit(-1)).cast("long"))
+
+
+def run_history(wh: Warehouse, payments: DataFrame, vip: DataFrame, days: Days = None, width: int = UID_RANGE) -> None:
+    """Rebuild the history from every payment or, with days, replace them in the ranges of members they touch, which gives the same.
 
-    Without days, the history is rebuilt from every payment; with days, they
-    are replaced in the stored history, which gives the same.
+    ``width`` must be the same in all runs of a warehouse.
     """
+    if days is None:
+        wh.replace_parts(_with_range(M.member_history(payments, vip), width), HISTORY_TABLE, ("uid_range",))
+        return
+    stored, daily = wh.read(HISTORY_TABLE, HISTORY_SCHEMA), M.daily_payments(_of(payments, days), vip)
+    ranges = [r.uid_range for r in _with_range(M.touched_members(stored, daily, days), width).select("uid_range").distinct().collect()]
+    if ranges:
+        history = M.update_history(stored.where(F.col("uid_range").isin(ranges)), daily, days)
+        wh.replace_parts(_with_range(history, width), HISTORY_TABLE, ("uid_range",), ranges)
+
+
+def history_counts(wh: Warehouse) -> DataFrame:
+    """Rows of the history per site."""
+    return summarize(wh, HISTORY_TABLE, HISTORY_SCHEMA, snapshot=True)
+
+
+def run_member_wide(wh: Warehouse, days: Days = None) -> DataFrame:
+    """Wide member rows for the days, and the history after applying them."""
     member, regtype, ad, site, pay, vip = clean_tables(
         wh, S.MEMBER, S.MEMBER_REGTYPE, S.BASE_AD, S.BASE_WEBSITE, S.MEMBER_PAYMENTS, S.VIP_LEVEL
     )
     wh.replace_days(M.member_wide(_of(member, days), regtype, ad, site, pay, vip), WIDE_TABLE, days)
-    if days is None:
-        history = M.member_history(pay, vip)
-    else:
-        history = M.update_history(wh.read_current(HISTORY_TABLE, HISTORY_SCHEMA), M.daily_payments(_of(pay, days), vip), days)
-    v = wh.write_new_version(history.select(*M.HISTORY_COLUMNS), HISTORY_TABLE)
-    hist = wh.spark.read.schema(HISTORY_SCHEMA).parquet(f"{wh.path(HISTORY_TABLE)}/v={v}")
-    hist_counts = hist.groupBy("dn").agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(HISTORY_TABLE).alias("table_name"), F.lit(None).cast("string").alias("dt"), "dn", "row_count"
-    )
-    return summarize(wh, WIDE_TABLE, days=days).unionByName(hist_counts)
+    run_history(wh, pay, vip, days)
+    return summarize(wh, WIDE_TABLE, days=days).unionByName(history_counts(wh))
 
 
 # Quiz wide layer -------------------------------------------------------------
@@ -221,7 +236,7 @@ def _write_reports(wh: Warehouse, reports: dict, source: DataFrame, days: Days)
     def write(name, build):
         wh.replace_days(build(source), name, days)
         # Tab-separated copy of the days run, from the saved table, for loaders that read text.
-        wh.replace_days(report_text(_of(wh.read(name), days)), f"{TEXT_EXPORT}/{name}", days, source="text", compression="none")
+        wh.replace_text(report_text(_of(wh.read(name), days)), f"{TEXT_EXPORT}/{name}", days)
         return summarize(wh, name, days=days)
 
     return _union(_run_all([lambda n=n, b=b: write(n, b) for n, b in reports.items()]))
@@ -366,12 +381,7 @@ def final_summary(wh: Warehouse) -> DataFrame:
     for spec in S.ALL_SPECS:
         parts.append(summarize(wh, spec.table, _table_schema(spec), spec.snapshot))
     parts.append(summarize(wh, WIDE_TABLE))
-    hist = wh.read_current(HISTORY_TABLE, HISTORY_SCHEMA)
-    parts.append(
-        hist.groupBy("dn").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(HISTORY_TABLE).alias("table_name"), F.lit(None).cast("string").alias("dt"), "dn", "row_count"
-        )
-    )
+    parts.append(history_counts(wh))
     for name in QUIZ_DIMS + [ANSWER_DETAIL] + ALL_REPORTS:
         parts.append(summarize(wh, name))
     return _union(parts)

@@ -3,11 +3,13 @@
 All paths live under one root folder on a filesystem every executor can
 reach (the cluster's checkpoint folder by default, see :func:`work_root`).
 
-* Layer tables are partitioned by ``dt`` and ``dn`` (snapshots by ``dn``);
-  a run replaces the days it runs, whole, so re-running a day is idempotent.
-* Versioned tables (the member history) are written whole into a new
-  ``v=<n>`` folder; readers take the highest version that completed, so a
-  failed write never exposes a half table.
+* Layer tables are partitioned by ``dt`` and ``dn`` (snapshots by ``dn``, the
+  member history by ranges of members); a run replaces the days it runs, whole,
+  so re-running a day is idempotent. Each write goes to a folder of its own,
+  ``run=<id>``, in one pass. Then a new list of contents, ``_contents/<n>``,
+  names the folders that make up the table from now on. So a failed write
+  changes nothing, and readers see all of a write or nothing of it. One run at
+  a time may write a table.
 * Keyed logs hold streaming results: each micro-batch appends the absolute
   values of the keys it changed under ``span=<n>/batch=<id>``, replacing that
   batch on a replay; readers take the latest row per key, from the last
@@ -16,6 +18,7 @@ reach (the cluster's checkpoint folder by default, see :func:`work_root`).
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +62,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 # Micro-batches of a keyed log that lie together; a reader never opens more than these and one summary.
 SPAN = 1000
-PARTITION_TEXT = ("dt", "dn", "file")
 # Folder name of the partition for null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Contents of a table refreshed on every batch that stay for readers which have just begun.
+KEPT = 2
 
 
 class Warehouse:
@@ -70,81 +74,107 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Layouts of the tables written through this object, so that a table
-        # that holds no rows yet can still be read (there is no file to infer from).
-        self._schemas: dict[str, T.StructType] = {}
+        # Files and folders that this object wrote for each refreshed table, oldest first.
+        self._refreshed: dict[str, list[tuple[str, str]]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
-
     # Partitioned layer tables -------------------------------------------
-    def replace_days(self, df: DataFrame, table: str, days: list[str] | None, partition_by=("dt", "dn"), source: str = "parquet", compression: str = "snappy") -> None:
-        """Replace whole days of a table: what they held before is gone, also for a site without new rows.
+    def _contents(self, table: str) -> tuple[int, list[str], T.StructType | None]:
+        """Number of the latest list of contents, the folders it names and the table's layout."""
+        lists = f"{self.path(table)}/_contents"
+        last = max((int(n) for n in list_children(self.spark, lists) if n.isdigit()), default=0)
+        if not last:
+            return 0, [], None
+        fs, p = _fs(self.spark, f"{lists}/{last}")
+        stream = fs.open(p)
+        try:
+            found = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return last, found["folders"], T.StructType.fromJson(found["schema"])
+
+    def _write(self, df: DataFrame, table: str, partition_by: tuple[str, ...], kept) -> tuple[str, str]:
+        """Write ``df`` in one pass; the table is then made up of it and the folders that ``kept`` chooses."""
+        run = f"run={uuid.uuid4().hex}"
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        rows.write.option("compression", "snappy").partitionBy(*partition_by).parquet(f"{self.path(table)}/{run}")
+        new = [f"{run}/{c}" for c in list_children(self.spark, f"{self.path(table)}/{run}") if "=" in c] if partition_by else [run]
+        last, folders, _ = self._contents(table)
+        text = json.dumps({"folders": [f for f in folders if kept(f)] + new, "schema": df.schema.jsonValue()})
+        fs, draft = _fs(self.spark, f"{self.path(table)}/_contents/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        contents = f"{self.path(table)}/_contents/{last + 1}"
+        if not fs.rename(draft, _fs(self.spark, contents)[1]):
+            raise OSError(f"another run has written {table}")
+        return f"{self.path(table)}/{run}", contents
+
+    def replace_parts(self, df: DataFrame, table: str, partition_by: tuple[str, ...], values: list | None = None) -> None:
+        """Replace the partitions that hold one of ``values`` in the first partition column, or the whole table without them.
+
+        ``df`` holds rows of these partitions only. What they held before is gone, also
+        where no row is new; the files of the others stay as they are.
+        """
+        gone = None if values is None else {f"{partition_by[0]}={NO_VALUE if v is None else v}" for v in values}
+        self._write(df, table, tuple(partition_by), lambda folder: gone is not None and folder.split("/")[1] not in gone)
+
+    def replace_days(self, df: DataFrame, table: str, days: list[str] | None, partition_by=("dt", "dn")) -> None:
+        """Replace whole days of a table, and the rows that name no day, which belong to every run; everything without days.
 
-        Without days the whole table is replaced. With days, so are the rows
-        that name no day, which belong to every run. ``dt`` must come first
-        in ``partition_by`` then; each day is a folder of its own.
+        ``dt`` must come first in ``partition_by`` where days are given.
         """
-        self._schemas[table] = df.schema
-        parts = [(df, self.path(table), partition_by)]
-        if days is not None:
-            folders = [(F.col("dt") == day, f"dt={day}") for day in days] + [(F.col("dt").isNull(), f"dt={NO_VALUE}")]
-            parts = [(df.where(own).drop("dt"), f"{self.path(table)}/{folder}", partition_by[1:]) for own, folder in folders]
-        for rows, path, columns in parts:
-            rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "static").option(
-                "compression", compression
-            ).partitionBy(*columns).format(source).save(path)
+        if days is None:
+            self.replace_parts(df, table, partition_by)
+        else:
+            self.replace_parts(df.where(F.col("dt").isin(days) | F.col("dt").isNull()), table, partition_by, [*days, None])
 
     def append(self, df: DataFrame, table: str, partition_by=("dt", "dn")) -> None:
         """Add rows to the partitions they name (incremental loads)."""
-        self._schemas.setdefault(table, df.schema)
-        df.write.mode("append").option("compression", "snappy").partitionBy(*partition_by).parquet(self.path(table))
+        self._write(df, table, tuple(partition_by), lambda folder: True)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table; partition columns are always text (``dt=20240304`` is not a number)."""
+        """Read a table with the layout it was written with, or ``schema``, which a table not yet written needs."""
+        _, folders, written = self._contents(table)
+        schema = schema or written
         if schema is None:
-            schema = self._schemas.get(table)
-        if schema is None:
-            inferred = self.spark.read.parquet(self.path(table)).schema
-            schema = T.StructType(
-                [
-                    T.StructField(f.name, T.StringType()) if f.name in PARTITION_TEXT else f
-                    for f in inferred.fields
-                ]
-            )
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    # Versioned tables ---------------------------------------------------
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path(table)):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current_version(self, table: str) -> int | None:
-        versions = self._versions(table)
-        return versions[-1] if versions else None
-
-    def read_current(self, table: str, schema: T.StructType) -> DataFrame:
-        v = self.current_version(table)
-        if v is None:
+            raise ValueError(f"{self.path(table)} has not been written")
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/v={v}")
+        paths = [f"{self.path(table)}/{f}" for f in folders]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(*schema.names)
 
-    def write_new_version(self, df: DataFrame, table: str) -> int:
-        """Write ``df`` as the next version, then make it current (the commit marker)."""
-        v = (self.current_version(table) or 0) + 1
-        df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/v={v}")
-        return v
+    def replaced_folders(self, table: str) -> list[str]:
+        """Folders of earlier writes that the table no longer reads. They are kept; whoever runs the warehouse may delete them."""
+        runs = {f.split("/")[0] for f in self._contents(table)[1]}
+        return [f"{self.path(table)}/{r}" for r in list_children(self.spark, self.path(table)) if r.startswith("run=") and r not in runs]
 
     def overwrite_whole(self, df: DataFrame, table: str) -> None:
-        """Replace a small table whole (results refreshed on every batch)."""
-        df.write.mode("overwrite").option("compression", "snappy").parquet(self.path(table))
+        """Replace a small table whole (results refreshed on every batch).
+
+        Of the contents that this object wrote before, the latest ``KEPT`` stay for readers and older ones are deleted.
+        """
+        written = self._refreshed.setdefault(table, [])
+        written.append(self._write(df, table, (), lambda folder: False))
+        while len(written) > KEPT:
+            for path in written.pop(0):
+                fs, p = _fs(self.spark, path)
+                fs.delete(p, True)
+
+    def replace_text(self, lines: DataFrame, table: str, days: list[str] | None) -> None:
+        """Replace days of a text copy, in plain folders ``dt=<day>/dn=<site>`` for loaders outside of Spark."""
+        parts = [(lines, self.path(table), ("dt", "dn"))]
+        if days is not None:
+            folders = [(F.col("dt") == day, f"dt={day}") for day in days] + [(F.col("dt").isNull(), f"dt={NO_VALUE}")]
+            parts = [(lines.where(own).drop("dt"), f"{self.path(table)}/{folder}", ("dn",)) for own, folder in folders]
+        for rows, path, columns in parts:
+            rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*columns).text(path)
 
+    # Whole tables by micro-batch --------------------------------------------
     def write_version(self, df: DataFrame, table: str, batch_id: int) -> None:
         """A table's whole content as of a micro-batch (``batch=<id>``), replaced if the batch is replayed."""
         df.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.path(table)}/batch={int(batch_id)}")

@@ -22,7 +22,7 @@ def lines(spark, folder, table, logs):
 
 def stored(wh):
     tables = [J.WIDE_TABLE, "dwd_member", *J.MEMBER_REPORTS]
-    return {t: summary(wh.read(t).select(*sorted(wh.read(t).columns))) for t in tables} | {"history": summary(wh.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA))}
+    return {t: summary(wh.read(t).select(*sorted(wh.read(t).columns))) for t in tables} | {"history": summary(wh.read(J.HISTORY_TABLE))}
 
 
 def run_members(spark, base, wh, days):
@@ -52,7 +52,7 @@ def test_a_day_can_run_again_after_later_ones_and_loses_what_was_withdrawn(spark
     lines(spark, base, "member_logs", [x for x in logs if x not in (logs[1], logs[4])])
     run_members(spark, base, wh, ["20240304"])
     assert {r.dn for r in wh.read(J.WIDE_TABLE).collect()} == {"alpha"}
-    assert [r.start_time for r in wh.read_current(J.HISTORY_TABLE, J.HISTORY_SCHEMA).collect()] == ["2024-03-05"] * 2
+    assert [r.start_time for r in wh.read(J.HISTORY_TABLE).collect()] == ["2024-03-05"] * 2
 
 
 def test_the_daily_run_writes_and_exports_every_table(spark, data_dir, tmp_path):
@@ -113,10 +113,10 @@ def test_report_text_keeps_odd_values_and_drops_sites_without_rows(spark, tmp_pa
     values = ["x\ny", "a\tb", "\\t", "\\\\n\r", "", None, "\\N", "end\\"]
     wh, schema = Warehouse(spark, str(tmp_path)), T.StructType.fromDDL("k string, num long")
     report = spark.createDataFrame([(v, n, "d1", dn) for n, v in enumerate(values) for dn in ("x", "y")], "k string, num long, dt string, dn string")
-    wh.replace_days(report_text(report), "r", ["d1"], source="text", compression="none")
+    wh.replace_text(report_text(report), "r", ["d1"])
     back = lambda dn: sorted((r.num, r.k) for r in read_report_text(spark, wh.path("r"), schema, "d1", dn).collect())
     assert back("x") == back("y") == list(enumerate(values))
-    wh.replace_days(report_text(report.where("dn = 'x'")), "r", ["d1"], source="text", compression="none")
+    wh.replace_text(report_text(report.where("dn = 'x'")), "r", ["d1"])
     assert back("x") == list(enumerate(values)) and back("y") == []
 
 
@@ -133,3 +133,56 @@ def test_appended_rows_join_those_there(spark, tmp_path):
     for num, day in ((1, "d1"), (2, "d1"), (3, "d2")):
         wh.append(spark.createDataFrame([(num, day, "x")], "num long, dt string, dn string"), "t")
     assert summary(wh.read("t")) == [(1, "d1", "x"), (2, "d1", "x"), (3, "d2", "x")]
+
+
+def test_days_are_replaced_in_one_pass_and_a_failed_write_changes_nothing(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    wh, columns = Warehouse(spark, str(tmp_path / "wh")), "num long, dt string, dn string"
+    frame = lambda rows: spark.createDataFrame(rows, columns)
+    days = [f"2024030{d}" for d in range(1, 8)]
+    wh.replace_days(frame([(d, day, "x") for d, day in enumerate(days)] + [(8, "20240308", "x"), (9, None, "y")]), "t", None)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    source = frame([(10, day, "y") for day in days] + [(11, None, None)]).mapInArrow(counted, columns)
+    wh.replace_days(source.repartition(1), "t", days)
+    new = sorted([(8, "20240308", "x"), (11, None, None)] + [(10, day, "y") for day in days], key=repr)
+    assert summary(wh.read("t")) == new and read.value == 8
+    broken = frame([(1, days[0], "x"), (2, days[1], "x")]).withColumn("num", F.when(F.col("num") == 2, F.raise_error(F.lit("broken"))).otherwise(F.col("num")).cast("long"))
+    with pytest.raises(Exception, match="broken"):
+        wh.replace_days(broken, "t", days)
+    with pytest.raises(Exception, match="broken"):
+        wh.overwrite_whole(broken, "t")
+    assert summary(Warehouse(spark, str(tmp_path / "wh")).read("t")) == new
+
+
+def test_refreshed_tables_keep_few_files(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for n in range(5):
+        wh.overwrite_whole(spark.range(n), "t")
+        assert wh.read("t").count() == n
+    assert len(list((tmp_path / "t").glob("run=*"))) == 2 and len(wh.replaced_folders("t")) == 1
+
+
+def test_a_day_leaves_the_history_of_other_members_alone(spark, tmp_path):
+    from edupulse.operators import members as M
+
+    wh = Warehouse(spark, str(tmp_path))
+    pays = [(1, "20240304", "5"), (2, "20240304", "1"), (15, "20240304", "2"), (None, "20240304", "4"), (15, "20240305", "3"), (31, "20240305", "7"), (1, "20240306", "9")]
+    frame = lambda some: spark.createDataFrame([(u, m, 1, dt, "x") for u, dt, m in some], "uid int, paymoney string, vip_id int, dt string, dn string")
+    vip = spark.createDataFrame([(1, "gold", "x")], "vip_id int, vip_level string, dn string")
+    files = lambda part: {p.name for f in wh._contents(J.HISTORY_TABLE)[1] if f.endswith(f"={part}") for p in (tmp_path / J.HISTORY_TABLE / f).glob("*.parquet")}
+    J.run_history(wh, frame(pays), vip, ["20240304"], width=10)
+    first = files(0), files(1)
+    J.run_history(wh, frame(pays), vip, ["20240305"], width=10)
+    assert files(0) == first[0] and files(1) != first[1] and files(3)
+    J.run_history(wh, frame(pays), vip, ["20240306"], width=10)
+    kept = pays[:4] + pays[5:]  # a payment is withdrawn
+    J.run_history(wh, frame(kept), vip, ["20240305"], width=10)
+    assert summary(wh.read(J.HISTORY_TABLE).select(*M.HISTORY_COLUMNS)) == summary(M.member_history(frame(kept), vip).select(*M.HISTORY_COLUMNS))

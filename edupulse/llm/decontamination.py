@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edupulse.llm.words import LETTER, pieces, text_bytes
 
-#: Bytes in a q-gram, and bytes of benchmark text that a task holds at once.
+#: Bytes in a q-gram, at most, and bytes of benchmark text that a task holds at once.
 Q, BLOCK = 8, 1 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,8 +24,10 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data[place], np.searchsorted(place, at), place, data
 
 
-def grams(z: np.ndarray) -> np.ndarray:
-    """The Q bytes from each place on as one number."""
+def grams(z: np.ndarray, q: int = Q) -> np.ndarray:
+    """The q bytes from each place on as one number."""
+    if q < Q:
+        return grams(np.append(z, np.zeros(Q - q, np.uint8))) & np.uint64((1 << 8 * q) - 1)
     out = np.empty(max(0, len(z) - Q + 1), np.uint64)
     for r in range(min(Q, len(out))):
         out[r::Q] = z[r : r + (len(z) - r) // Q * Q].view(np.uint64)
@@ -57,28 +59,35 @@ def _search(items: list[tuple[object, str]], rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         z, first, _, _ = letters(pa.array([t for _, t in items], pa.string()))
         size = np.diff(first)
-        budget = np.maximum(np.minimum((size * rate).astype(np.int64), (size - Q) // Q), 0)
-        least = size - Q + 1 - Q * budget
-        codes, owner = grams(z), np.repeat(np.arange(len(items)), size)
-        at = np.arange(len(codes))
-        at = at[at + Q <= first[owner[: len(codes)] + 1]]
-        at = at[np.argsort(codes[at], kind="stable")]
-        codes = codes[at]
-        bits = np.uint64(64 - max(16, int(len(codes)).bit_length() + 5))
-        present = np.zeros(1 << (64 - int(bits)), bool)
-        present[(codes * _SPREAD) >> bits] = True
+        budget = (size * rate).astype(np.int64)
+        # short texts need shorter q-grams, so that one is left whole whatever the edits
+        length = np.where(size < Q, 0, np.minimum(Q, size // (budget + 1)))
+        least = size - length + 1 - length * budget
+        owner, index = np.repeat(np.arange(len(items)), size), []
+        for q in np.unique(length[length > 0]).tolist():
+            codes = grams(z, q)
+            at = np.flatnonzero(length[owner[: len(codes)]] == q)
+            at = at[at + q <= first[owner[at] + 1]]
+            at = at[np.argsort(codes[at], kind="stable")]
+            codes = codes[at]
+            bits = np.uint64(64 - max(16, int(len(codes)).bit_length() + 5))
+            present = np.zeros(1 << (64 - int(bits)), bool)
+            present[(codes * _SPREAD) >> bits] = True
+            index.append((q, codes, at, bits, present))
         for batch in batches:
-            for piece in pieces(batch, "_text") if len(codes) else ():
+            for piece in pieces(batch, "_text") if index else ():
                 text, begin, place, data = letters(piece.column("_text"))
-                own = grams(text)
-                hit = np.flatnonzero(present[(own * _SPREAD) >> bits])
-                low = np.searchsorted(codes, own[hit])
-                count = np.searchsorted(codes, own[hit], "right") - low
-                hit, low, count = hit[count > 0], low[count > 0], count[count > 0]
-                which = np.repeat(np.searchsorted(begin, hit, "right") - 1, count)
-                match = at[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-                item = owner[match]
-                diagonal = np.repeat(hit, count) - begin[which] - (match - first[item]) + size[item]
+                hits, matches = [], []
+                for q, codes, at, bits, present in index:
+                    own = grams(text, q)
+                    hit = np.flatnonzero(present[(own * _SPREAD) >> bits])
+                    low = np.searchsorted(codes, own[hit])
+                    count = np.searchsorted(codes, own[hit], "right") - low
+                    hits.append(np.repeat(hit, count))
+                    matches.append(at[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())])
+                hit, match = np.concatenate(hits), np.concatenate(matches)
+                which, item = np.searchsorted(begin, hit, "right") - 1, owner[match]
+                diagonal = hit - begin[which] - (match - first[item]) + size[item]
                 # bands are twice as wide as the budget and overlap by half: one holds a whole alignment
                 band = diagonal // (budget[item] + 1)
                 keys = np.stack([np.concatenate([which, which]), np.concatenate([item, item]), np.concatenate([band, band - 1])])
@@ -116,8 +125,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     the fewest edits found and about the matching text. Case, punctuation and white space
     don't count. Null texts match nothing, nor do benchmark texts of fewer than 8 letters.
 
-    A text within e edits of an item of n letters shares n - 7 - 8e of its 8-grams, on
-    diagonals no further apart than e. Bands with that many go on to the alignment. The
+    A text within e edits of an item of n letters shares n + 1 - q - qe of its q-grams, on
+    diagonals no further apart than e. Bands with that many go on to the alignment; q is 8, or
+    less for items of under 32 letters, where no 8-gram may be left. The
     benchmark is held in blocks of bounded size; each block is a pass over the documents.
     """
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).cast("string").alias("t")).where("t is not null")

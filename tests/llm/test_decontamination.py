@@ -48,7 +48,7 @@ def test_passages_are_found_within_their_budget(spark):
     expected = {}
     for i, item in items[:30]:
         wanted = squeeze(item).encode().decode("latin-1")
-        budget = min(int(len(wanted) * 0.1), (len(wanted) - 8) // 8)
+        budget = len(wanted) // 10
         for k, text in docs:
             if k < 300 and (cost := fewest_edits(wanted, squeeze(text).encode().decode("latin-1"))) <= budget if k % 3 == 0 or k % 20 == 1 else False:
                 expected[k, i] = cost
@@ -56,6 +56,22 @@ def test_passages_are_found_within_their_budget(spark):
     assert {p for p in found if p[0] >= 300} == {(903, 3)} and found[903, 3] == 0
 
 
+def test_short_items_are_found_with_all_edits_promised(spark):
+    rng = random.Random(8)
+    items = [(n, "".join(rng.choices("abcdefghij", k=n))) for n in range(8, 45)]
+    docs = []
+    for n, item in items:
+        for k in range(6):
+            places = sorted(rng.sample(range(n), min(n, n // 10 + k // 4)))
+            if k == 0:  # edits at equal distances leave the shortest stretches whole
+                places = [(e + 1) * n // (n // 10 + 1) for e in range(n // 10)]
+            text = "".join("x" if p in places else c for p, c in enumerate(item))
+            docs.append((n * 10 + k, f"{'y' * rng.randrange(9)}{text}{'z' * rng.randrange(9)}"))
+    found = d.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    cost = {(k, n): fewest_edits(item, text) for n, item in items for k, text in docs}
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == {(k, n): c for (k, n), c in cost.items() if c <= n // 10}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text that is long enough")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text that is long enough")], "item_id long, text string")

@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,15 +97,16 @@ def learn(model: Model, squares: list[np.ndarray], numbers: np.ndarray, at: np.n
     for k in range(0, len(at), STEP):
         some = at[k : k + STEP]
         hidden = model.hidden(numbers, some)
-        error = hidden @ model.out + model.out_bias
-        error = np.exp(error - error.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(some)), numbers[some]] -= 1
-        error /= len(some)
+        error = hidden @ model.out
+        error += model.out_bias
+        error -= error.max(1, keepdims=True)
+        np.exp(error, out=error)
+        error *= 1 / (error.sum(1, keepdims=True) * len(some))
+        error[np.arange(len(some)), numbers[some]] -= 1 / len(some)
         back = (error @ model.out.T) * (1 - hidden * hidden)
-        context = np.zeros_like(model.context)
-        for slope, step in zip(context, AROUND, strict=True):
-            np.add.at(slope, numbers[some + step], back)
+        units, weights = np.arange(HIDDEN), back.ravel()
+        flat = [np.bincount((numbers[some + step][:, None] * HIDDEN + units).ravel(), weights, model.context[0].size) for step in AROUND]
+        context = np.array(flat, np.float32).reshape(model.context.shape)
         for p, g, s in zip(params, (context, back.sum(0), hidden.T @ error, error.sum(0)), squares, strict=True):
             s += g * g
             p -= rate * g / np.sqrt(s + 1e-8)
@@ -119,17 +119,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["word", "n"])
 
 
-def _train(model: Model, part: int, turn: int):
-    """A function that trains a copy of the model on a partition, masking one word in `part`, and returns it with its number of words."""
+def _train(model: Model, turns: int, turn: int):
+    """A function that trains a copy of the model on a partition and returns it with its number of words.
+
+    The place of a word in its text decides in which of the `turns` it is the one to tell, so that each is once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(model.vocabulary, *(p.copy() for p in model[1:]))
         squares, seen = [np.full_like(p, 1e-4) for p in own[1:]], 0
-        shift = np.uint64(TaskContext.get().partitionId() * 1_000_003 + turn)
         for batch in batches:
             for piece in pieces(batch, "_text"):
-                numbers, at, _ = numbered(own, piece.column("_text"))
-                masked = at[mix(np.arange(len(at), dtype=np.uint64) + (shift << np.uint64(32))) % np.uint64(part) == 0]
+                numbers, at, first = numbered(own, piece.column("_text"))
+                place = (np.arange(len(at)) - np.repeat(first[:-1], np.diff(first))).astype(np.uint64)
+                masked = at[mix(place) % np.uint64(turns) == turn]
                 learn(own, squares, numbers, np.random.default_rng(turn).permutation(masked))
                 seen += len(masked)
         if seen:
@@ -139,14 +142,14 @@ def _train(model: Model, part: int, turn: int):
     return run
 
 
-def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, mask: int = 8, turns: int = 2) -> Fitted:
-    """Train on all documents.
+def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, turns: int = 2) -> Fitted:
+    """Train on every word of all documents.
 
     Words are counted over the whole corpus; the `vocabulary` most frequent get an answer of
     their own and the rest share one, which is divided among them by their counts, each plus
     one, with one more for words not seen. In each turn every partition trains a copy of the
-    network on its own texts, with one word in `mask` hidden, and the copies are averaged by
-    the words they saw. The driver holds one network, whose size is fixed, and at most
+    network on its own texts, where it tells every `turns`-th word, about, and the copies are
+    averaged by the words they told. After all turns, each word has been told once. The driver holds one network, whose size is fixed, and at most
     `COMMON` shares; the other words stay a table.
     """
     rows = docs.select(F.col(text).cast("string").alias("_text")).where("_text is not null")
@@ -154,7 +157,7 @@ def fit(docs: DataFrame, text: str = "text", vocabulary: int = 255, mask: int =
     known = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
     model = start(np.array(known, np.int64).view(np.uint64))
     for turn in range(turns):
-        copies = rows.mapInArrow(_train(model, mask, turn), "seen long, weights array<float>").select("seen", F.posexplode("weights").alias("place", "weight"))
+        copies = rows.mapInArrow(_train(model, turns, turn), "seen long, weights array<float>").select("seen", F.posexplode("weights").alias("place", "weight"))
         mean = copies.groupBy("place").agg((F.sum(F.col("seen") * F.col("weight")) / F.sum("seen")).cast("float").alias("weight")).toArrow()
         if mean.num_rows:
             flat = np.empty(mean.num_rows, np.float32)

@@ -35,10 +35,19 @@ def test_log_chances_equal_a_plain_computation():
     assert first.tolist() == [0, 4, 4, 5, 5, 7] and found == pytest.approx(expected, abs=1e-5)
 
 
+def test_every_word_is_told_once():
+    rng = random.Random(5)
+    texts = [" ".join(walk(rng, rng.randrange(1, 90))) for _ in range(50)] + ["", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["_text"])
+    model = pl.start(np.unique(pl.words(pa.array(list(CHAIN))).hashes))
+    told = [sum(r.column("seen")[0].as_py() for r in pl._train(model, 3, turn)(iter([batch]))) for turn in range(3)]
+    assert min(told) > 0 and sum(told) == sum(len((t or "").split()) for t in texts)
+
+
 def test_held_out_text_scores_above_shuffled_text(spark):
     rng = random.Random(8)
     train = [(k, " ".join(walk(rng, rng.randrange(20, 400))), 0) for k in range(800)]
-    model = pl.fit(spark.createDataFrame(train, "doc_id long, text string, n_words int").repartition(4), mask=2)
+    model = pl.fit(spark.createDataFrame(train, "doc_id long, text string, n_words int").repartition(4))
     pairs = []
     for k in range(100):
         text = walk(rng, 60)

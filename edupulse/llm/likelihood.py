@@ -15,20 +15,24 @@ from edupulse.llm.words import Words, mix, pieces, words
 
 #: Places of the words that a word is told from, and units between them and the answer.
 AROUND, HIDDEN = (-2, -1, 1, 2), 24
-#: Words scored at once, few enough for the cache, and words in a training step.
-AT_ONCE, STEP = 2048, 512
+#: Words scored at once or in a training step, few enough for the cache.
+STEP = 512
+#: Answers up to this size can go through exp() in single precision as they are.
+SAFE = 60.0
 #: Words that make up one in so many or more have their frequency at hand in every task; there can be no more of them than this.
 COMMON = 1 << 18
 
 
 class Model(NamedTuple):
-    """`vocabulary` holds sorted word hashes. Word number 0 is any other word, the last number the end of a text."""
+    """`vocabulary` holds sorted word hashes. Word number 0 is any other word, the last number the end of a text.
+
+    The last row of `out` is its bias.
+    """
 
     vocabulary: np.ndarray
     context: np.ndarray
     bias: np.ndarray
     out: np.ndarray
-    out_bias: np.ndarray
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
@@ -37,21 +41,29 @@ class Model(NamedTuple):
         return np.where(self.vocabulary[at] == hashes, at + 1, 0)
 
     def hidden(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-        total = self.context[0][numbers[at + AROUND[0]]] + self.bias
+        """The units' values at each place, and a 1 for the bias of the answers."""
+        total = self.context[0].take(numbers[at + AROUND[0]], 0) + self.bias
         for table, step in zip(self.context[1:], AROUND[1:], strict=True):
-            total += table[numbers[at + step]]
-        return np.tanh(total, out=total)
+            total += table.take(numbers[at + step], 0)
+        units = np.ones((len(at), HIDDEN + 1), np.float32)
+        np.tanh(total, out=units[:, :HIDDEN])
+        return units
+
+    def answers(self, hidden: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Logits of all words, written into `room`. Each place's are lowered by its highest where exp() might overflow."""
+        logits = np.matmul(hidden, self.out, out=room[: len(hidden)])
+        if np.abs(self.out).sum(0).max() > SAFE:
+            logits -= logits.max(1, keepdims=True)
+        return logits
 
     def log_chance(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the word at each place, given its neighbours and not itself."""
-        out = np.empty(len(at))
-        for k in range(0, len(at), AT_ONCE):
-            some = at[k : k + AT_ONCE]
-            logits = self.hidden(numbers, some) @ self.out + self.out_bias
+        out, room, one = np.empty(len(at)), np.empty((STEP, self.out.shape[1]), np.float32), np.ones(self.out.shape[1], np.float32)
+        for k in range(0, len(at), STEP):
+            some = at[k : k + STEP]
+            logits = self.answers(self.hidden(numbers, some), room)
             own = logits[np.arange(len(some)), numbers[some]]
-            top = logits.max(1)
-            logits -= top[:, None]
-            out[k : k + AT_ONCE] = own - top - np.log(np.exp(logits, out=logits).sum(1))
+            out[k : k + STEP] = own - np.log(np.exp(logits, out=logits) @ one)
         return out
 
 
@@ -73,7 +85,7 @@ class Fitted(NamedTuple):
 def start(vocabulary: np.ndarray, seed: int = 11) -> Model:
     rng, n = np.random.default_rng(seed), len(vocabulary) + 1
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    return Model(np.sort(vocabulary), small(len(AROUND), n + 1, HIDDEN), np.zeros(HIDDEN, np.float32), small(HIDDEN, n), np.zeros(n, np.float32))
+    return Model(np.sort(vocabulary), small(len(AROUND), n + 1, HIDDEN), np.zeros(HIDDEN, np.float32), np.vstack([small(HIDDEN, n), np.zeros((1, n), np.float32)]))
 
 
 def numbered(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,23 +105,27 @@ def _placed(model: Model, w: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def learn(model: Model, squares: list[np.ndarray], numbers: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:
     """Adagrad steps, in place, towards the words at the masked places."""
-    params = model[1:]
+    room, one = np.empty((STEP, model.out.shape[1]), np.float32), np.ones(model.out.shape[1], np.float32)
     for k in range(0, len(at), STEP):
         some = at[k : k + STEP]
         hidden = model.hidden(numbers, some)
-        error = hidden @ model.out
-        error += model.out_bias
-        error -= error.max(1, keepdims=True)
-        np.exp(error, out=error)
-        error *= 1 / (error.sum(1, keepdims=True) * len(some))
-        error[np.arange(len(some)), numbers[some]] -= 1 / len(some)
-        back = (error @ model.out.T) * (1 - hidden * hidden)
-        units, weights = np.arange(HIDDEN), back.ravel()
-        flat = [np.bincount((numbers[some + step][:, None] * HIDDEN + units).ravel(), weights, model.context[0].size) for step in AROUND]
-        context = np.array(flat, np.float32).reshape(model.context.shape)
-        for p, g, s in zip(params, (context, back.sum(0), hidden.T @ error, error.sum(0)), squares, strict=True):
-            s += g * g
-            p -= rate * g / np.sqrt(s + 1e-8)
+        # chances less the truth, both times their total, which is divided out where arrays are narrow
+        error = np.exp(model.answers(hidden, room), out=room[: len(some)])
+        total = error @ one
+        error[np.arange(len(some)), numbers[some]] -= total
+        scale = 1 / (total * len(some))[:, None]
+        own = hidden[:, :HIDDEN]
+        back = (error @ model.out[:HIDDEN].T) * scale * (1 - own * own)
+        steps = [(model.bias, squares[1], slice(None), back.sum(0)), (model.out, squares[2], slice(None), (error.T @ (hidden * scale)).T)]
+        for table, square, step in zip(model.context, squares[0], AROUND, strict=True):
+            near = numbers[some + step]
+            order = np.argsort(near, kind="stable")
+            near = near[order]
+            begin = np.flatnonzero(np.append(True, near[1:] != near[:-1]))
+            steps.append((table, square, near[begin], np.add.reduceat(back.take(order, 0), begin)))
+        for p, s, rows, g in steps:
+            s[rows] += g * g
+            p[rows] -= rate * g / np.sqrt(s[rows] + 1e-8)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

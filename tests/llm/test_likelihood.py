@@ -30,7 +30,7 @@ def test_log_chances_equal_a_plain_computation():
         for k in range(len(own)):
             near = [own[k + s] if 0 <= k + s < len(own) else 4 for s in pl.AROUND]
             hidden = np.tanh(sum(model.context[j][n] for j, n in enumerate(near)) + model.bias)
-            logits = hidden @ model.out + model.out_bias
+            logits = hidden @ model.out[:-1] + model.out[-1]
             expected.append(logits[own[k]] - np.log(np.exp(logits).sum()))
     assert first.tolist() == [0, 4, 4, 5, 5, 7] and found == pytest.approx(expected, abs=1e-5)
 

@@ -96,7 +96,9 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_lan
     The driver holds the sample.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(language).alias("l")).where("l is not null and t rlike '\\\\p{L}'")
-    shares = {r.l: per_language / r["count"] for r in rows.groupBy("l").count().collect()}
+    # copies are chosen together, so the rate follows the number of different texts
+    different = rows.select("l", F.xxhash64("t").alias("h")).distinct()
+    shares = {r.l: per_language / r["count"] for r in different.groupBy("l").count().collect()}
     if not shares:
         return Network([], [], np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("l")]

@@ -31,3 +31,10 @@ def test_nothing_to_learn_from(spark):
     net = language.fit(docs)
     assert [r.lang_pred for r in language.identify(docs, net).collect()] == ["und", "und"]
     assert language.identify(docs.limit(0), net).count() == 0
+
+
+def test_thousands_of_copies_do_not_hide_a_language(spark):
+    rng = random.Random(4)
+    rows = [(sentence(rng, "aa", 30), "aa") for _ in range(60)] + [(text, "cc") for text in (sentence(rng, "cc", 30), sentence(rng, "cc", 30)) for _ in range(3000)]
+    net = language.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    assert net.languages == ["aa", "cc"]

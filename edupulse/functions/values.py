@@ -3,28 +3,38 @@
 Raw JSON fields are first extracted as text (a JSON number keeps its digits),
 then converted here with ``try_cast`` so that a bad value never raises, and
 with an explicit validity flag so that the caller can quarantine the line.
-All functions return Spark ``Column`` expressions; nothing runs in Python.
+Functions return Spark columns or DataFrames; nothing runs in Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # \z is the very end of the text; $ would also match before a final line break.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is exactly one JSON object.
+#: Only what the JSON standard allows.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_text_length"
 
-    The JSON functions stop reading after the first value, so text after the
-    object, or a second one, only shows when the text is wrapped: as the
-    single item of an array, and as the value of a key.
+
+def with_json_object(df: DataFrame, text: str, layout: T.StructType, name: str = "_j") -> DataFrame:
+    """``df`` with the fields of the JSON object in column ``text`` as ``name``; null unless the whole text is exactly one object.
+
+    The JSON functions stop reading after the first value. The text is therefore
+    read as the first of two items of an array. The second, which holds the
+    text's length, is found only if nothing but the object comes before it.
+    Each text is parsed once.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    whole = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & whole, F.lit(False))
+    items = T.ArrayType(T.StructType([*layout.fields, T.StructField(_END, T.StringType())]))
+    length = F.length(text).cast("string")
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":'), length, F.lit("}]"))
+    read = df.withColumn("_items", F.from_json(wrapped, items, _STRICT_JSON))
+    whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))[_END] == length)
+    return read.withColumn(name, F.when(whole, F.get("_items", F.lit(0)))).drop("_items")
 
 
 def rows_where(df, condition: Column):

@@ -20,9 +20,7 @@ _PAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAGE_FIEL
 def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One JSON object per message whose three page ids are integers or integer text."""
     msgs = once_per_offset(messages) if dedupe else messages
-    v = F.col("value")
-    j = F.from_json(v, _PAGE_SCHEMA)
-    parsed = msgs.withColumn("_j", F.when(V.is_json_object(v), j))
+    parsed = V.with_json_object(msgs, "value", _PAGE_SCHEMA)
     text = [F.coalesce(F.col("_j")[f], F.lit("")).alias(f) for f in ["uid", "app_id", "device_id", "ip"]]
     ids = [V.strict_int(F.col("_j")[f]).alias(f) for f in PAGE_IDS]
     out = parsed.select("partition", "offset", "arrival_ts", *text, *ids)
@@ -33,13 +31,12 @@ def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 def rejected_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that :func:`parse_page_views` drops, with the reason."""
     msgs = once_per_offset(messages) if dedupe else messages
-    v = F.col("value")
-    j = F.from_json(v, _PAGE_SCHEMA)
+    parsed = V.with_json_object(msgs, "value", _PAGE_SCHEMA)
     ids_ok = F.lit(True)
     for f in PAGE_IDS:
-        ids_ok = ids_ok & V.strict_int(j[f]).isNotNull()
-    reason = F.when(~V.is_json_object(v), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
-    return V.rows_where(msgs.withColumn("reject_reason", reason), F.col("reject_reason").isNotNull())
+        ids_ok = ids_ok & V.strict_int(F.col("_j")[f]).isNotNull()
+    reason = F.when(F.col("_j").isNull(), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
+    return V.rows_where(parsed.select(*msgs.columns, reason.alias("reject_reason")), F.col("reject_reason").isNotNull())
 
 
 def page_path_counts(views: DataFrame) -> DataFrame:

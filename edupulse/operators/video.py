@@ -41,9 +41,8 @@ PLAY_COLUMNS = [
 
 
 def _parsed_plays(messages: DataFrame) -> DataFrame:
-    v = F.col("value")
     j = F.col("_j")
-    out = messages.withColumn("_obj", V.is_json_object(v)).withColumn("_j", F.from_json(v, _PLAY_SCHEMA))
+    out = V.with_json_object(messages, "value", _PLAY_SCHEMA)
     cols = {("userid" if f == "uid" else f): V.int_or_zero(j[f]) for f in INT_FIELDS}
     cols.update({f: V.long_or_zero(j[f]) for f in LONG_FIELDS})
     bad = F.lit(False)
@@ -59,7 +58,7 @@ def _parsed_plays(messages: DataFrame) -> DataFrame:
     )
     typed = out.select(
         "partition", "offset", "arrival_ts", "value", *[c.alias(n) for n, c in cols.items()],
-        j["sourceType"].alias("sourcetype"), "_obj", bad.alias("_bad"),
+        j["sourceType"].alias("sourcetype"), j.isNotNull().alias("_obj"), bad.alias("_bad"),
     )
     return typed.withColumn("reject_reason", reason)
 

@@ -112,10 +112,7 @@ def _value_and_problem(j: Column, c: Col) -> tuple[Column, Column | None]:
 
 def parse_log(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Parse raw lines (column ``line``) into typed rows plus a ``reject_reason``, null for accepted rows."""
-    line = F.col("line")
-    is_object = V.is_json_object(line)
-    j = F.from_json(line, spec.json_schema())
-    parsed = lines.withColumn("_j", F.when(is_object, j)).withColumn("_obj", is_object)
+    parsed = V.with_json_object(lines, "line", spec.json_schema())
     jc = F.col("_j")
     values = []
     problems: list[tuple[str, Column]] = []
@@ -124,7 +121,7 @@ def parse_log(lines: DataFrame, spec: LogSpec) -> DataFrame:
         values.append(val.cast(_SPARK_TYPES[c.kind]).alias(c.name))
         if problem is not None:
             problems.append((f"bad {c.name}", problem))
-    reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
+    reason = F.when(jc.isNull(), F.lit("not a JSON object"))
     for label, problem in problems:
         reason = reason.when(problem, F.lit(label))
     return parsed.select(*values, reason.alias("reject_reason"))
@@ -144,8 +141,8 @@ def rejects(lines: DataFrame, specs: list[LogSpec]) -> DataFrame:
     """
     keys = {k: None for spec in specs for k in spec.json_schema().names}
     layout = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    parsed = lines.withColumn("_obj", V.is_json_object(F.col("line"))).withColumn("_j", F.from_json("line", layout))
-    reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
+    parsed = V.with_json_object(lines, "line", layout)
+    reason = F.when(F.col("_j").isNull(), F.lit("not a JSON object"))
     for spec in specs:
         own = F.when(F.lit(False), F.lit(""))
         for c in spec.columns:

@@ -27,6 +27,17 @@ def test_a_line_with_more_than_one_object_is_rejected(spark):
     assert sorted(r[0] for r in rows(rejects(df, [ONE_INT]).select("line_no"))) == list(range(4, 12))
 
 
+def test_only_standard_json_is_read_and_each_line_once(spark):
+    good = ['{"uid":1,"x":{"y":[1,{"z":null}]}}', '{"uid":2,"name":"\\u00e9\\n"}', '{"uid":3,"name":"], \\"}"}']
+    bad = ["{'uid':1}", '{"uid":1,"x":NaN}', '{"uid":1,}', '{"uid":1', '{"uid":1},', ',{"uid":1}', '{"uid":1}],[{"uid":2}', '{"uid":1},{}] {', "[]", "", None]
+    df = lines(spark, good + bad)
+    kept = clean(df, ONE_INT)
+    assert sorted(r[0] for r in rows(kept)) == [1, 2, 3]
+    assert sorted(r[0] for r in rows(rejects(df, [ONE_INT]).select("line_no"))) == list(range(3, 14))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and "json_object_keys" not in plan
+
+
 def test_int_fields(spark):
     df = lines(spark, ['{"uid":7}', '{"uid":"7"}', '{"uid":null}', '{"uid":7.0}', '{"uid":"7a"}',
                        '{"uid":2147483648}', '{"uid":-2147483648}', '{"uid":true}'])

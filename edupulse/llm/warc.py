@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import json
@@ -57,8 +56,33 @@ def read_response(record: bytes) -> Response | None:
     return Response(warc, status.decode("utf-8", "replace"), _headers(lines), payload)
 
 
-def body_text(response: Response) -> str:
-    """The payload without transfer and content coding, as text."""
+def _inflated(body: bytes, bare: bool) -> bytes:
+    """The body unpacked, up to where it was cut off; as it is where it was never packed. `bare` also tries deflate without a header."""
+    for bits in (47, -15) if bare else (47,):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                parts.append(stream.decompress(rest))
+                if bits < 0 and not stream.eof:
+                    break
+                rest = stream.unused_data if stream.unused_data.startswith(b"\x1f\x8b") else b""
+            else:
+                return b"".join(parts)
+        except zlib.error:
+            continue
+    return body
+
+
+def _is_text(body: bytes) -> bool:
+    try:
+        return "\0" not in body.decode()
+    except UnicodeDecodeError:
+        return False
+
+
+def body_text(response: Response) -> str | None:
+    """The payload without transfer and content coding, as text; None if it has a coding other than gzip or deflate."""
     body = response.payload
     if "chunked" in response.http.get("transfer-encoding", "").lower():
         parts, rest = [], body
@@ -67,11 +91,12 @@ def body_text(response: Response) -> str:
             parts.append(rest[m.end() : m.end() + size])
             rest = rest[m.end() + size :] if size else b""
         body = b"".join(parts) or body
-    coding = response.http.get("content-encoding", "").lower()
-    try:
-        body = gzip.decompress(body) if "gzip" in coding else zlib.decompress(body) if "deflate" in coding else body
-    except (OSError, EOFError, zlib.error):
-        pass  # labelled as compressed, but sent as it is
+    codings = [c.strip() for c in response.http.get("content-encoding", "").lower().split(",")]
+    for coding in reversed(codings):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body, coding == "deflate")
+        elif coding not in ("", "identity") and not _is_text(body):
+            return None
     named = _CHARSET.search(response.http.get("content-type", "").encode()) or _CHARSET.search(body[:2048])
     try:
         return body.decode(named[1].decode() if named else "utf-8", "replace")
@@ -85,13 +110,13 @@ def plain_text(page: str) -> str:
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 
-def _facts(response: Response, page: str) -> dict:
-    """What the metadata record says of a page."""
+def _facts(response: Response, page: str | None) -> dict:
+    """What the metadata record says of a page, or why it could not be read."""
+    headers = {"warc_headers": response.warc, "http_status": response.status, "http_headers": response.http}
+    if page is None:
+        return headers | {"not_converted": f"content coding {response.http['content-encoding']}"}
     title = _TITLE.search(page)
-    return {
-        "warc_headers": response.warc,
-        "http_status": response.status,
-        "http_headers": response.http,
+    return headers | {
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "metas": [{"name": name, "content": html.unescape(content[1:-1])} for name, content in _META.findall(page)],
         "links": [{"element": tag.lower(), "url": html.unescape(url.strip("\"'"))} for tag, url in _LINK.findall(page)],
@@ -106,14 +131,17 @@ def _derived(response: Response) -> Iterator[tuple]:
     source, page = response.warc.get("warc-record-id", ""), body_text(response)
     payload_digest = response.warc.get("warc-payload-digest") or sha1(response.payload)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
-    for kind, content_type, text in (("metadata", "application/json", json.dumps(_facts(response, page), ensure_ascii=False)), ("conversion", "text/plain", plain_text(page))):
+    records = [("metadata", "application/json", json.dumps(_facts(response, page), ensure_ascii=False))]
+    if page is not None:
+        records.append(("conversion", "text/plain", plain_text(page)))
+    for kind, content_type, text in records:
         data = text.encode("utf-8", "replace")
         digest = sha1(data)
         headers = {
             "WARC-Type": kind,
             "WARC-Record-ID": ids[kind],
             "WARC-Refers-To": source,
-            "WARC-Concurrent-To": ids["conversion"] if kind == "metadata" else None,
+            "WARC-Concurrent-To": ids["conversion"] if kind == "metadata" and page is not None else None,
             "WARC-Target-URI": response.warc.get("warc-target-uri"),
             "WARC-Date": response.warc.get("warc-date"),
             "WARC-Warcinfo-ID": response.warc.get("warc-warcinfo-id"),
@@ -149,7 +177,8 @@ def derive(responses: DataFrame, key: str, record: str = "record") -> DataFrame:
     WARC-Refers-To and keep its address, date and payload digest; the metadata record names
     the conversion in WARC-Concurrent-To and holds all headers of the response. Ids follow
     from the response's id, so a repeated run writes the same records. Null or incomplete
-    records, and records of other types, have no derivatives. `key` is passed through.
+    records, and records of other types, have no derivatives. A page in a content coding
+    other than gzip or deflate has a metadata record only, which says so. `key` is passed through.
     """
     rows = responses.select(F.col(key).alias("source"), F.col(record).cast("binary").alias("record"))
     return rows.mapInArrow(_run, f"source {dict(rows.dtypes)['source']}, {DERIVED}").withColumnRenamed("source", key)

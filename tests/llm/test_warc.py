@@ -1,5 +1,6 @@
 import gzip
 import json
+import zlib
 from pathlib import Path
 
 from edupulse.llm import warc
@@ -21,10 +22,24 @@ def test_codings_are_undone():
         response(gzip.compress(page.encode()), "Content-Encoding: gzip"),
         response(page.encode(), "Content-Encoding: gzip"),
         response(chunked, "Transfer-Encoding: chunked"),
+        response(zlib.compress(page.encode()), "Content-Encoding: deflate"),
+        response(zlib.compress(page.encode(), wbits=-15), "Content-Encoding: deflate"),
+        response(page.encode(), "Content-Encoding: deflate"),
+        response(gzip.compress(b"<p>n") + gzip.compress(page.encode()[4:]), "Content-Encoding: x-gzip"),
+        response(gzip.compress(page.encode())[:-8], "Content-Encoding: gzip"),
+        response(page.encode(), "Content-Encoding: br"),
     ):
         assert warc.plain_text(warc.body_text(warc.read_response(record))) == "né"
 
 
+def test_a_page_in_an_unknown_coding_has_metadata_only(spark):
+    # made-up bytes that stand for a packed page
+    frame = spark.createDataFrame([(1, response(b"\x8b\x02\x80\xff\x00<p>", "Content-Encoding: br"))], "page_id long, record binary")
+    (only,) = warc.derive(frame, "page_id").collect()
+    facts = json.loads(only.record.partition("\r\n\r\n")[2])
+    assert only.kind == "metadata" and facts["not_converted"] == "content coding br" and "WARC-Concurrent-To" not in only.record
+
+
 def test_records_are_linked_and_read_back_from_files(spark, tmp_path):
     page = '<html><head><title>A &amp; B</title><meta name="k" content="v"><script>no()</script></head><body><p>one</p><p>two <a href="/x?a=1&amp;b=2">link</a>\r\n\r\nthree</body>'
     rows = [(1, response(page.encode(), WARC_Payload_Digest="sha1:GIVEN")), (2, None), (3, b""), (4, b"WARC/1.0\r\nWARC-Type: request\r\nContent-Length: 0\r\n\r\n"), (5, response(b"x")[:-1]), (6, response(b""))]

@@ -2,7 +2,8 @@
 
 Every source yields ``partition``, ``offset``, ``arrival_ts``, ``value``.
 :func:`read_topic_files` reads a folder where topic segments land as Parquet
-files (one micro-batch per ``max_files`` files); :func:`read_kafka` reads a
+files (one micro-batch per ``max_files`` files), :func:`read_landed_messages` a
+table of the landing folder (in batches of bytes); :func:`read_kafka` reads a
 Kafka topic directly (needs the Kafka connector on the classpath, which this
 package does not ship). Offsets are tracked by the query's checkpoint, so a
 restart resumes where the last committed batch ended, together with the
@@ -24,11 +25,18 @@ def read_topic_files(spark: SparkSession, path: str, max_files: int = 1) -> Data
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
+#: Landed files that one micro-batch takes in, in bytes. Each batch commits all of the state's partitions, so many small ones cost far more than their messages.
+BATCH_BYTES = 256 * 1024**2
+
+
 def read_landed_messages(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """A message table of the landing folder as a stream: one file, or a folder that files are added to."""
+    """A message table of the landing folder as a stream: one file, or a folder that files are added to.
+
+    Files of a folder are read in batches of ``BATCH_BYTES``, however many they are.
+    """
     path = table_path(base, table)
     if is_folder(spark, path):
-        return read_topic_files(spark, path)
+        return spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
     return spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 

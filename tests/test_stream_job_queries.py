@@ -44,3 +44,15 @@ def test_archive_job(spark, base):
         expected.update((topic, r.value) for r in msgs.collect())
     got = Counter((r.topic, r.value) for r in CJ.raw_archive_job(spark, base).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("job, tables", [
+    ("mastery_stream_job", ["quiz_msgs"]),
+])
+def test_small_files_are_taken_in_together(spark, base, tmp_path, monkeypatch, job, tables):
+    for table in tables:
+        spark.read.parquet(f"{base}/{table}.parquet").limit(60).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(CJ, "new_run_folder", lambda spark, name: f"{tmp_path}/run")
+    getattr(CJ, job)(spark, str(tmp_path))
+    for query in (tmp_path / "run/checkpoints").iterdir():
+        assert [f.name for f in (query / "commits").iterdir() if f.name.isdigit()] == ["0"]

@@ -49,6 +49,7 @@ def test_archive_job(spark, base):
 @pytest.mark.parametrize("job, tables", [
     ("mastery_stream_job", ["quiz_msgs"]),
     ("page_stream_job", ["page_msgs", "ip_ranges"]),
+    ("registration_stream_job", ["register_msgs"]),
 ])
 def test_small_files_are_taken_in_together(spark, base, tmp_path, monkeypatch, job, tables):
     for table in tables:

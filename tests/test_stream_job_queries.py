@@ -51,6 +51,7 @@ def test_archive_job(spark, base):
     ("page_stream_job", ["page_msgs", "ip_ranges"]),
     ("registration_stream_job", ["register_msgs"]),
     ("video_stream_job", ["play_msgs"]),
+    ("visit_stream_job", ["page_msgs"]),
 ])
 def test_small_files_are_taken_in_together(spark, base, tmp_path, monkeypatch, job, tables):
     for table in tables:

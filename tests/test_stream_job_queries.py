@@ -52,6 +52,7 @@ def test_archive_job(spark, base):
     ("registration_stream_job", ["register_msgs"]),
     ("video_stream_job", ["play_msgs"]),
     ("visit_stream_job", ["page_msgs"]),
+    ("raw_archive_job", ["register_msgs", "quiz_msgs", "page_msgs", "play_msgs"]),
 ])
 def test_small_files_are_taken_in_together(spark, base, tmp_path, monkeypatch, job, tables):
     for table in tables:

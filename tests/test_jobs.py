@@ -186,3 +186,15 @@ def test_a_day_leaves_the_history_of_other_members_alone(spark, tmp_path):
     kept = pays[:4] + pays[5:]  # a payment is withdrawn
     J.run_history(wh, frame(kept), vip, ["20240305"], width=10)
     assert summary(wh.read(J.HISTORY_TABLE).select(*M.HISTORY_COLUMNS)) == summary(M.member_history(frame(kept), vip).select(*M.HISTORY_COLUMNS))
+
+
+def test_a_day_that_comes_from_one_task_is_written_by_several(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("id", "concat(sha2(string(id), 512), sha2(string(-id), 512)) text", "'20240304' dt", "'alpha' dn")
+    wh, size = Warehouse(spark, str(tmp_path)), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        wh.replace_days(rows, "wide", ["20240304"], dealt_by=("id",))
+    finally:
+        spark.conf.unset(size)
+    assert len(wh.read("wide").inputFiles()) > 3
+    assert summary(wh.read("wide")) == summary(rows)

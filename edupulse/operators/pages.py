@@ -17,26 +17,27 @@ FUNNEL_PAGES = (1, 2, 3)
 _PAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAGE_FIELDS])
 
 
+def read_page_views(messages: DataFrame) -> DataFrame:
+    """Every message with its fields and, if it is not used, the reason (``reject_reason``)."""
+    parsed = V.with_json_object(messages, "value", _PAGE_SCHEMA)
+    text = [F.coalesce(F.col("_j")[f], F.lit("")).alias(f) for f in ["uid", "app_id", "device_id", "ip"]]
+    ids = [V.strict_int(F.col("_j")[f]).alias(f) for f in PAGE_IDS]
+    typed = parsed.select("partition", "offset", "arrival_ts", "value", *text, *ids, F.col("_j").isNull().alias("_bad"))
+    ids_ok = F.col("last_page_id").isNotNull() & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull()
+    reason = F.when(F.col("_bad"), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
+    return typed.withColumn("reject_reason", reason).drop("_bad")
+
+
 def parse_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One JSON object per message whose three page ids are integers or integer text."""
     msgs = once_per_offset(messages) if dedupe else messages
-    parsed = V.with_json_object(msgs, "value", _PAGE_SCHEMA)
-    text = [F.coalesce(F.col("_j")[f], F.lit("")).alias(f) for f in ["uid", "app_id", "device_id", "ip"]]
-    ids = [V.strict_int(F.col("_j")[f]).alias(f) for f in PAGE_IDS]
-    out = parsed.select("partition", "offset", "arrival_ts", *text, *ids)
-    ok = F.col("last_page_id").isNotNull() & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull()
-    return V.rows_where(out, ok)
+    return V.rows_where(read_page_views(msgs).drop("value"), F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected_page_views(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that :func:`parse_page_views` drops, with the reason."""
     msgs = once_per_offset(messages) if dedupe else messages
-    parsed = V.with_json_object(msgs, "value", _PAGE_SCHEMA)
-    ids_ok = F.lit(True)
-    for f in PAGE_IDS:
-        ids_ok = ids_ok & V.strict_int(F.col("_j")[f]).isNotNull()
-    reason = F.when(F.col("_j").isNull(), F.lit("not a JSON object")).when(~ids_ok, F.lit("bad page id"))
-    return V.rows_where(parsed.select(*msgs.columns, reason.alias("reject_reason")), F.col("reject_reason").isNotNull())
+    return V.rows_where(read_page_views(msgs), F.col("reject_reason").isNotNull()).select(*msgs.columns, "reject_reason")
 
 
 def page_path_counts(views: DataFrame) -> DataFrame:
@@ -47,6 +48,13 @@ def page_path_counts(views: DataFrame) -> DataFrame:
     return g.select("page_id", F.col("_p.last_page_id").alias("last_page_id"), F.col("_p.next_page_id").alias("next_page_id"), "num")
 
 
+def merge_page_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Two results of :func:`page_path_counts` over different views, as one over all of them."""
+    path = F.struct("last_page_id", "next_page_id")
+    g = stored.unionByName(new).groupBy("page_id").agg(F.sum("num").alias("num"), F.min(path).alias("_p"))
+    return g.select("page_id", "_p.last_page_id", "_p.next_page_id", "num")
+
+
 def percent_half_even(num: F.Column, den: F.Column) -> F.Column:
     """'r%' with r = 100 * num / den rounded half to even, exactly; '0%' when den is 0."""
     n = num.cast("bigint") * F.lit(100)

@@ -40,7 +40,8 @@ PLAY_COLUMNS = [
 ]
 
 
-def _parsed_plays(messages: DataFrame) -> DataFrame:
+def read_plays(messages: DataFrame) -> DataFrame:
+    """Every message with its fields and, if it is not used, the reason (``reject_reason``)."""
     j = F.col("_j")
     out = V.with_json_object(messages, "value", _PLAY_SCHEMA)
     cols = {("userid" if f == "uid" else f): V.int_or_zero(j[f]) for f in INT_FIELDS}
@@ -66,13 +67,13 @@ def _parsed_plays(messages: DataFrame) -> DataFrame:
 def parse_plays(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Used plays: a JSON object with integer fields and forward ranges."""
     msgs = once_per_offset(messages) if dedupe else messages
-    return V.rows_where(_parsed_plays(msgs), F.col("reject_reason").isNull()).select(*PLAY_COLUMNS)
+    return V.rows_where(read_plays(msgs), F.col("reject_reason").isNull()).select(*PLAY_COLUMNS)
 
 
 def rejected_plays(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Plays that :func:`parse_plays` drops, with the reason."""
     msgs = once_per_offset(messages) if dedupe else messages
-    return V.rows_where(_parsed_plays(msgs), F.col("reject_reason").isNotNull()).select(
+    return V.rows_where(read_plays(msgs), F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "arrival_ts", "value", "reject_reason"
     )
 
@@ -92,7 +93,7 @@ def play_time_by(plays: DataFrame, key: str) -> DataFrame:
     return plays.groupBy(key).agg(total(wall_seconds()).alias("totaltime"))
 
 
-def _islands(ranges: DataFrame, keys: list[str]) -> DataFrame:
+def islands(ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Gaps and islands over (ps, pe) within ``keys``: a range starts a new island
     when its start lies beyond every earlier end; touching ranges merge."""
     w = Window.partitionBy(*keys).orderBy("ps", "pe")
@@ -117,8 +118,8 @@ def merged_ranges(plays: DataFrame, salts: int = MERGE_SALTS) -> DataFrame:
     """
     ranges = plays.select(*VIDEO_KEY, "ps", "pe").distinct()
     salted = ranges.withColumn("_salt", F.pmod(F.xxhash64("ps", "pe"), F.lit(salts)))
-    pieces = _islands(salted, [*VIDEO_KEY, "_salt"]).drop("_salt")
-    return _islands(pieces, VIDEO_KEY).select(*VIDEO_KEY, F.col("ps").alias("start"), F.col("pe").alias("end"))
+    pieces = islands(salted, [*VIDEO_KEY, "_salt"]).drop("_salt")
+    return islands(pieces, VIDEO_KEY).select(*VIDEO_KEY, F.col("ps").alias("start"), F.col("pe").alias("end"))
 
 
 def watched_intervals(plays: DataFrame) -> DataFrame:

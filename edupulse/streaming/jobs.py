@@ -14,6 +14,7 @@ drains what is there and stops, which is how the jobs are tested.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from edupulse.operators import video as VI
 from edupulse.operators import visits as VS
 from edupulse.sources.archive import archive_batch
 from edupulse.sources.warehouse import Warehouse
-from edupulse.streaming.topics import once_per_message, once_per_message_by_key
+from edupulse.streaming.topics import OFFSETS_READ, first_deliveries, offsets_read, once_per_message, once_per_message_by_key
 
 BATCH_INTERVAL = {"processingTime": "3 seconds"}
 
@@ -55,6 +56,43 @@ def _keyed_log(out: Warehouse, table: str, keys: list[str] | None = None):
     return sink
 
 
+def _start_once(messages: DataFrame, name: str, checkpoints: str, trigger: dict, sink) -> StreamingQuery:
+    """Start a query whose sink gets every message once, however late it or a copy of it arrives.
+
+    The offsets read so far lie beside the checkpoint, versioned by batch.
+    """
+    kept = Warehouse(messages.sparkSession, f"{checkpoints.rstrip('/')}/{name}-read")
+    layout = T.StructType.fromDDL(OFFSETS_READ)
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        read = kept.read_batch("offsets", batch_id - 1, layout)
+        sink(first_deliveries(batch, read), batch_id)
+        kept.write_version(offsets_read(batch, read).coalesce(1), "offsets", batch_id)
+
+    return _start(messages, name, checkpoints, trigger, "append", once)
+
+
+@contextmanager
+def _persisted(rows: DataFrame):
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _add_up(out: Warehouse, table: str, batch_id: int, new: DataFrame, merge) -> DataFrame:
+    """Merge a batch's few totals into the stored ones; return the totals as of this batch.
+
+    They are versioned by batch: a batch reads the version its predecessor
+    wrote and writes its own, so a replayed batch recomputes the same
+    version instead of adding twice.
+    """
+    merged = merge(out.read_batch(table, batch_id - 1, new.schema), new.coalesce(1))
+    out.write_version(merged.coalesce(1), table, batch_id)
+    return out.read_batch(table, batch_id, new.schema)
+
+
 def console_sink(df: DataFrame, name: str, checkpoints: str, trigger: dict = BATCH_INTERVAL, mode: str = "update") -> StreamingQuery:
     """Print a streaming result every batch (for watching a job, not for storing it)."""
     return (
@@ -162,6 +200,8 @@ def mastery_stream_job(
 
 # Page funnel ---------------------------------------------------------------------
 
+PAGE_COUNTS = "page_counts"
+PROVINCE_COUNTS = "province_counts"
 PAGE_JUMP_RATE = "page_jump_rate"
 PROVINCE_TOTALS = "tmp_city_num_detail"
 TOP_PROVINCES = "top_city_num"
@@ -173,38 +213,28 @@ def page_stream_job(
 ) -> list[StreamingQuery]:
     """Views per page with funnel rates, and clicks per province with the top three.
 
-    Both results are small (one row per page, one per province), so they
-    are kept in complete mode and replaced whole on every batch.
+    Both results are small (one row per page, one per province), so each
+    batch's counts are merged into them and they are replaced whole.
     """
-    deduped = once_per_message(messages)
-    views = P.parse_page_views(deduped, dedupe=False)
-    pages = P.page_path_counts(views)
-    provinces = G.province_clicks(G.with_province(views, ip_ranges))
 
-    def page_sink(batch: DataFrame, batch_id: int) -> None:
-        rates = P.page_jump_rate(batch)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with _persisted(P.read_page_views(batch)) as read:
+            views = read.where("reject_reason is null")
+            counts = _add_up(out, PAGE_COUNTS, batch_id, P.page_path_counts(views), P.merge_page_counts)
+            clicks = G.province_clicks(G.with_province(views, ip_ranges))
+            provinces = _add_up(out, PROVINCE_COUNTS, batch_id, clicks, lambda stored, new: G.merge_totals(stored, new, ["province"], "num"))
+            rejected = read.where("reject_reason is not null").select(*batch.columns, "reject_reason")
+            out.write_batch(rejected, "rejected_page_views", batch_id)
+        rates, top = P.page_jump_rate(counts), G.top_provinces(provinces, 3)
         out.overwrite_whole(rates, PAGE_JUMP_RATE)
+        out.overwrite_whole(provinces, PROVINCE_TOTALS)
+        out.overwrite_whole(top, TOP_PROVINCES)
         if db is not None:
             db.upsert(PAGE_JUMP_RATE, rates, ["page_id"])
+            db.upsert(PROVINCE_TOTALS, provinces, ["province"])
+            db.replace_whole(TOP_PROVINCES, top)
 
-    def province_sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            top = G.top_provinces(batch, 3)
-            out.overwrite_whole(batch, PROVINCE_TOTALS)
-            out.overwrite_whole(top, TOP_PROVINCES)
-            if db is not None:
-                db.upsert(PROVINCE_TOTALS, batch, ["province"])
-                db.replace_whole(TOP_PROVINCES, top)
-        finally:
-            batch.unpersist()
-
-    return [
-        _start(pages, "page_counts", checkpoints, trigger, "complete", page_sink),
-        _start(provinces, "province_clicks", checkpoints, trigger, "complete", province_sink),
-        _start(P.rejected_page_views(deduped, dedupe=False), "rejected_page_views", checkpoints, trigger, "append",
-               _keyed_log(out, "rejected_page_views")),
-    ]
+    return [_start_once(messages, "page_views", checkpoints, trigger, sink)]
 
 
 # Sign-up conversion ----------------------------------------------------------------

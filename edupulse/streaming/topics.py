@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from edupulse.functions.intervals import unread_messages
+from edupulse.operators.video import islands
 from edupulse.sources.raw import MESSAGE_SCHEMA, table_path
 from edupulse.sources.warehouse import is_folder
 
@@ -87,3 +88,34 @@ def once_per_message(messages: DataFrame) -> DataFrame:
 def once_per_message_by_key(messages: DataFrame) -> DataFrame:
     """The same with a small key kept for each message, for queries with a custom state of their own: Spark allows one per query."""
     return messages.dropDuplicates(["partition", "offset"])
+
+
+#: Ranges of offsets read so far, without their ends, by part.
+OFFSETS_READ = "topic string, partition int, part bigint, ps bigint, pe bigint"
+
+STRETCH = 10_000
+
+
+def _by_part(batch: DataFrame) -> DataFrame:
+    topic = F.col("topic") if "topic" in batch.columns else F.lit("")
+    return batch.withColumn("_topic", topic).withColumn("_part", F.floor(F.col("offset") / PART))
+
+
+def first_deliveries(batch: DataFrame, read: DataFrame) -> DataFrame:
+    """Each message of a micro-batch once, without those that earlier ones brought (``read``, see :func:`offsets_read`).
+
+    For sinks: unlike :func:`once_per_message` it needs no state store, which writes a file for each of its partitions on every batch.
+    """
+    rows = _by_part(batch.dropDuplicates([c for c in ("topic", "partition", "offset") if c in batch.columns]))
+    known = (rows["_topic"] == read["topic"]) & (rows["partition"] == read["partition"]) & (rows["_part"] == read["part"])
+    return rows.join(read, known & (rows["offset"] >= read["ps"]) & (rows["offset"] < read["pe"]), "left_anti").select(*batch.columns)
+
+
+def offsets_read(batch: DataFrame, read: DataFrame) -> DataFrame:
+    """The ranges ``read``, with the offsets of one more micro-batch. They are joined within short stretches first, by many tasks."""
+    within = ["topic", "partition", "part"]
+    fresh = _by_part(batch).select(
+        F.col("_topic").alias("topic"), "partition", F.col("_part").alias("part"), F.col("offset").alias("ps"), (F.col("offset") + 1).alias("pe"),
+        F.floor(F.col("offset") / STRETCH).alias("stretch"),
+    )
+    return islands(read.unionByName(islands(fresh, [*within, "stretch"]).drop("stretch")), within)

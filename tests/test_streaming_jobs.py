@@ -16,7 +16,7 @@ from edupulse.sources import archive
 from edupulse.sources.archive import merge_archive, read_archive
 from edupulse.sources.warehouse import Warehouse
 from edupulse.streaming import jobs as SJ
-from edupulse.streaming.topics import MESSAGE_SCHEMA, read_topic_files
+from edupulse.streaming.topics import MESSAGE_SCHEMA, first_deliveries, offsets_read, read_topic_files
 
 DRAIN = {"availableNow": True}
 T0 = datetime(2024, 3, 4)
@@ -280,3 +280,27 @@ def test_merging_the_archive_bounds_its_files_and_changes_no_message(spark, tmp_
     write(14, 1, "20240305")
     assert merge_archive(spark, path) == 13 and found() == sorted(expected)
     assert len(read_archive(spark, path).inputFiles()) == 2 * 3
+
+
+def state_operators(queries):
+    SJ.await_all(queries)
+    return [s["operatorName"] for q in queries for s in q.lastProgress["stateOperators"]]
+
+
+def test_page_views_are_read_once_and_without_a_state_store(spark, tmp_path):
+    ranges = spark.createDataFrame([(167772160, 167837695, "A")], "ip_start long, ip_end long, province string")
+    topic = str(tmp_path / "topic")
+    write_segment(spark, topic, segment_rows(['{"ip": "10.0.1.1", "last_page_id": "1", "page_id": "2", "next_page_id": "3"}', "{bad"], 0))
+    queries = SJ.page_stream_job(read_topic_files(spark, topic), ranges, Warehouse(spark, str(tmp_path / "out")), str(tmp_path / "ck"), DRAIN)
+    assert len(queries) == 1 and state_operators(queries) == []
+
+
+def test_a_message_is_delivered_once_across_batches(spark):
+    layout = "topic string, partition int, part bigint, ps bigint, pe bigint"
+    read, found = spark.createDataFrame([], layout), []
+    for offsets in ([3, 1, 2, 2, 9_999, 10_000], [2, 4, 10_000, 1_000_000], [0, 4, 5, 999_999]):
+        batch = spark.createDataFrame([(p, o, T0, "v") for p in (0, 1) for o in offsets], MESSAGE_SCHEMA)
+        found += [sorted(r.offset for r in first_deliveries(batch, read).collect() if r.partition == 1)]
+        read = spark.createDataFrame(offsets_read(batch, read).collect(), layout)
+    assert found == [[1, 2, 3, 9_999, 10_000], [4, 1_000_000], [0, 5, 999_999]]
+    assert rows(read.where("partition = 1").select("ps", "pe"), ["ps"]) == [(0, 6), (9_999, 10_001), (999_999, 1_000_000), (1_000_000, 1_000_001)]

@@ -109,6 +109,7 @@ def console_sink(df: DataFrame, name: str, checkpoints: str, trigger: dict = BAT
 # Registrations -----------------------------------------------------------------
 
 REGISTRATION_TOTALS = "registration_totals"
+REGISTRATION_COUNTS = "registration_counts"
 REGISTRATION_WINDOWS = "registration_window"
 REGISTRATION_SALTED = "registration_salted_totals"
 
@@ -124,37 +125,32 @@ def registration_stream_job(
     with a watermark of that delay, so late registrations still land in
     their window until the watermark passes it.
     """
-    deduped = once_per_message(messages)
-    regs = R.parse_registrations(deduped, dedupe=False)
-    totals = R.registration_totals(regs)
+    regs = R.parse_registrations(once_per_message(messages), dedupe=False)
     if event_time_delay:
         timed = R.with_event_time(regs).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", event_time_delay)
         windows = R.registration_window(timed, "event_ts", size, slide)
     else:
         windows = R.registration_window(regs, "arrival_ts", size, slide)
     return [
-        _start(totals, "registration_totals", checkpoints, trigger, "update", _keyed_log(out, REGISTRATION_TOTALS, ["app_name"])),
+        _start_once(messages, "registrations", checkpoints, trigger, registration_sink(out)),
         _start(windows, "registration_window", checkpoints, trigger, "update",
                _keyed_log(out, REGISTRATION_WINDOWS, ["window_start", "window_end", "app_name"])),
-        _start(regs, "registration_salted", checkpoints, trigger, "append", salted_totals_sink(out)),
-        _start(R.rejected_registrations(deduped, dedupe=False), "rejected_registrations", checkpoints, trigger,
-               "append", _keyed_log(out, "rejected_registrations")),
     ]
 
 
-def salted_totals_sink(out: Warehouse, buckets: int = 3):
-    """Per batch: counts per platform in two salted stages, merged into the stored totals.
+def registration_sink(out: Warehouse, buckets: int = 3):
+    """Per batch: counts per platform, plainly and in two salted stages, merged into the stored totals; and the rejected messages."""
 
-    The stored totals are versioned by batch: a batch reads the version its
-    predecessor wrote and writes its own, so a replayed batch recomputes the
-    same version instead of adding twice.
-    """
-    schema = T.StructType([T.StructField("app_name", T.StringType()), T.StructField("num", T.LongType())])
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return G.merge_totals(stored, new, ["app_name"], "num")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = out.read_batch(REGISTRATION_SALTED, batch_id - 1, schema)
-        merged = G.merge_totals(stored, R.salted_counts(batch, buckets), ["app_name"], "num")
-        out.write_version(merged, REGISTRATION_SALTED, batch_id)
+        with _persisted(batch) as once:
+            regs = R.parse_registrations(once, dedupe=False)
+            totals = _add_up(out, REGISTRATION_COUNTS, batch_id, R.registration_totals(regs), merge)
+            out.write_batch(totals, REGISTRATION_TOTALS, batch_id, ["app_name"])
+            _add_up(out, REGISTRATION_SALTED, batch_id, R.salted_counts(regs, buckets), merge)
+            out.write_batch(R.rejected_registrations(once, dedupe=False), "rejected_registrations", batch_id)
 
     return sink
 

@@ -304,3 +304,10 @@ def test_a_message_is_delivered_once_across_batches(spark):
         read = spark.createDataFrame(offsets_read(batch, read).collect(), layout)
     assert found == [[1, 2, 3, 9_999, 10_000], [4, 1_000_000], [0, 5, 999_999]]
     assert rows(read.where("partition = 1").select("ps", "pe"), ["ps"]) == [(0, 6), (9_999, 10_001), (999_999, 1_000_000), (1_000_000, 1_000_001)]
+
+
+def test_only_registration_windows_keep_streaming_state(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    write_segment(spark, topic, segment_rows(["1\t1\tt", "2\t2\tt", "bad"], 0))
+    queries = SJ.registration_stream_job(read_topic_files(spark, topic), Warehouse(spark, str(tmp_path / "out")), str(tmp_path / "ck"), DRAIN)
+    assert sorted(state_operators(queries)) == ["applyInPandasWithState", "stateStoreSave"]

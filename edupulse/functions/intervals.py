@@ -8,16 +8,20 @@ from __future__ import annotations
 
 
 def progress_fold():
-    """State function for ``applyInPandasWithState`` over (userid, cwareid, videoid).
+    """State function for ``applyInPandasWithState`` over buckets of (userid, cwareid, videoid).
 
-    State: the merged ranges, the sum of play seconds, and the plays that own
-    a stretch of the video, each with its place in arrival order. A stretch
+    Spark's cost of a call is that of hundreds of plays, so a call takes a
+    bucket of many keys. State, as JSON text: for each key the merged ranges,
+    the sum of play seconds, and the plays that own a stretch of the video,
+    each with its place in arrival order. A stretch
     belongs to the earliest play that covers it, also where that play is read
     in a later batch: ownership is worked out anew from the owners so far and
     the batch. A play that owns nothing can never gain anything, so it is
     forgotten, and there are never more owners than the video has seconds.
-    Each call emits the key's absolute figures; sums over 64 bits are null.
+    Each call emits the absolute figures of the keys that have new plays;
+    sums over 64 bits are null.
     """
+    import json
     from bisect import bisect_left, bisect_right
 
     import pandas as pd
@@ -30,16 +34,13 @@ def progress_fold():
         starts[lo:hi], ends[lo:hi] = [first], [last]
         return pe - ps - covered
 
-    def fold(key, batches, state):
-        starts, ends, total, *owners = state.get if state.exists else ([], [], "0", [], [], [], [], [], [])
-        starts, ends, total, owners = list(starts), list(ends), int(total), list(zip(*owners))
-        for plays in batches:
-            columns = (plays[c] for c in ("arrived", "partition", "offset", "ps", "pe", "ts", "te"))
-            for arrived, partition, offset, ps, pe, ts, te in zip(*columns):
-                wall = (int(te) - int(ts)) // 1000
-                total += wall
-                add_range(starts, ends, int(ps), int(pe))
-                owners.append((int(arrived), int(partition), int(offset), int(ps), int(pe), wall))
+    def figures(starts, ends, total, owners, plays):
+        """One key's state after ``plays``, and its effective and completed seconds."""
+        for arrived, partition, offset, ps, pe, ts, te in plays:
+            wall = (te - ts) // 1000
+            total += wall
+            add_range(starts, ends, ps, pe)
+            owners.append([arrived, partition, offset, ps, pe, wall])
         kept, effect, complete, seen_starts, seen_ends = [], 0, 0, [], []
         for play in sorted(owners):
             *_, ps, pe, wall = play
@@ -48,10 +49,24 @@ def progress_fold():
                 kept.append(play)
                 complete += new
                 effect += wall * new // (pe - ps)
-        state.update((starts, ends, str(total), *([p[n] for p in kept] for n in range(6))))
-        sums = {c: pd.array([v if abs(v) < 2**63 else None], "Int64") for c, v in (("totaltime", total), ("effecttime", effect), ("completetime", complete))}
-        ranges = ",".join(f"{s}-{e}" for s, e in zip(starts, ends))
-        yield pd.DataFrame({"userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], **sums, "play_interval": [ranges]})
+        return (starts, ends, total, kept), effect, complete
+
+    def fold(_bucket, batches, state):
+        known = {tuple(k): v for k, v in json.loads(state.get[0])} if state.exists else {}
+        fresh = {}
+        for plays in batches:
+            names = ("userid", "cwareid", "videoid", "arrived", "partition", "offset", "ps", "pe", "ts", "te")
+            for user, cware, video, *play in zip(*(plays[c].tolist() for c in names)):
+                fresh.setdefault((user, cware, video), []).append(play)
+        rows = []
+        for key, plays in fresh.items():
+            known[key], effect, complete = figures(*known.get(key, ([], [], 0, [])), plays)
+            starts, ends, total, _ = known[key]
+            rows.append((*key, total, effect, complete, ",".join(f"{s}-{e}" for s, e in zip(starts, ends))))
+        state.update((json.dumps(list(known.items()), separators=(",", ":")),))
+        columns = dict(zip(("userid", "cwareid", "videoid", "totaltime", "effecttime", "completetime", "play_interval"), zip(*rows)))
+        sums = {c: pd.array([v if abs(v) < 2**63 else None for v in columns[c]], "Int64") for c in ("totaltime", "effecttime", "completetime")}
+        yield pd.DataFrame(columns | sums)
 
     return fold
 

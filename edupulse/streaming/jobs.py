@@ -307,11 +307,9 @@ _PROGRESS_OUT = T.StructType(
         T.StructField("play_interval", T.StringType()),
     ]
 )
-# Merged ranges and total, then the plays that own a stretch: place in arrival order, range and seconds.
-_PROGRESS_STATE = (
-    "starts array<int>, ends array<int>, totaltime string, "
-    "arrived array<long>, partition array<int>, offset array<long>, ps array<int>, pe array<int>, wall array<long>"
-)
+PLAY_TOTALS = "play_totals"
+# Buckets of users' videos. A batch writes the state of each bucket it touches anew, and calls Python once for it.
+PROGRESS_BUCKETS = 4096
 
 
 def video_stream_job(
@@ -319,59 +317,51 @@ def video_stream_job(
 ) -> list[StreamingQuery]:
     """Play seconds per chapter, courseware, tutoring type, platform and subject, and per-user progress.
 
-    The five totals share one stateful aggregation over (dimension, value)
-    pairs. Progress keeps each user's merged ranges of a video as state, and
+    The five totals share one aggregation over (dimension, value) pairs,
+    which each batch merges into the stored one. Progress keeps each user's
+    merged ranges of a video as state, and
     the plays that own a stretch (both bounded by the video's length). Each
     stretch counts for the play that arrived first, in whatever order
     batches bring them. Rejected plays are written apart. With
     ``db`` the absolute figures are also upserted into the database.
     """
-    deduped = once_per_message(messages)
-    plays = VI.parse_plays(deduped, dedupe=False)
     pairs = F.array(*[F.struct(F.lit(k).alias("dim"), F.col(k).cast("string").alias("val")) for k in PLAY_TOTAL_TABLES])
-    totals = (
-        plays.select(F.explode(pairs).alias("d"), VI.wall_seconds().alias("wall"))
-        .groupBy(F.col("d.dim").alias("dim"), F.col("d.val").alias("val"))
-        .agg(VI.total("wall").alias("totaltime"))
-    )
 
-    def totals_sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for key, table in PLAY_TOTAL_TABLES.items():
-                typed = F.col("val") if key == "sourcetype" else F.col("val").cast("int")
-                rows = batch.where(F.col("dim") == key).select(typed.alias(key), "totaltime")
-                out.write_batch(rows, table, batch_id, [key])
-                if db is not None:
-                    db.upsert(table, rows, [key])
-        finally:
-            batch.unpersist()
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.withColumn("changed", F.lit(False)).unionByName(new)
+        return both.groupBy("dim", "val").agg(F.sum("seconds").alias("seconds"), F.max("changed").alias("changed"))
+
+    def plays_sink(batch: DataFrame, batch_id: int) -> None:
+        with _persisted(VI.read_plays(batch)) as read:
+            walls = read.where("reject_reason is null").select(F.explode(pairs).alias("d"), VI.wall_seconds().cast("decimal(28,0)").alias("wall"))
+            new = walls.groupBy("d.dim", "d.val").agg(F.sum("wall").alias("seconds")).withColumn("changed", F.lit(True))
+            totals = _add_up(out, PLAY_TOTALS, batch_id, new, merge).where("changed")
+            out.write_batch(read.where("reject_reason is not null").select(*batch.columns, "reject_reason"), "rejected_plays", batch_id)
+        for key, table in PLAY_TOTAL_TABLES.items():
+            typed = F.col("val") if key == "sourcetype" else F.col("val").cast("int")
+            rows = totals.where(F.col("dim") == key).select(typed.alias(key), F.col("seconds").try_cast("bigint").alias("totaltime"))
+            out.write_batch(rows, table, batch_id, [key])
+            if db is not None:
+                db.upsert(table, rows, [key])
 
-    progress = VI.parse_plays(once_per_message_by_key(messages), dedupe=False).withColumn("arrived", F.unix_micros("arrival_ts")).drop("arrival_ts").groupBy(*VI.VIDEO_KEY).applyInPandasWithState(
-        progress_fold(), _PROGRESS_OUT, _PROGRESS_STATE, "update", GroupStateTimeout.NoTimeout
+    plays = VI.parse_plays(once_per_message_by_key(messages), dedupe=False).select(
+        *VI.VIDEO_KEY, F.unix_micros("arrival_ts").alias("arrived"), "partition", "offset", "ps", "pe", "ts", "te",
+        F.pmod(F.xxhash64(*VI.VIDEO_KEY), F.lit(PROGRESS_BUCKETS)).alias("bucket"),
     )
+    progress = plays.groupBy("bucket").applyInPandasWithState(progress_fold(), _PROGRESS_OUT, "videos string", "update", GroupStateTimeout.NoTimeout)
 
     def progress_sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            detail, ranges = batch.drop("play_interval"), batch.select(*VI.VIDEO_KEY, "play_interval")
+        with _persisted(batch) as rows:
+            detail, ranges = rows.drop("play_interval"), rows.select(*VI.VIDEO_KEY, "play_interval")
             out.write_batch(detail, VIDEO_DETAIL, batch_id, VI.VIDEO_KEY)
             out.write_batch(ranges, VIDEO_INTERVALS, batch_id, VI.VIDEO_KEY)
             if db is not None:
                 db.upsert(VIDEO_DETAIL, detail, VI.VIDEO_KEY)
                 db.upsert(VIDEO_INTERVALS, ranges, VI.VIDEO_KEY)
-        finally:
-            batch.unpersist()
-
-    rejected = VI.rejected_plays(deduped, dedupe=False)
-
-    def rejected_sink(batch: DataFrame, batch_id: int) -> None:
-        out.write_batch(batch, "rejected_plays", batch_id)
 
     return [
-        _start(totals, "play_totals", checkpoints, trigger, "update", totals_sink),
+        _start_once(messages, "plays", checkpoints, trigger, plays_sink),
         _start(progress, "video_progress", checkpoints, trigger, "update", progress_sink),
-        _start(rejected, "rejected_plays", checkpoints, trigger, "append", rejected_sink),
     ]
 
 

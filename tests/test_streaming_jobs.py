@@ -6,7 +6,7 @@ import pandas as pd
 from conftest import rows
 from pyspark.sql import types as T
 
-from edupulse.functions.intervals import unread_messages
+from edupulse.functions.intervals import progress_fold, unread_messages
 from edupulse.operators import mastery as MA
 from edupulse.operators import registrations as R
 from edupulse.operators import video as VI
@@ -311,3 +311,17 @@ def test_only_registration_windows_keep_streaming_state(spark, tmp_path):
     write_segment(spark, topic, segment_rows(["1\t1\tt", "2\t2\tt", "bad"], 0))
     queries = SJ.registration_stream_job(read_topic_files(spark, topic), Warehouse(spark, str(tmp_path / "out")), str(tmp_path / "ck"), DRAIN)
     assert sorted(state_operators(queries)) == ["applyInPandasWithState", "stateStoreSave"]
+
+
+def test_one_call_folds_the_plays_of_many_videos():
+    state, fold = KeptState(), progress_fold()
+
+    def read(*plays):
+        names = ["userid", "cwareid", "videoid", "arrived", "partition", "offset", "ps", "pe", "ts", "te"]
+        (found,) = fold((0,), iter([pd.DataFrame(plays, columns=names)]), state)
+        return [tuple(r) for r in found.itertuples(index=False)]
+
+    first = read((1, 1, 1, 5, 0, 5, 0, 10, 0, 10_000), (2, 1, 1, 6, 0, 6, 3, 3, 0, 4_000), (1, 1, 1, 7, 0, 7, 5, 15, 0, 20_000))
+    assert first == [(1, 1, 1, 30, 20, 15, "0-15"), (2, 1, 1, 4, 0, 0, "3-3")]
+    # an earlier play that is read later owns its stretch; the other video has no new play and is not repeated
+    assert read((1, 1, 1, 1, 0, 1, 0, 5, 0, 50_000)) == [(1, 1, 1, 80, 65, 15, "0-15")]

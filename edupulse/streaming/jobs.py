@@ -275,8 +275,11 @@ _VIEW = "struct<arrival_ts: timestamp, partition: int, offset: bigint, page_id:
 
 def visit_stream_job(messages: DataFrame, out: Warehouse, checkpoints: str, trigger: dict = BATCH_INTERVAL) -> StreamingQuery:
     """Keep each batch's page views as parts of visits; :func:`read_visits` joins them, in whatever order they came."""
-    views = P.parse_page_views(once_per_message(messages), dedupe=False)
-    return _start(views, "visits", checkpoints, trigger, "append", lambda batch, batch_id: out.write_batch(VS.visit_parts(batch), VISIT_PARTS, batch_id))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        out.write_batch(VS.visit_parts(P.parse_page_views(batch, dedupe=False)), VISIT_PARTS, batch_id)
+
+    return _start_once(messages, "visits", checkpoints, trigger, sink)
 
 
 def read_visits(out: Warehouse) -> DataFrame:

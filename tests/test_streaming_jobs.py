@@ -325,3 +325,10 @@ def test_one_call_folds_the_plays_of_many_videos():
     assert first == [(1, 1, 1, 30, 20, 15, "0-15"), (2, 1, 1, 4, 0, 0, "3-3")]
     # an earlier play that is read later owns its stretch; the other video has no new play and is not repeated
     assert read((1, 1, 1, 1, 0, 1, 0, 5, 0, 50_000)) == [(1, 1, 1, 80, 65, 15, "0-15")]
+
+
+def test_visits_keep_no_streaming_state(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    write_segment(spark, topic, segment_rows(['{"uid": "u", "last_page_id": "1", "page_id": "2", "next_page_id": "3"}'], 0))
+    query = SJ.visit_stream_job(read_topic_files(spark, topic), Warehouse(spark, str(tmp_path / "out")), str(tmp_path / "ck"), DRAIN)
+    assert state_operators([query]) == []

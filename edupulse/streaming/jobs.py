@@ -381,9 +381,13 @@ def raw_archive_job(
     :func:`edupulse.sources.archive.merge_archive` joins small ones.
     """
     every = reduce(DataFrame.unionByName, (df.withColumn("topic", F.lit(name)) for name, df in topics.items()))
-    values = once_per_message(every).where(F.col("value").isNotNull()).select("topic", "value")
-    dated = values.withColumn("dt", F.date_format(F.current_timestamp(), "yyyyMMdd"))
-    return _start(dated, "raw_archive", checkpoints, trigger, "append", lambda batch, batch_id: archive_batch(batch, path, batch_id))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        values = batch.where(F.col("value").isNotNull()).select("topic", "value", "dt")
+        archive_batch(values, path, batch_id)
+
+    dated = every.withColumn("dt", F.date_format(F.current_timestamp(), "yyyyMMdd"))
+    return _start_once(dated, "raw_archive", checkpoints, trigger, sink)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

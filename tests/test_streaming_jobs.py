@@ -332,3 +332,10 @@ def test_visits_keep_no_streaming_state(spark, tmp_path):
     write_segment(spark, topic, segment_rows(['{"uid": "u", "last_page_id": "1", "page_id": "2", "next_page_id": "3"}'], 0))
     query = SJ.visit_stream_job(read_topic_files(spark, topic), Warehouse(spark, str(tmp_path / "out")), str(tmp_path / "ck"), DRAIN)
     assert state_operators([query]) == []
+
+
+def test_the_archive_keeps_no_streaming_state(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    write_segment(spark, topic, segment_rows(["a", "b"], 0))
+    query = SJ.raw_archive_job({"qz_log": read_topic_files(spark, topic)}, str(tmp_path / "archive"), str(tmp_path / "ck"), DRAIN)
+    assert state_operators([query]) == []

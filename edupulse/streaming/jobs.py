@@ -59,9 +59,9 @@ def _keyed_log(out: Warehouse, table: str, keys: list[str] | None = None):
 def _start_once(messages: DataFrame, name: str, checkpoints: str, trigger: dict, sink) -> StreamingQuery:
     """Start a query whose sink gets every message once, however late it or a copy of it arrives.
 
-    The offsets read so far lie beside the checkpoint, versioned by batch.
+    The offsets read so far lie in the query's checkpoint folder, versioned by batch.
     """
-    kept = Warehouse(messages.sparkSession, f"{checkpoints.rstrip('/')}/{name}-read")
+    kept = Warehouse(messages.sparkSession, f"{checkpoints.rstrip('/')}/{name}/read")
     layout = T.StructType.fromDDL(OFFSETS_READ)
 
     def once(batch: DataFrame, batch_id: int) -> None:

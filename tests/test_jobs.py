@@ -198,3 +198,15 @@ def test_a_day_that_comes_from_one_task_is_written_by_several(spark, tmp_path):
         spark.conf.unset(size)
     assert len(wh.read("wide").inputFiles()) > 3
     assert summary(wh.read("wide")) == summary(rows)
+
+
+def test_wide_rows_of_one_day_are_made_and_written_by_several_tasks(spark, tmp_path):
+    day = "if(id % 1000 = 0, null, '20240304') dt"
+    answers = spark.range(0, 50_000, 1, 1).selectExpr("id userid", "id % 7 questionid", day, "'alpha' dn")
+    wide = J.by_day(answers, 10_000).selectExpr("userid", "questionid", "sha2(string(userid), 512) text", "dt", "dn")
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace_days(wide, "wide", ["20240304"], arranged=True)
+    stored = wh.read("wide")
+    assert 5 <= len(stored.inputFiles()) <= 8
+    assert stored.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0] < 15_000
+    assert summary(stored) == summary(wide)

@@ -46,3 +46,12 @@ def test_difficulties_are_the_best_ones(spark, tmp_path):
 
 def test_no_answers(spark, tmp_path):
     assert rows(question_difficulty(spark.createDataFrame([(1, 1, "a", None)], SCHEMA), str(tmp_path / "run"))) == []
+
+
+def test_passes_do_not_write_the_games_anew(spark, tmp_path):
+    rnd = random.Random(5)
+    answers = [(u, q, "a", int(rnd.random() < q / 13)) for u in range(12) for q in range(12)]
+    assert len(rows(question_difficulty(spark.createDataFrame(answers, SCHEMA), str(tmp_path / "run")))) == 12
+    written = [spark.read.parquet(str(p)).count() for p in (tmp_path / "run").iterdir()]
+    # the 144 games once; after that only what is known of each learner or each question
+    assert sorted(written)[-2:] == [12, 144]
